@@ -81,7 +81,7 @@ class StrftimeFormat:
     def matches(self, value: Column) -> Column:
         """True when ``value`` parses in full; null for a null value."""
         if not self.supported:
-            return _strptime_udf(F.lit(self.fmt), value)
+            return _strptime_check()(F.lit(self.fmt), value)
         shaped = value.rlike(self.regex)
         if "Y" in self.fields:
             year = self._group(value, "Y", 1900)
@@ -101,19 +101,22 @@ class StrftimeFormat:
         )
 
 
-@F.pandas_udf("boolean")
-def _strptime_udf(fmt: pd.Series, value: pd.Series) -> pd.Series:
-    out = []
-    for f, v in zip(fmt, value):
-        if v is None:
-            out.append(None)
-            continue
-        try:
-            datetime.strptime(v, f)
-            out.append(True)
-        except ValueError:
-            out.append(False)
-    return pd.Series(out, dtype="boolean")
+def _strptime_check():
+    # Built per use and self-contained, so executors need no copy of this package.
+    def check(fmt: pd.Series, value: pd.Series) -> pd.Series:
+        out = []
+        for f, v in zip(fmt, value):
+            if v is None:
+                out.append(None)
+                continue
+            try:
+                datetime.strptime(v, f)
+                out.append(True)
+            except ValueError:
+                out.append(False)
+        return pd.Series(out, dtype="boolean")
+
+    return F.pandas_udf(check, "boolean")
 
 
 def matches_strftime(value: Column, fmt: str) -> Column:
