@@ -28,7 +28,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,10 +121,17 @@ class TablePipeline:
     def deduplicate(self, load_id: int, job_id: str, landing_schema: T.StructType) -> int:
         with self.audit.task(job_id, "removeduplicate", load_id) as t:
             landed = self.zones.read(LANDING, self._name(), landing_schema)
-            landed_n = landed.count()
-            kept = self.zones.overwrite(dedup_landing(landed, self.spec).select(*landing_schema.fieldNames()), TEMP, self._name())
-            t.done("RowsRejected", landed_n - kept)
-        return landed_n - kept
+            seen = Observation()
+            kept = self.zones.overwrite(
+                dedup_landing(landed.observe(seen, F.count(F.lit(1)).alias("rows")), self.spec).select(
+                    *landing_schema.fieldNames()
+                ),
+                TEMP,
+                self._name(),
+            )
+            rejected = int(seen.get["rows"]) - kept
+            t.done("RowsRejected", rejected)
+        return rejected
 
     def enforce_schema(self, load_id: int, job_id: str, landing_schema: T.StructType) -> int:
         with self.audit.task(job_id, "schemaenforcement", load_id) as t:
@@ -227,14 +234,17 @@ class TablePipeline:
             ("loadsilvertable", lambda: self.load_silver(load_id, job_id)),
         ]
         started = start_at is None
-        for kind, step in steps:
-            if not started:
-                started = kind == start_at
+        try:
+            for kind, step in steps:
                 if not started:
-                    continue
-            step()
-            if stop_after == kind:
-                raise LoadStopped(f"stopped after {kind} of load {load_id}")
+                    started = kind == start_at
+                    if not started:
+                        continue
+                step()
+                if stop_after == kind:
+                    raise LoadStopped(f"stopped after {kind} of load {load_id}")
+        finally:
+            self.audit.flush()
         return job_id
 
     def run_all(self, source: DataFrame, loads: Sequence[int] | None = None, refresh_audit: bool = True) -> list[tuple[int, str | None, str | None]]:

@@ -72,6 +72,13 @@ class AuditLog:
     table: str
     clock: Callable[[], dt.datetime] = field(default=utc_now)
     new_id: Callable[[], str] = field(default=lambda: str(uuid.uuid4()))
+    _pending: list = field(default_factory=list, repr=False)
+
+    def flush(self) -> None:
+        """Write buffered completion events."""
+        if self._pending:
+            rows, self._pending = self._pending, []
+            self._append(rows)
 
     def _append(self, rows: list[tuple]) -> None:
         # one folder per table, so that tables loaded concurrently never share an output folder
@@ -89,21 +96,27 @@ class AuditLog:
         """Audit one task: a start event now, then completion or failure.
 
         The body calls ``handle.done(counter, rows)``; an exception is
-        recorded with its message and re-raised.
+        recorded with its message and re-raised. The start event is written
+        before the body runs; a completion event is buffered and written with
+        the next start event or by :meth:`flush`, so each task boundary costs
+        one append.
         """
         task_id = self.new_id()
-        self._append([self._event(job_id, task_id, kind, STARTED, (0, 0, 0), NO_ERROR, load_id)])
+        self._pending.append(self._event(job_id, task_id, kind, STARTED, (0, 0, 0), NO_ERROR, load_id))
+        self.flush()
         handle = TaskHandle()
         try:
             yield handle
         except Exception as err:
             message = f"{type(err).__name__}: {err}"
-            self._append([self._event(job_id, task_id, kind, FAILED, (0, 0, 0), message, load_id)])
+            self._pending.append(self._event(job_id, task_id, kind, FAILED, (0, 0, 0), message, load_id))
+            self.flush()
             raise
         counts = tuple(handle.rows if c == handle.counter else 0 for c in COUNTERS)
-        self._append([self._event(job_id, task_id, kind, COMPLETED, counts, NO_ERROR, load_id)])
+        self._pending.append(self._event(job_id, task_id, kind, COMPLETED, counts, NO_ERROR, load_id))
 
     def events(self) -> DataFrame:
+        self.flush()
         return self.zones.read(AUDIT_ZONE, EVENTS_TABLE, EVENT_SCHEMA)
 
 

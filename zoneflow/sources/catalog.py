@@ -30,14 +30,27 @@ def table_path(root: str, name: str) -> str:
 class SourceCatalog:
     """Tables of one source folder, with their dictionary specs and suites."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread_small_inputs: bool = True):
         self.spark = spark
         self.root = root
+        self.spread_small_inputs = spread_small_inputs
         self._specs: dict[str, TableSpec] = {}
         self._suites: dict[str, list[Rule]] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.root, name))
+        """A table of the folder. When its files give fewer scan tasks than
+        the session has cores (a few large unsplittable files), the rows are
+        spread round-robin over the cores first; otherwise the scan is used
+        as it is."""
+        if name not in self._tables:
+            df = self.spark.read.parquet(table_path(self.root, name))
+            if self.spread_small_inputs:
+                cores = self.spark.sparkContext.defaultParallelism
+                if df.rdd.getNumPartitions() < cores:
+                    df = df.repartition(cores)
+            self._tables[name] = df
+        return self._tables[name]
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -20,7 +20,6 @@ back with the same columns and types.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 import warnings
@@ -86,15 +85,14 @@ class Zones:
         return f"{self.root}/{zone}/{table}"
 
     def exists(self, zone: str, table: str) -> bool:
-        """True when the table exists; errors other than absence propagate."""
+        """True when the table's folder exists (a listing, no job); errors
+        other than absence propagate."""
         try:
-            self.spark.read.format(self.fmt).load(self.path(zone, table)).schema
+            self.spark.read.format(self.fmt).schema("__probe string").load(self.path(zone, table))
             return True
         except AnalysisException as err:
             if _is_absent(err):
                 return False
-            if "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return True
             raise
 
     def read(self, zone: str, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -143,11 +141,3 @@ class Zones:
         materialised = df.checkpoint(eager=True)
         return self.overwrite(materialised, zone, table, partition_by)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_folder(path: str) -> bool:
-    return os.path.isdir(local_path(path))
