@@ -152,3 +152,112 @@ def merge_update_columns(spark: SparkSession, root: str) -> DataFrame:
     return update_matched(
         target, ends, ["TaskID"], ["TaskEndTime", "TaskStatus", "RowsIngested", "RowsRejected", "RowsUpserted", "ErrorMessage"]
     )
+
+
+# DuckDB reference SQL over the events table, used by the tests.
+TASK_FOLD_CTE = """
+WITH ev AS (SELECT DISTINCT * FROM task_audit_events),
+starts AS (
+  SELECT TaskID, min(JobID) AS JobID, min(TaskName) AS TaskName, min(SourceTableName) AS SourceTableName,
+         min(SourceSystemName) AS SourceSystemName, min(load_id) AS load_id,
+         min(CASE WHEN TaskStatus = 'Task Started' THEN EventTime END) AS TaskStartTime
+  FROM ev GROUP BY TaskID
+),
+ends AS (
+  SELECT * FROM (
+    SELECT TaskID, EventTime, TaskStatus, RowsIngested, RowsRejected, RowsUpserted, ErrorMessage,
+           row_number() OVER (PARTITION BY TaskID ORDER BY EventTime DESC, TaskStatus DESC, RowsIngested DESC,
+                              RowsRejected DESC, RowsUpserted DESC, ErrorMessage DESC) AS rn
+    FROM ev WHERE TaskStatus IN ('Task Completed', 'Task Failed')
+  ) WHERE rn = 1
+),
+tasks AS (
+  SELECT s.JobID, s.TaskName, s.TaskID, s.TaskStartTime,
+         coalesce(e.EventTime, s.TaskStartTime) AS TaskEndTime,
+         coalesce(e.RowsIngested, 0) AS RowsIngested, coalesce(e.RowsRejected, 0) AS RowsRejected,
+         coalesce(e.RowsUpserted, 0) AS RowsUpserted,
+         coalesce(e.TaskStatus, 'Task Started') AS TaskStatus, coalesce(e.ErrorMessage, 'NA') AS ErrorMessage,
+         s.SourceSystemName, s.SourceTableName, s.load_id,
+         regexp_extract(s.TaskName, '^etl_([^_]*)_', 1) AS task_kind,
+         s.TaskStartTime IS NOT NULL AS started, e.TaskID IS NOT NULL AS ended
+  FROM starts s LEFT JOIN ends e USING (TaskID)
+)
+"""
+
+TASK_AUDIT_SQL = TASK_FOLD_CTE + """
+SELECT JobID, TaskName, TaskID, TaskStartTime, TaskEndTime, RowsIngested, RowsRejected, RowsUpserted,
+       TaskStatus, ErrorMessage
+FROM tasks
+"""
+
+JOB_AUDIT_SQL = TASK_FOLD_CTE + """
+, failed AS (
+  SELECT JobID, ErrorMessage FROM (
+    SELECT JobID, ErrorMessage, row_number() OVER (PARTITION BY JobID ORDER BY TaskEndTime, ErrorMessage) AS rn
+    FROM tasks WHERE TaskStatus = 'Task Failed'
+  ) WHERE rn = 1
+)
+SELECT t.JobID,
+       'daily_etl_job' || min(SourceSystemName) || '_' || min(SourceTableName) AS JobName,
+       min(SourceSystemName) AS SourceSystemName, min(SourceTableName) AS SourceTableName,
+       CAST(sum(CASE WHEN task_kind = 'ingest' THEN RowsIngested ELSE 0 END) AS BIGINT) AS RowsIngested,
+       CAST(sum(CASE WHEN task_kind IN ('removeduplicate', 'dataqcheck') THEN RowsRejected ELSE 0 END) AS BIGINT) AS RowsRejected,
+       CAST(sum(CASE WHEN task_kind = 'loadsilvertable' THEN RowsUpserted ELSE 0 END) AS BIGINT) AS RowsUpserted,
+       min(TaskStartTime) AS JobStartTime, max(TaskEndTime) AS JobEndTime,
+       CASE WHEN max(f.ErrorMessage) IS NOT NULL THEN 'Job Failed'
+            WHEN count(DISTINCT CASE WHEN TaskStatus = 'Task Completed' AND task_kind IN
+                 ('ingest', 'removeduplicate', 'schemaenforcement', 'dataqcheck', 'stagecleanseddata', 'loadsilvertable')
+                 THEN task_kind END) = 6 THEN 'Job Completed'
+            ELSE 'Job Started' END AS JobStatus,
+       coalesce(max(f.ErrorMessage), 'NA') AS ErrorMessage
+FROM tasks t LEFT JOIN failed f USING (JobID)
+GROUP BY t.JobID
+"""
+
+STUCK_TASKS_SQL = TASK_FOLD_CTE + """
+SELECT JobID, TaskID, TaskName, SourceTableName, load_id, TaskStartTime FROM tasks WHERE started AND NOT ended
+"""
+
+TASK_STATUS_LOOKUP_SQL = TASK_FOLD_CTE + """
+, latest AS (SELECT SourceTableName, max(load_id) AS load_id FROM tasks GROUP BY SourceTableName)
+SELECT t.SourceTableName, t.load_id, t.TaskID, t.TaskName, t.TaskStatus
+FROM tasks t JOIN latest l ON t.SourceTableName = l.SourceTableName AND t.load_id = l.load_id
+WHERE t.started
+"""
+
+TASK_DURATION_PROFILE_SQL = TASK_FOLD_CTE + """
+SELECT SourceTableName, task_kind,
+       CAST(count(*) FILTER (WHERE TaskStatus = 'Task Completed') AS BIGINT) AS completed,
+       CAST(count(*) FILTER (WHERE TaskStatus = 'Task Failed') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE TaskStatus = 'Task Started') AS BIGINT) AS open,
+       avg((epoch_us(TaskEndTime) - epoch_us(TaskStartTime)) / 1e6) FILTER (WHERE TaskStatus <> 'Task Started') AS mean_seconds,
+       max((epoch_us(TaskEndTime) - epoch_us(TaskStartTime)) / 1e6) FILTER (WHERE TaskStatus <> 'Task Started') AS max_seconds
+FROM tasks GROUP BY SourceTableName, task_kind
+"""
+
+FAILURE_SUMMARY_SQL = """
+SELECT SourceTableName, ErrorMessage, CAST(count(DISTINCT TaskID) AS BIGINT) AS failures,
+       min(EventTime) AS first_failure, max(EventTime) AS last_failure
+FROM (SELECT DISTINCT * FROM task_audit_events WHERE TaskStatus = 'Task Failed')
+GROUP BY SourceTableName, ErrorMessage
+"""
+
+LOAD_FRESHNESS_SQL = TASK_FOLD_CTE + """
+, good AS (
+  SELECT SourceTableName, load_id, max(TaskEndTime) AS end_time FROM tasks
+  WHERE task_kind = 'loadsilvertable' AND TaskStatus = 'Task Completed' GROUP BY SourceTableName, load_id
+),
+last AS (
+  SELECT SourceTableName, max(load_id) AS last_good_load FROM good GROUP BY SourceTableName
+),
+loads AS (SELECT DISTINCT SourceTableName, load_id FROM tasks)
+SELECT l.SourceTableName, last.last_good_load, g.end_time AS last_good_end,
+       CAST(count(DISTINCT l.load_id) FILTER (
+         WHERE (last.last_good_load IS NULL OR l.load_id > last.last_good_load)
+           AND NOT EXISTS (SELECT 1 FROM good g2 WHERE g2.SourceTableName = l.SourceTableName AND g2.load_id = l.load_id)
+       ) AS BIGINT) AS loads_behind
+FROM loads l
+LEFT JOIN last ON last.SourceTableName = l.SourceTableName
+LEFT JOIN good g ON g.SourceTableName = l.SourceTableName AND g.load_id = last.last_good_load
+GROUP BY l.SourceTableName, last.last_good_load, g.end_time
+"""

@@ -91,3 +91,13 @@ def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
         .select("table_name", "column_name", F.lit("bad_ordinal").alias("issue"))
     )
     return missing.unionByName(extra).unionByName(unmapped).unionByName(bad).distinct()
+
+
+# DuckDB reference SQL, used by the tests.
+HOT_STOCK_ITEMS_SQL = """
+WITH c AS (SELECT StockItemID, count(*) AS rows FROM invoice_line_landing GROUP BY StockItemID),
+     t AS (SELECT count(*) AS n FROM invoice_line_landing)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, StockItemID ASC NULLS LAST) AS INTEGER) AS rank,
+       StockItemID, CAST(rows AS BIGINT) AS rows, rows / n AS share
+FROM c, t ORDER BY rank LIMIT 10
+"""

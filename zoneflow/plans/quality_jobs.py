@@ -267,3 +267,73 @@ def rule_catalog_validation(spark: SparkSession, root: str) -> DataFrame:
         F.explode(F.filter(F.array(*issues), lambda x: x.isNotNull())).alias("issue"),
     )
 
+
+
+# DuckDB reference SQL for the single-rule jobs, used by the tests. Landed text
+# is typed as the bronze zone types it: null text becomes "" first, numbers
+# must match the decimal syntax after trimming ASCII white space, integers are
+# truncated toward zero and null outside their range.
+_SPACE = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _duck_number(col: str) -> str:
+    t = f"trim(coalesce({col}, ''), {_SPACE})"
+    return f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN {t} END"
+
+
+def _duck_int(col: str, sql_type: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST({_duck_number(col)} AS DECIMAL(38,18))) AS {sql_type})"
+
+
+def _duck_double(col: str) -> str:
+    return f"TRY_CAST({_duck_number(col)} AS DOUBLE)"
+
+
+def _offenders_sql(value_expr: str, table: str, violated: str) -> str:
+    return (
+        f"SELECT value, CAST(count(*) AS BIGINT) AS occurrences FROM "
+        f"(SELECT {value_expr} AS value FROM {table}) WHERE {violated} GROUP BY value"
+    )
+
+
+RULE_NOT_NULL_SQL = _offenders_sql(_duck_int("StockItemID", "BIGINT"), "invoice_line_landing", "value IS NULL")
+RULE_IN_SET_SQL = _offenders_sql(_duck_double("TaxRate"), "invoice_line_landing", "value IS NOT NULL AND value NOT IN (10, 15)")
+RULE_LENGTH_EQUAL_SQL = _offenders_sql("coalesce(Barcode, '')", "stock_item_landing", "length(value) <> 13")
+RULE_LENGTH_BETWEEN_SQL = _offenders_sql(
+    "coalesce(Description, '')", "invoice_line_landing", "length(value) < 1 OR length(value) > 200"
+)
+RULE_BETWEEN_SQL = _offenders_sql(
+    _duck_int("PaymentDays", "INTEGER"), "supplier_landing", "value IS NOT NULL AND (value < 7 OR value > 30)"
+)
+RULE_GREATER_THAN_SQL = _offenders_sql(_duck_int("Quantity", "INTEGER"), "invoice_line_landing", "value IS NOT NULL AND NOT value > 0")
+RULE_GREATER_EQUAL_SQL = _offenders_sql(
+    _duck_int("QuantityOnHand", "INTEGER"), "stock_level_landing", "value IS NOT NULL AND NOT value >= 0"
+)
+RULE_LESS_THAN_SQL = _offenders_sql(_duck_double("UnitPrice"), "invoice_line_landing", "value IS NOT NULL AND NOT value < 1000")
+RULE_LESS_EQUAL_SQL = _offenders_sql(_duck_int("Quantity", "INTEGER"), "invoice_line_landing", "value IS NOT NULL AND NOT value <= 250")
+RULE_NOT_MATCH_REGEX_SQL = _offenders_sql(
+    "coalesce(Description, '')", "invoice_line_landing", "regexp_matches(value, '[<>]')"
+)
+RULE_MATCH_REGEX_SQL = _offenders_sql(
+    "coalesce(PhoneNumber, '')",
+    "supplier_landing",
+    "NOT regexp_matches(value, (SELECT json_extract_string(add_info, '$.regex') FROM rule_catalog "
+    "WHERE suite_name = 'supplier_landing' AND column_name = 'PhoneNumber' "
+    "AND rule_name = 'check_values_to_match_regex'))",
+)
+RULE_UNIQUE_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY load_id, InvoiceLineID ORDER BY
+      InvoiceID NULLS FIRST, StockItemID NULLS FIRST, Description NULLS FIRST, PackageTypeID NULLS FIRST,
+      Quantity NULLS FIRST, UnitPrice NULLS FIRST, TaxRate NULLS FIRST, TaxAmount NULLS FIRST,
+      LineProfit NULLS FIRST, ExtendedPrice NULLS FIRST, LastEditedBy NULLS FIRST, LastEditedWhen NULLS FIRST,
+      landed_at NULLS FIRST) AS rn
+    FROM invoice_line_landing
+  ) WHERE rn = 1
+)
+SELECT load_id, value, CAST(count(*) AS BIGINT) AS occurrences
+FROM (SELECT load_id, {_duck_int("InvoiceLineID", "BIGINT")} AS value FROM kept)
+WHERE value IS NOT NULL GROUP BY load_id, value HAVING count(*) > 1
+"""

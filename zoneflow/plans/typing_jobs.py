@@ -106,3 +106,44 @@ def enforce_schema_bronze(spark: SparkSession, root: str) -> DataFrame:
     cat = SourceCatalog(spark, root)
     h = cat.history(INVOICE_LINES)
     return h.bronze.select(*h.spec.column_names, LOAD, "landed_at", "batchID")
+
+
+# DuckDB reference SQL, used by the tests.
+RESOLVE_DICTIONARY_SQL = """
+SELECT d.TableName AS table_name, d.ColumnName AS column_name,
+       CASE WHEN regexp_full_match(trim(d.ColumnOrdinal), '[+-]?[0-9]+') THEN TRY_CAST(trim(d.ColumnOrdinal) AS INTEGER) END AS ordinal,
+       d.ColumnDataType AS source_type, m.spark_type, coalesce(d.ColumnPK = 'X', false) AS is_key
+FROM data_dictionary d LEFT JOIN type_map m ON d.ColumnDataType = m.source_type
+"""
+
+LATEST_INVOICE_LINE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY InvoiceLineID ORDER BY load_id DESC,
+    InvoiceID NULLS FIRST, StockItemID NULLS FIRST, Description NULLS FIRST, PackageTypeID NULLS FIRST,
+    Quantity NULLS FIRST, UnitPrice NULLS FIRST, TaxRate NULLS FIRST, TaxAmount NULLS FIRST,
+    LineProfit NULLS FIRST, ExtendedPrice NULLS FIRST, LastEditedBy NULLS FIRST, LastEditedWhen NULLS FIRST,
+    landed_at NULLS FIRST) AS rn
+  FROM invoice_line_landing
+) WHERE rn = 1
+"""
+
+LATEST_STOCK_LEVEL_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY StockItemID, WarehouseCode ORDER BY load_id DESC,
+    QuantityOnHand NULLS FIRST, BinLocation NULLS FIRST, LastStocktakeQuantity NULLS FIRST,
+    LastCostPrice NULLS FIRST, ReorderLevel NULLS FIRST, TargetStockLevel NULLS FIRST,
+    LastEditedWhen NULLS FIRST, landed_at NULLS FIRST) AS rn
+  FROM stock_level_landing
+) WHERE rn = 1
+"""
+
+DELIVERY_FINGERPRINT_SQL = """
+SELECT *, sha256(
+         CASE WHEN InvoiceID IS NULL THEN 'n' ELSE 'v' || length(InvoiceID) || ':' || InvoiceID END ||
+         CASE WHEN EventTime IS NULL THEN 'n' ELSE 'v' || length(EventTime) || ':' || EventTime END ||
+         CASE WHEN EventKind IS NULL THEN 'n' ELSE 'v' || length(EventKind) || ':' || EventKind END ||
+         CASE WHEN DriverRef IS NULL THEN 'n' ELSE 'v' || length(DriverRef) || ':' || DriverRef END ||
+         CASE WHEN Comment IS NULL THEN 'n' ELSE 'v' || length(Comment) || ':' || Comment END) AS row_sha2,
+       sha256(concat_ws('||', InvoiceID, EventTime, EventKind, DriverRef, Comment)) AS row_sha2_legacy
+FROM delivery_log_landing
+"""
