@@ -4,7 +4,7 @@ Exact profiles unpivot a table to ``(column_name, value)`` rows and count
 each distinct value per column first: Spark combines repeats inside each task
 before the shuffle, so a value held by a third of all rows costs one row per
 task, and no per-column distinct aggregate multiplies the data. Approximate
-profiles use mergeable sketches (HyperLogLog++, quantile summaries) in a
+profiles use mergeable sketches (HyperLogLog, quantile summaries) in a
 single aggregate without a shuffle of the rows.
 """
 
@@ -44,12 +44,17 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: approximate distinct non-null texts (relative standard
-    deviation ``rsd``), exact rows and nulls, in one aggregate."""
+def approx_column_profile(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """Per column: approximate distinct non-null texts, exact rows and nulls,
+    in one aggregate.
+
+    Uses mergeable HyperLogLog sketches with ``2**lg_config_k`` buckets
+    (relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the
+    default; small counts are exact), kept as compact binary buffers.
+    """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"__d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"__d{i}"))
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
     one = df.agg(*aggs)
     entries = [
@@ -91,29 +96,49 @@ def approx_quantiles(
 
 
 def cast_failure_profile(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    """Per non-string column: texts that fail the cast (rows and distinct
-    texts) and blank or null rows."""
+    """Per non-string column: rows whose text fails the cast, distinct such
+    texts, and blank or null rows.
+
+    Counts come from one aggregate over the table; only failing texts, which
+    are few, are unpivoted to count distinct ones.
+    """
     cols = [c for c, t in types.items() if not isinstance(t, T.StringType)]
-    fields = []
-    for c in cols:
-        raw = F.col(c).cast("string")
-        failed = raw.isNotNull() & (trim_ascii(raw) != "") & text_to_type(raw, types[c]).isNull()
-        blank = raw.isNull() | (trim_ascii(raw) == "")
-        fields.append(F.struct(F.lit(c).alias("column_name"), F.when(failed, raw).alias("bad"),
-                               failed.alias("failed"), blank.alias("blank")))
-    if not fields:
+    if not cols:
         return df.sparkSession.createDataFrame(
             [], "column_name string, failures bigint, distinct_failures bigint, blanks bigint"
         )
-    per_text = (
-        df.select(F.inline(F.array(*fields)))
-        .groupBy("column_name", "bad", "failed", "blank")
-        .agg(F.count(F.lit(1)).alias("n"))
+    failed, blank = {}, {}
+    for c in cols:
+        raw = F.col(c).cast("string")
+        failed[c] = raw.isNotNull() & (trim_ascii(raw) != "") & text_to_type(raw, types[c]).isNull()
+        blank[c] = raw.isNull() | (trim_ascii(raw) == "")
+    counts = df.agg(
+        *[F.count_if(failed[c]).alias(f"__f{i}") for i, c in enumerate(cols)],
+        *[F.count_if(blank[c]).alias(f"__b{i}") for i, c in enumerate(cols)],
+    ).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(f"__f{i}").cast("long").alias("failures"),
+                             F.col(f"__b{i}").cast("long").alias("blanks"))
+                    for i, c in enumerate(cols)
+                ]
+            )
+        )
+    )
+    bad = F.filter(
+        F.array(*[F.when(failed[c], F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad"))) for c in cols]),
+        lambda x: x.isNotNull(),
+    )
+    distinct = (
+        df.select(F.inline(bad))
+        .groupBy("column_name", "bad")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).cast("long").alias("distinct_failures"))
     )
-    return per_text.groupBy("column_name").agg(
-        F.sum(F.when(F.col("failed"), F.col("n")).otherwise(0)).cast("long").alias("failures"),
-        F.count("bad").cast("long").alias("distinct_failures"),
-        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).cast("long").alias("blanks"),
+    return counts.join(distinct, "column_name", "left").select(
+        "column_name", "failures", F.coalesce("distinct_failures", F.lit(0)).cast("long").alias("distinct_failures"), "blanks"
     )
 
 

@@ -20,7 +20,9 @@ from zoneflow.operators.merge import upsert_by_key as merge_keys
 from zoneflow.operators.setops import detect_changes as bag_changes
 from zoneflow.operators.setops import exclude_quarantined as bag_exclude
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
+from zoneflow.plans.pipeline import TablePipeline
 from zoneflow.sources.catalog import SourceCatalog
+from zoneflow.sources.zones import Zones, scratch_folder
 
 INVOICE_LINES = "invoice_line_landing"
 STOCK_ITEMS = "stock_item_landing"
@@ -47,14 +49,31 @@ def exclude_quarantined(spark: SparkSession, root: str) -> DataFrame:
     return bag_exclude(h.bronze, h.errors(cols), cols)
 
 
+def _pipeline_run(spark: SparkSession, root: str, table: str = INVOICE_LINES):
+    """Run every load through the per-load pipeline in a scratch folder,
+    keeping each load's staged rows: the exact path when the replay does not apply."""
+    cat = SourceCatalog(spark, root)
+    pipe = TablePipeline(
+        Zones(spark, scratch_folder(spark, f"replay-{table}")), cat.spec(table), cat.suite(table), keep_stage_history=True
+    )
+    pipe.run_all(cat.table(table))
+    return pipe
+
+
 def stage_changed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every load's staged rows: clean rows that silver did not already hold."""
-    return _history(spark, root).staged()
+    h = _history(spark, root)
+    if h.replayable:
+        return h.staged()
+    return _pipeline_run(spark, root).staged_history()
 
 
 def load_silver(spark: SparkSession, root: str) -> DataFrame:
     """Final silver of invoice lines after every load, with the last changing batch."""
-    return _history(spark, root).silver()
+    h = _history(spark, root)
+    if h.replayable:
+        return h.silver()
+    return _pipeline_run(spark, root).silver()
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -176,14 +176,12 @@ class TablePipeline:
         with self.audit.task(job_id, "loadsilvertable", load_id) as t:
             stage = self.zones.read(STAGE, self._name(), self.stage_schema)
             staged = stage.withColumn(BATCH, F.lit(str(load_id)))
-            n = stage.count()
+            n = self._count_and_check(stage)
             if n == 0:
                 t.done("RowsUpserted", 0)
                 return 0
             if self.keyless:
                 staged = row_fingerprint(staged, self.spec.column_names).select(*self.silver_schema.fieldNames())
-            else:
-                self._check_unique(staged)
             if not self.zones.exists(SILVER, self._name()):
                 if self.keyless:
                     staged = staged.dropDuplicates([FINGERPRINT])
@@ -199,19 +197,25 @@ class TablePipeline:
             t.done("RowsUpserted", n)
         return n
 
-    def _check_unique(self, staged: DataFrame) -> None:
+    def _count_and_check(self, stage: DataFrame) -> int:
+        """Rows staged, and a failure when a key is staged more than once (one job)."""
+        if self.keyless:
+            return stage.count()
         keys = self.spec.keys
-        dup = (
-            staged.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1)
-            .limit(1)
-            .collect()
+        # keys match by plain equality, so a key with a null part never collides
+        complete = F.lit(True)
+        for k in keys:
+            complete = complete & F.col(k).isNotNull()
+        per_key = stage.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).withColumn(
+            "__n_keyed", F.when(complete, F.col("__n"))
         )
-        if dup:
+        worst = F.max_by(F.struct(*keys), F.col("__n_keyed"))
+        row = per_key.agg(F.sum("__n").alias("rows"), F.max("__n_keyed").alias("most"), worst.alias("key")).first()
+        if row["most"] is not None and row["most"] > 1:
             raise DuplicateSourceKeyError(
-                f"load stages key {dict(zip(keys, dup[0][: len(keys)]))} more than once; silver left unchanged"
+                f"load stages key {row['key'].asDict()} more than once; silver left unchanged"
             )
+        return int(row["rows"] or 0)
 
     # -- runs ---------------------------------------------------------------
 
