@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sample_data import data_dir
+
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
@@ -13,12 +15,6 @@ if str(ROOT) not in sys.path:
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (str(ROOT), os.environ.get("PYTHONPATH", "")) if p)
 
 
-def data_dir(scale: str) -> str:
-    """A sample folder (``sf0.001``, ``sf0.01``, ``odd``...) under TEST_DATA_DIR."""
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from sample_data import data_dir
 from simulate import normalise, simulate, sort_key
 from zoneflow.plans import load_jobs
 from zoneflow.sources.catalog import SourceCatalog
@@ -32,8 +33,6 @@ def _spark_rows(df, columns):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_replay_matches_load_by_load_model(spark, scale):
-    from conftest import data_dir
-
     root = data_dir(scale)
     spec, (per_load, silver, staged) = _model(spark, root)
     cols = spec.column_names

@@ -122,3 +122,36 @@ def test_task_and_job_audit_folds(spark):
     assert tasks["t3"].TaskStatus == "Task Started" and tasks["t3"].TaskEndTime == tasks["t3"].TaskStartTime
     job = job_audit(df).first()
     assert (job.RowsIngested, job.RowsUpserted, job.JobStatus, job.JobName) == (10, 5, "Job Started", "daily_etl_jobsys_tbl")
+
+
+def test_rule_file_and_json_metadata(spark, tmp_path):
+    from zoneflow.operators.dictionary import read_dictionary_json, read_type_map_json, resolve_dictionary
+    from zoneflow.operators.rules import rules_from_suite_file
+
+    # a made-up rule file in the per-table layout
+    text = """{"data_product_name": "x", "columns": [
+      {"column_name": "Name", "dq_rule(s)": [
+         {"rule_name": "check_values_to_not_be_null", "rule_dimension": "Completeness", "add_info": {}},
+         {"rule_name": "check_values_to_match_regex", "rule_dimension": "Validity", "add_info": {"regex": "\\d{3}"}}]},
+      {"column_name": "Other", "dq_rule(s)": null}]}"""
+    rules = rules_from_suite_file(text, raw_backslashes=True)
+    assert [(r.rule_id, r.name) for r in rules] == [
+        ("Name:1", "check_values_to_not_be_null"), ("Name:2", "check_values_to_match_regex"),
+    ]
+    assert rules[1].params["regex"] == "\\d{3}"
+    d = tmp_path / "dict.json"
+    d.write_text('[{"TableName": "t", "ColumnName": "a", "ColumnOrdinal": "10", "ColumnDataType": "int", "ColumnPK": "X"},'
+                 ' {"TableName": "t", "ColumnName": "b", "ColumnOrdinal": "2", "ColumnDataType": "smallint", "ColumnPK": null}]')
+    m = tmp_path / "map.json"
+    m.write_text('{"int": "int", "nvarchar": "string"}')
+    resolved = resolve_dictionary(read_dictionary_json(spark, str(d)), read_type_map_json(spark, str(m)))
+    got = sorted((r.column_name, r.ordinal, r.spark_type, r.is_key) for r in resolved.collect())
+    assert got == [("a", 10, "int", True), ("b", 2, None, False)]
+
+
+def test_connection_reader_options():
+    from zoneflow.sources.landing import reader_options
+
+    conn = {"connname": "c", "conntype": "sqlserver", "conninfo": {"url": "jdbc:sqlserver://host", "user": "u"}}
+    fmt, opts, path = reader_options(conn, "Sales.Colors")
+    assert (fmt, opts["dbtable"], path, "password" in opts) == ("jdbc", "Sales.Colors", None, False)

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_dir
+from sample_data import data_dir
 from simulate import ASCII_SPACE, cast
 from zoneflow.plans import load_jobs, profile_jobs, quality_jobs
 from zoneflow.sources.catalog import SourceCatalog

@@ -1,4 +1,4 @@
-"""zoneflow: a dictionary-driven lakehouse loader built on the Spark DataFrame API.
+"""zoneflow: a dictionary-driven, zone-based data loader built on the Spark DataFrame API.
 
 Raw text tables land in a landing zone, are deduplicated, typed from a data
 dictionary, checked against declarative quality rules, cleared of quarantined

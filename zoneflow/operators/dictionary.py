@@ -45,6 +45,20 @@ def resolve_dictionary(dictionary: DataFrame, type_map: DataFrame) -> DataFrame:
     )
 
 
+def read_dictionary_json(spark, path: str) -> DataFrame:
+    """A data dictionary kept as multi-line JSON records."""
+    return spark.read.option("multiLine", True).json(path).select(
+        *[F.col(c).cast("string").alias(c) for c in ("TableName", "ColumnName", "ColumnOrdinal", "ColumnDataType", "ColumnPK")]
+    )
+
+
+def read_type_map_json(spark, path: str) -> DataFrame:
+    """A type map kept as one flat JSON object ``{"source type": "spark type"}``,
+    as rows of ``(source_type, spark_type)``."""
+    wide = spark.read.option("multiLine", True).json(path)
+    return wide.unpivot([], wide.columns, "source_type", "spark_type")
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     name: str

@@ -112,6 +112,32 @@ def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False) -> list[
     return sorted(out, key=lambda x: (x.column, x.seq))
 
 
+def rules_from_suite_file(text: str, raw_backslashes: bool = False) -> list[Rule]:
+    """Rules from a per-table rule file: a JSON object whose ``columns`` list
+    holds ``column_name`` and ``dq_rule(s)`` (a list of rules, or null for a
+    column without rules). ``rule_seq`` is the rule's position in its list.
+
+    Strict JSON by default; ``raw_backslashes`` reads files whose regexes were
+    written with single backslashes.
+    """
+    if raw_backslashes:
+        text = text.replace("\\", "\\\\")
+    doc = json.loads(text)
+    rows = []
+    for col in doc.get("columns") or []:
+        for seq, rule in enumerate(col.get("dq_rule(s)") or [], start=1):
+            rows.append(
+                {
+                    "column_name": col["column_name"],
+                    "rule_seq": seq,
+                    "rule_name": rule.get("rule_name"),
+                    "rule_dimension": rule.get("rule_dimension"),
+                    "add_info": json.dumps(rule.get("add_info") or {}),
+                }
+            )
+    return rules_from_rows(rows)
+
+
 def load_suite(rule_catalog: DataFrame, suite_name: str) -> list[Rule]:
     """Read one table's rule suite (a few metadata rows) from the catalogue."""
     rows = rule_catalog.where(F.col("suite_name") == suite_name).collect()

@@ -261,3 +261,47 @@ LEFT JOIN last ON last.SourceTableName = l.SourceTableName
 LEFT JOIN good g ON g.SourceTableName = l.SourceTableName AND g.load_id = last.last_good_load
 GROUP BY l.SourceTableName, last.last_good_load, g.end_time
 """
+
+START_EVENTS_MERGED_SQL = """
+WITH s AS (SELECT DISTINCT * FROM task_audit_events WHERE TaskStatus = 'Task Started'),
+     t AS (SELECT * FROM s WHERE load_id < (SELECT max(load_id) FROM task_audit_events))
+SELECT * FROM t
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.TaskID = s.TaskID)
+"""
+
+END_EVENTS_APPLIED_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM task_audit_events),
+     t AS (SELECT TaskID, TaskName, EventTime AS TaskStartTime, EventTime AS TaskEndTime, TaskStatus,
+                  RowsIngested, RowsRejected, RowsUpserted, ErrorMessage
+           FROM ev WHERE TaskStatus = 'Task Started'),
+     s AS (SELECT * FROM ev WHERE TaskStatus IN ('Task Completed', 'Task Failed'))
+SELECT t.TaskID, t.TaskName, t.TaskStartTime,
+       CASE WHEN s.TaskID IS NULL THEN t.TaskEndTime ELSE s.EventTime END AS TaskEndTime,
+       CASE WHEN s.TaskID IS NULL THEN t.TaskStatus ELSE s.TaskStatus END AS TaskStatus,
+       CASE WHEN s.TaskID IS NULL THEN t.RowsIngested ELSE s.RowsIngested END AS RowsIngested,
+       CASE WHEN s.TaskID IS NULL THEN t.RowsRejected ELSE s.RowsRejected END AS RowsRejected,
+       CASE WHEN s.TaskID IS NULL THEN t.RowsUpserted ELSE s.RowsUpserted END AS RowsUpserted,
+       CASE WHEN s.TaskID IS NULL THEN t.ErrorMessage ELSE s.ErrorMessage END AS ErrorMessage
+FROM t LEFT JOIN s USING (TaskID)
+"""
+
+INGEST_COUNT_CHECK_SQL = TASK_FOLD_CTE + """
+, landed AS (
+  SELECT 'invoice_line_landing' AS SourceTableName, load_id, count(*) AS n FROM invoice_line_landing GROUP BY load_id
+  UNION ALL SELECT 'stock_item_landing', load_id, count(*) FROM stock_item_landing GROUP BY load_id
+  UNION ALL SELECT 'supplier_landing', load_id, count(*) FROM supplier_landing GROUP BY load_id
+  UNION ALL SELECT 'stock_level_landing', load_id, count(*) FROM stock_level_landing GROUP BY load_id
+  UNION ALL SELECT 'delivery_log_landing', load_id, count(*) FROM delivery_log_landing GROUP BY load_id
+  UNION ALL SELECT 'color_landing', load_id, count(*) FROM color_landing GROUP BY load_id
+)
+SELECT t.SourceTableName, t.load_id, t.TaskID, t.RowsIngested AS reported,
+       CASE WHEN t.SourceTableName IN ('invoice_line_landing', 'stock_item_landing', 'supplier_landing',
+                                       'stock_level_landing', 'delivery_log_landing', 'color_landing')
+            THEN CAST(coalesce(l.n, 0) AS BIGINT) END AS landed,
+       t.RowsIngested - CASE WHEN t.SourceTableName IN ('invoice_line_landing', 'stock_item_landing', 'supplier_landing',
+                                       'stock_level_landing', 'delivery_log_landing', 'color_landing')
+            THEN CAST(coalesce(l.n, 0) AS BIGINT) END AS difference
+FROM tasks t LEFT JOIN landed l ON l.SourceTableName = t.SourceTableName AND l.load_id = t.load_id
+WHERE starts_with(t.TaskName, 'etl_ingest_') AND t.TaskStatus = 'Task Completed'
+"""

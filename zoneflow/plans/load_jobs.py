@@ -189,3 +189,51 @@ def key_collision_after_cast(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB reference SQL, used by the tests.
+STOCK_ITEM_COLUMNS = (
+    "StockItemID", "StockItemName", "SupplierID", "ColorID", "UnitPackageID", "OuterPackageID", "Brand", "Size",
+    "LeadTimeDays", "QuantityPerOuter", "IsChillerStock", "Barcode", "TaxRate", "UnitPrice", "RecommendedRetailPrice",
+    "TypicalWeightPerUnit", "MarketingComments", "CustomFields", "Tags", "ValidFrom", "load_id", "landed_at",
+)
+STOCK_LEVEL_COLUMNS = (
+    "StockItemID", "WarehouseCode", "QuantityOnHand", "BinLocation", "LastStocktakeQuantity", "LastCostPrice",
+    "ReorderLevel", "TargetStockLevel", "LastEditedWhen", "load_id", "landed_at",
+)
+
+
+def _latest_sql(table: str, keys: tuple[str, ...], columns: tuple[str, ...], where: str) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in columns if c not in keys and c != "load_id")
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} "
+        f"ORDER BY load_id DESC, {order}) AS rn FROM {table} WHERE {where}) WHERE rn = 1"
+    )
+
+
+def _upsert_latest_sql(table: str, keys: tuple[str, ...], columns: tuple[str, ...]) -> str:
+    last = f"(SELECT max(load_id) FROM {table})"
+    match = " AND ".join(f"s.{k} = t.{k}" for k in keys)
+    return f"""
+WITH t AS ({_latest_sql(table, keys, columns, f"load_id < {last}")}),
+     s AS ({_latest_sql(table, keys, columns, f"load_id = {last}")})
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE {match})
+UNION ALL
+SELECT * FROM s
+"""
+
+
+LATEST_STOCK_ITEMS_MERGED_SQL = _upsert_latest_sql("stock_item_landing", ("StockItemID",), STOCK_ITEM_COLUMNS)
+LATEST_STOCK_LEVELS_MERGED_SQL = _upsert_latest_sql("stock_level_landing", ("StockItemID", "WarehouseCode"), STOCK_LEVEL_COLUMNS)
+
+_DELIVERY_FINGERPRINT = """sha256(
+  CASE WHEN InvoiceID IS NULL THEN 'n' ELSE 'v' || length(InvoiceID) || ':' || InvoiceID END ||
+  CASE WHEN EventTime IS NULL THEN 'n' ELSE 'v' || length(EventTime) || ':' || EventTime END ||
+  CASE WHEN EventKind IS NULL THEN 'n' ELSE 'v' || length(EventKind) || ':' || EventKind END ||
+  CASE WHEN DriverRef IS NULL THEN 'n' ELSE 'v' || length(DriverRef) || ':' || DriverRef END ||
+  CASE WHEN Comment IS NULL THEN 'n' ELSE 'v' || length(Comment) || ':' || Comment END)"""
+
+DISTINCT_DELIVERY_CONTENT_SQL = f"""
+SELECT InvoiceID, EventTime, EventKind, DriverRef, Comment, {_DELIVERY_FINGERPRINT} AS row_sha2
+FROM (SELECT DISTINCT InvoiceID, EventTime, EventKind, DriverRef, Comment FROM delivery_log_landing)
+"""

@@ -147,3 +147,16 @@ SELECT *, sha256(
        sha256(concat_ws('||', InvoiceID, EventTime, EventKind, DriverRef, Comment)) AS row_sha2_legacy
 FROM delivery_log_landing
 """
+
+FIRST_DELIVERY_CONTENT_SQL = """
+SELECT InvoiceID, EventTime, EventKind, DriverRef, Comment,
+       sha256(
+         CASE WHEN InvoiceID IS NULL THEN 'n' ELSE 'v' || length(InvoiceID) || ':' || InvoiceID END ||
+         CASE WHEN EventTime IS NULL THEN 'n' ELSE 'v' || length(EventTime) || ':' || EventTime END ||
+         CASE WHEN EventKind IS NULL THEN 'n' ELSE 'v' || length(EventKind) || ':' || EventKind END ||
+         CASE WHEN DriverRef IS NULL THEN 'n' ELSE 'v' || length(DriverRef) || ':' || DriverRef END ||
+         CASE WHEN Comment IS NULL THEN 'n' ELSE 'v' || length(Comment) || ':' || Comment END) AS row_sha2,
+       min(load_id) AS load_id
+FROM delivery_log_landing
+GROUP BY InvoiceID, EventTime, EventKind, DriverRef, Comment
+"""
