@@ -18,6 +18,7 @@ Rule names are the configuration's names, accepted unchanged.
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -97,18 +98,34 @@ def parse_add_info(text: str | None, raw_backslashes: bool = False) -> dict[str,
     return value
 
 
+def missing_parameters(name: str, params: dict[str, Any]) -> list[str]:
+    """Required parameters of rule ``name`` that ``params`` lacks (or holds as null)."""
+    return [p for p in REQUIRED_PARAMETERS.get(name, ()) if params.get(p) is None]
+
+
 def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False) -> list[Rule]:
-    """Rules from catalogue rows; rows with a null rule name configure nothing."""
+    """Rules from catalogue rows.
+
+    Rows with a null rule name configure nothing. A rule lacking a required
+    parameter cannot be evaluated: it is left out with a warning (the
+    catalogue validation job lists it), so one bad entry does not stop loads.
+    An unknown rule name is an error.
+    """
     out = []
     for r in rows:
         if r["rule_name"] is None:
             continue
         if r["rule_name"] not in RULE_NAMES:
             raise ValueError(f"unknown rule {r['rule_name']!r} on {r['column_name']}")
-        out.append(
-            Rule(r["column_name"], int(r["rule_seq"]), r["rule_name"], r["rule_dimension"],
-                 parse_add_info(r["add_info"], raw_backslashes))
-        )
+        params = parse_add_info(r["add_info"], raw_backslashes)
+        missing = missing_parameters(r["rule_name"], params)
+        if missing:
+            warnings.warn(
+                f"rule {r['column_name']}:{r['rule_seq']} ({r['rule_name']}) lacks {missing}; not checked",
+                stacklevel=2,
+            )
+            continue
+        out.append(Rule(r["column_name"], int(r["rule_seq"]), r["rule_name"], r["rule_dimension"], params))
     return sorted(out, key=lambda x: (x.column, x.seq))
 
 

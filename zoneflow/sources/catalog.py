@@ -21,6 +21,8 @@ DATA_DICTIONARY = "data_dictionary"
 TYPE_MAP = "type_map"
 RULE_CATALOG = "rule_catalog"
 TASK_EVENTS = "task_audit_events"
+METADATA = (DATA_DICTIONARY, TYPE_MAP, RULE_CATALOG)
+SPREAD_LIMIT = 64
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,16 +41,20 @@ class SourceCatalog:
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """A table of the folder. When its files give fewer scan tasks than
-        the session has cores (a few large unsplittable files), the rows are
-        spread round-robin over the cores first; otherwise the scan is used
-        as it is."""
+        """A table of the folder.
+
+        A data table whose files give fewer scan tasks than the session has
+        cores (a few large files that cannot be split) is first spread
+        round-robin over up to ``SPREAD_LIMIT`` tasks, so that typing and
+        rule checks use every core. Tables stored in many files, and the
+        small metadata tables, are scanned as they are.
+        """
         if name not in self._tables:
             df = self.spark.read.parquet(table_path(self.root, name))
-            if self.spread_small_inputs:
-                cores = self.spark.sparkContext.defaultParallelism
-                if df.rdd.getNumPartitions() < cores:
-                    df = df.repartition(cores)
+            if self.spread_small_inputs and name not in METADATA:
+                target = min(self.spark.sparkContext.defaultParallelism, SPREAD_LIMIT)
+                if df.rdd.getNumPartitions() < target:
+                    df = df.repartition(target)
             self._tables[name] = df
         return self._tables[name]
 
