@@ -3,7 +3,6 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from zoneflow.operators.audit import task_audit
 from zoneflow.operators.dictionary import ColumnSpec, TableSpec

@@ -65,7 +65,7 @@ def quarantine_rows(
     flags = set(flag_names(rules))
     keep = list(columns) if columns is not None else [c for c in flagged.columns if c not in flags]
     hits = [
-        F.when(F.col(flag_column(i)), F.struct(F.lit(r.dimension).alias("d"), F.lit(r.rule_id).alias("r")))
+        F.when(F.col(flag_column(i)), F.struct(F.lit(r.dimension).cast("string").alias("d"), F.lit(r.rule_id).alias("r")))
         for i, r in enumerate(rules)
         if r.row_level
     ]
@@ -115,7 +115,7 @@ def quality_report(flagged: DataFrame, rules: Sequence[Rule], group_by: Sequence
                 F.struct(
                     F.lit(r.rule_id).alias("rule_id"),
                     F.lit(r.column).alias("column"),
-                    F.lit(r.dimension).alias("dimension"),
+                    F.lit(r.dimension).cast("string").alias("dimension"),
                     F.when(bad > 0, F.lit(FAILED)).otherwise(F.lit(PASSED)).alias("status"),
                     F.lit(r.name).alias("expectation_type"),
                     bad.cast("long").alias("unexpected_count"),
@@ -142,7 +142,7 @@ def quality_report(flagged: DataFrame, rules: Sequence[Rule], group_by: Sequence
                 F.struct(
                     F.lit(r.rule_id).alias("rule_id"),
                     F.lit(r.column).alias("column"),
-                    F.lit(r.dimension).alias("dimension"),
+                    F.lit(r.dimension).cast("string").alias("dimension"),
                     F.when(ok, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("status"),
                     F.lit(r.name).alias("expectation_type"),
                     F.lit(None).cast("long").alias("unexpected_count"),

@@ -33,11 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow.functions.fingerprint import FINGERPRINT, row_fingerprint
-from zoneflow.operators.audit import TASK_KINDS
 from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.dictionary import TableSpec, project_dictionary
 from zoneflow.operators.merge import DuplicateSourceKeyError, upsert_by_fingerprint, upsert_by_key
-from zoneflow.operators.quality import REPORT_SCHEMA, quality_report, quarantine_rows
+from zoneflow.operators.quality import quality_report, quarantine_rows
 from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import detect_changes, exclude_quarantined
 from zoneflow.plans.history import LOAD, dedup_landing
@@ -304,5 +303,3 @@ def run_tables(pipelines: dict[str, tuple[TablePipeline, DataFrame]], parallelis
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, pipelines.items()))
 
-
-__all__ = ["TablePipeline", "LoadStopped", "ZONES", "TASK_KINDS", "run_tables", "source_loads"]

@@ -104,10 +104,14 @@ def rule_not_match_regex(spark: SparkSession, root: str) -> DataFrame:
     return _single_rule(spark, root, INVOICE_LINES, rule)
 
 
+# Layout of delivery event times: date, time and one to six fraction digits.
+EVENT_TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
+
+
 def rule_strftime_format(spark: SparkSession, root: str) -> DataFrame:
-    """Delivery event times that do not parse in full under the configured format."""
-    cat = SourceCatalog(spark, root)
-    return _single_rule(spark, root, DELIVERY_LOG, _catalog_rule(cat, DELIVERY_LOG, "EventTime", R.STRFTIME_FORMAT))
+    """Delivery event times that do not parse in full as ``EVENT_TIME_FORMAT``."""
+    rule = Rule("EventTime", 1, R.STRFTIME_FORMAT, "Validity", {"format": EVENT_TIME_FORMAT})
+    return _single_rule(spark, root, DELIVERY_LOG, rule)
 
 
 def rule_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +199,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     cat = SourceCatalog(spark, root)
     parts = []
     for table, h in _suite_histories(cat):
-        dims = sorted({r.dimension for r in h.rules if r.row_level})
+        dims = sorted({r.dimension for r in h.rules if r.row_level}, key=lambda d: (d is None, d or ""))
         if not dims:
             continue
         aggs = []
@@ -205,7 +209,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
             rows = F.lit(False)
             for i in idx:
                 rows = rows | F.col(R.flag_column(i))
-            aggs.append(F.struct(F.lit(d).alias("error_desc"), F.sum(records).alias("error_rows"),
+            aggs.append(F.struct(F.lit(d).cast("string").alias("error_desc"), F.sum(records).alias("error_rows"),
                                  F.count_if(rows).alias("rows_quarantined")))
         per_batch = h.flagged.groupBy(BATCH).agg(F.array(*aggs).alias("__dims"))
         parts.append(
