@@ -64,6 +64,8 @@ class TablePipeline:
     audit: AuditLog | None = None
     new_job_id: Callable[[], str] = field(default=lambda: str(uuid.uuid4()))
     keep_stage_history: bool = False
+    touched_partition_limit: int = 1000
+    last_merge: str | None = None
 
     def __post_init__(self):
         if self.audit is None:
@@ -185,7 +187,7 @@ class TablePipeline:
                 if self.keyless:
                     staged = staged.dropDuplicates([FINGERPRINT])
                 self.zones.overwrite(staged, SILVER, self._name(), self.spec.partition_by)
-            else:
+            elif not (self.spec.partition_by and self._merge_touched_partitions(staged)):
                 target = self._silver()
                 merged = (
                     upsert_by_fingerprint(target, staged)
@@ -193,9 +195,50 @@ class TablePipeline:
                     else upsert_by_key(target, staged, self.spec.keys)
                 )
                 self.zones.replace_table(merged, SILVER, self._name(), self.spec.partition_by)
+                self.last_merge = "whole table"
             t.done("RowsUpserted", n)
         return n
 
+    def _merge_touched_partitions(self, staged: DataFrame) -> bool:
+        """Merge into the silver partitions the load touches, leaving the rest.
+
+        Touched partitions are those of the staged rows and those now holding
+        a staged key (an update may move a row). Their partition values are
+        metadata-sized and read on the driver; beyond ``touched_partition_limit``
+        of them, or when a touched partition would end up empty (its rows all
+        moved away), returns False and the caller rewrites the whole table.
+        """
+        parts = list(self.spec.partition_by)
+        silver = self._silver()
+        if self.keyless:
+            held = silver.join(staged.select(FINGERPRINT), FINGERPRINT, "left_semi")
+        else:
+            held = silver.join(staged.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
+        touched = (
+            staged.select(*parts).union(held.select(*parts)).distinct().limit(self.touched_partition_limit + 1).collect()
+        )
+        if len(touched) > self.touched_partition_limit:
+            return False
+        in_touched = F.lit(False)
+        for values in touched:
+            same = F.lit(True)
+            for col, v in zip(parts, values):
+                same = same & F.col(col).eqNullSafe(F.lit(v))
+            in_touched = in_touched | same
+        affected = silver.where(in_touched)
+        merged = (
+            upsert_by_fingerprint(affected, staged)
+            if self.keyless
+            else upsert_by_key(affected, staged, self.spec.keys)
+        )
+        checked = merged.checkpoint(eager=True)
+        kept = {tuple(r) for r in checked.select(*parts).distinct().collect()}
+        if len(kept) < len({tuple(r) for r in touched}):
+            return False
+        self.zones.replace_partitions(checked, SILVER, self._name(), parts)
+        self.last_merge = f"{len(touched)} partitions"
+        return True
+
     def _count_and_check(self, stage: DataFrame) -> int:
         """Rows staged, and a failure when a key is staged more than once (one job)."""
         if self.keyless:

@@ -141,3 +141,19 @@ class Zones:
         materialised = df.checkpoint(eager=True)
         return self.overwrite(materialised, zone, table, partition_by)
 
+    def replace_partitions(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str]) -> int:
+        """Rewrite only the partitions that ``df`` has rows for (dynamic
+        partition overwrite), from a plan that may read them: ``df`` is first
+        materialised with a reliable checkpoint. Partitions without rows in
+        ``df`` are left as they are."""
+        checkpoint_root(self.spark)
+        materialised = df.checkpoint(eager=True)
+        return count_rows(
+            materialised,
+            lambda d: d.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .format(self.fmt)
+            .save(self.path(zone, table)),
+        )
+
