@@ -103,24 +103,29 @@ class TableSpec:
         return TableSpec(self.name, self.columns, tuple(partition_by))
 
 
-def table_spec(resolved: DataFrame, table: str, partition_by: Sequence[str] = ()) -> TableSpec:
-    """Read one table's column descriptions (a few dozen metadata rows).
-
-    Raises when the table is unknown or an ordinal is not an integer.
-    """
-    rows = resolved.where(F.col("table_name") == table).collect()
+def spec_from_rows(rows, table: str, partition_by: Sequence[str] = ()) -> TableSpec:
+    """Build a table's spec from resolved dictionary rows (already on the driver)."""
+    rows = [r for r in rows if r["table_name"] == table]
     if not rows:
         raise ValueError(f"table {table!r} is not in the data dictionary")
-    bad = [r.column_name for r in rows if r.ordinal is None]
+    bad = [r["column_name"] for r in rows if r["ordinal"] is None]
     if bad:
         raise ValueError(f"table {table!r}: ordinal is not an integer for {bad}")
     cols = sorted(
-        (ColumnSpec(r.column_name, r.ordinal, r.source_type, r.spark_type, bool(r.is_key)) for r in rows),
+        (ColumnSpec(r["column_name"], r["ordinal"], r["source_type"], r["spark_type"], bool(r["is_key"])) for r in rows),
         key=lambda c: (c.ordinal, c.name),
     )
     return TableSpec(table, tuple(cols), tuple(partition_by))
 
 
+def table_spec(resolved: DataFrame, table: str, partition_by: Sequence[str] = ()) -> TableSpec:
+    """Read one table's column descriptions (a few dozen metadata rows).
+
+    Raises when the table is unknown or an ordinal is not an integer.
+    """
+    return spec_from_rows(resolved.where(F.col("table_name") == table).collect(), table, partition_by)
+
+
 def dictionary_tables(dictionary: DataFrame) -> list[str]:
     """Distinct table names of the dictionary (metadata, a handful of rows)."""
     return sorted(r[0] for r in dictionary.select("TableName").distinct().collect())

@@ -13,8 +13,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.operators.dictionary import TableSpec, dictionary_tables, resolve_dictionary, table_spec
-from zoneflow.operators.rules import Rule, load_suite
+from zoneflow.operators.dictionary import TableSpec, resolve_dictionary, spec_from_rows
+from zoneflow.operators.rules import Rule, rules_from_rows
 from zoneflow.plans.history import TableHistory
 
 DATA_DICTIONARY = "data_dictionary"
@@ -74,17 +74,27 @@ class SourceCatalog:
     def resolved(self) -> DataFrame:
         return resolve_dictionary(self.dictionary, self.type_map)
 
+    @cached_property
+    def _resolved_rows(self) -> list[dict]:
+        # the whole dictionary is configuration: one row per source column
+        return [r.asDict() for r in self.resolved.collect()]
+
+    @cached_property
+    def _rule_rows(self) -> list[dict]:
+        # the whole rule catalogue is configuration: one row per rule
+        return [r.asDict() for r in self.rule_catalog.collect()]
+
     def tables(self) -> list[str]:
-        return dictionary_tables(self.dictionary)
+        return sorted({r["table_name"] for r in self._resolved_rows})
 
     def spec(self, name: str, partition_by: Sequence[str] = ()) -> TableSpec:
         if name not in self._specs:
-            self._specs[name] = table_spec(self.resolved, name)
+            self._specs[name] = spec_from_rows(self._resolved_rows, name)
         return self._specs[name].with_partitioning(partition_by)
 
     def suite(self, name: str) -> list[Rule]:
         if name not in self._suites:
-            self._suites[name] = load_suite(self.rule_catalog, name)
+            self._suites[name] = rules_from_rows(r for r in self._rule_rows if r["suite_name"] == name)
         return self._suites[name]
 
     def history(self, name: str) -> TableHistory:
