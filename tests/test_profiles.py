@@ -100,3 +100,44 @@ def test_reports_agree_with_quarantine(spark, small):
     for load, o in outcomes.items():
         rows = [r for r in summary if r.batchID == str(load)]
         assert max((r.rows_quarantined for r in rows), default=0) <= o.rows_quarantined <= sum(r.rows_quarantined for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_late_edit_report(spark, scale):
+    from simulate import sort_key
+
+    root = data_dir(scale)
+    spec, rows = _tables(spark, root)["invoice_line_landing"]
+    cols = [*spec.column_names, "load_id", "landed_at"]
+    kept = {}
+    for r in rows:
+        k = (r["load_id"], r["InvoiceLineID"])
+        if k not in kept or sort_key([r[c] for c in cols]) < sort_key([kept[k][c] for c in cols]):
+            kept[k] = r
+    typed = [
+        (cast(r["InvoiceLineID"] or "", "bigint"), r["load_id"], cast(r["LastEditedWhen"] or "", "timestamp"))
+        for r in kept.values()
+    ]
+    loads_of = defaultdict(dict)
+    for key, load, edited in typed:
+        if key is None:
+            continue
+        cur = loads_of[key].get(load)
+        loads_of[key][load] = edited if cur is None else (cur if edited is None else max(cur, edited))
+        loads_of[key].setdefault(load, None)
+    want = set()
+    for key, load, edited in typed:
+        if key is None or edited is None:
+            continue
+        earlier = [l for l in loads_of[key] if l < load]
+        if not earlier:
+            continue
+        prev = max(earlier)
+        prev_edited = loads_of[key][prev]
+        if prev_edited is not None and edited < prev_edited:
+            want.add((key, load, edited.replace(tzinfo=None), prev, prev_edited.replace(tzinfo=None)))
+    got = {
+        (r.InvoiceLineID, r.load_id, r.LastEditedWhen, r.previous_load_id, r.previous_edited)
+        for r in load_jobs.late_edit_report(spark, root).collect()
+    }
+    assert got == want
