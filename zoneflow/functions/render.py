@@ -66,7 +66,7 @@ def double_text(d: Column) -> Column:
     """
     s = d.cast("string")
     mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
+    exp = F.substring_index(s, "E", -1).try_cast("int")
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(mant, "[-.]", "")  # the mantissa has one digit before its point
     n = F.length(digits)

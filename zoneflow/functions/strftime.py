@@ -76,7 +76,7 @@ class StrftimeFormat:
     def _group(self, value: Column, d: str, default: int) -> Column:
         if d not in self.fields:
             return F.lit(default)
-        return F.trim(F.regexp_extract(value, self.regex, self.fields[d])).cast("int")
+        return F.trim(F.regexp_extract(value, self.regex, self.fields[d])).try_cast("int")
 
     def matches(self, value: Column) -> Column:
         """True when ``value`` parses in full; null for a null value."""

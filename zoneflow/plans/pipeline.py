@@ -145,10 +145,14 @@ class TablePipeline:
     def quality_check(self, load_id: int, job_id: str) -> int:
         with self.audit.task(job_id, "dataqcheck", load_id) as t:
             bronze = self.zones.read_batch(BRONZE, self._name(), self.bronze_schema, str(load_id))
-            flagged = flag_violations(bronze, self.rules, group_by=[BATCH])
-            errors = quarantine_rows(flagged, self.rules, self.bronze_schema.fieldNames())
-            n = self.zones.replace_batch(errors, ERROR, self._name(), str(load_id))
-            self.zones.replace_batch(quality_report(flagged, self.rules, [BATCH]), REPORT, self._name(), str(load_id))
+            # flagged once, read by both the error write and the report
+            flagged = flag_violations(bronze, self.rules, group_by=[BATCH]).persist()
+            try:
+                errors = quarantine_rows(flagged, self.rules, self.bronze_schema.fieldNames())
+                n = self.zones.replace_batch(errors, ERROR, self._name(), str(load_id))
+                self.zones.replace_batch(quality_report(flagged, self.rules, [BATCH]), REPORT, self._name(), str(load_id))
+            finally:
+                flagged.unpersist()
             t.done("RowsRejected", n)
         return n
 
