@@ -171,3 +171,15 @@ def test_rule_without_its_parameter_is_left_out():
         warnings.simplefilter("always")
         rules = rules_from_rows(rows)
     assert [r.rule_id for r in rules] == ["t:2"] and len(caught) == 1
+
+
+def test_reconcile_counts_per_group(spark):
+    from zoneflow.operators.reconcile import reconcile_counts
+
+    landed = spark.createDataFrame([(1,), (1,), (1,), (2,)], "load_id int")
+    kept = spark.createDataFrame([(1,), (1,), (2,)], "load_id int")
+    staged = spark.createDataFrame([(2,)], "load_id int")
+    got = sorted(tuple(r) for r in reconcile_counts({"landed": landed, "kept": kept, "staged": staged}, ["load_id"]).collect())
+    assert got == [(1, 3, 2, 0), (2, 1, 1, 1)]
+    total = reconcile_counts({"landed": landed, "staged": staged}).first()
+    assert (total.rows_landed, total.rows_staged) == (4, 1)

@@ -61,8 +61,9 @@ def dedup_by_fingerprint(
     others = [c for c in df.columns if c not in content and c not in within]
     if first_of is not None:
         others = [first_of]
+    # rows sharing a fingerprint share their content, so any copy's values will do
     grouped = fp.groupBy(*within, FINGERPRINT).agg(
-        *[F.first(c, ignorenulls=False).alias(c) if c in content else F.min(c).alias(c) for c in content],
+        *[F.first(c).alias(c) for c in content],
         *[F.min(c).alias(c) for c in others],
     )
     return grouped.select(*within, *content, FINGERPRINT, *others)

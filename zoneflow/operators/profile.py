@@ -19,10 +19,9 @@ from pyspark.sql import types as T
 from zoneflow.functions.casting import text_to_type, trim_ascii
 
 
-def unpivot_text(df: DataFrame, columns: Sequence[str], extra: dict[str, Column] | None = None) -> DataFrame:
-    """One ``(column_name, value, ...)`` row per input row and column."""
-    fields = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                       *[e(F.col(c)).alias(k) for k, e in (extra or {}).items()]) for c in columns]
+def unpivot_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One ``(column_name, value)`` row per input row and column, values as text."""
+    fields = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
     return df.select(F.inline(F.array(*fields)))
 
 
