@@ -160,3 +160,18 @@ def test_keyless_table_by_fingerprint(spark):
     silver = pipe.silver()
     assert silver.columns == ["a", "b", "row_sha2", "batchID"]
     assert sorted((r.a, r.b, r.batchID) for r in silver.collect()) == [(1, "x", "1"), (2, "", "1"), (3, "y", "2")]
+
+
+def test_relanded_row_with_null_key_part_is_not_staged_again(spark):
+    spec = TableSpec(
+        "levels",
+        (ColumnSpec("item", 1, "bigint", "bigint", True), ColumnSpec("slot", 2, "int", "int", True),
+         ColumnSpec("qty", 3, "int", "int", False)),
+    )
+    # made-up stock rows: the same row with an unreadable slot ("x" types to null) lands twice
+    rows = [("42", "x", "5", 1), ("42", "x", "5", 2), ("43", "1", "1", 2)]
+    source = spark.createDataFrame(rows, "item string, slot string, qty string, load_id bigint")
+    pipe = _pipeline(spark, spec, [])
+    pipe.run_all(source)
+    got = sorted((r.item, r.slot is None, r.qty, r.batchID) for r in pipe.silver().collect())
+    assert got == [(42, True, 5, "1"), (43, False, 1, "2")]

@@ -41,7 +41,7 @@ from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import detect_changes, exclude_quarantined
 from zoneflow.plans.history import LOAD, dedup_landing
 from zoneflow.sources.auditlog import AuditLog, refresh_audit_tables
-from zoneflow.sources.zones import Zones
+from zoneflow.sources.zones import Zones, checkpoint_root
 
 LANDING, TEMP, BRONZE, ERROR, STAGE, SILVER, REPORT = "landing", "temp", "bronze", "error", "stage", "silver", "report"
 ZONES = (LANDING, TEMP, BRONZE, ERROR, STAGE, SILVER)
@@ -167,8 +167,13 @@ class TablePipeline:
             clean = exclude_quarantined(bronze, errors, cols).drop(BATCH)
             current = self._silver().select(*self.spec.column_names)
             if self.spec.keys:
-                # only silver rows sharing a key with the batch can be equal to one of its rows
-                current = current.join(clean.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
+                # only silver rows sharing a key with the batch can equal one of its rows;
+                # null-safe, since the bag difference treats two nulls as equal
+                batch_keys = clean.select(*[F.col(k).alias(f"__key_{k}") for k in self.spec.keys]).distinct()
+                same_key = F.lit(True)
+                for k in self.spec.keys:
+                    same_key = same_key & F.col(k).eqNullSafe(F.col(f"__key_{k}"))
+                current = current.join(batch_keys, same_key, "left_semi")
             staged = detect_changes(clean, current, self.spec.column_names).withColumn(BATCH, F.lit(str(load_id)))
             n = self.zones.overwrite(staged.select(*cols), STAGE, self._name())
             if self.keep_stage_history:
@@ -235,6 +240,7 @@ class TablePipeline:
             if self.keyless
             else upsert_by_key(affected, staged, self.spec.keys)
         )
+        checkpoint_root(self.spark)
         checked = merged.checkpoint(eager=True)
         kept = {tuple(r) for r in checked.select(*parts).distinct().collect()}
         if len(kept) < len({tuple(r) for r in touched}):
