@@ -19,6 +19,7 @@ from zoneflow.operators.merge import upsert_by_fingerprint as merge_fingerprints
 from zoneflow.operators.merge import upsert_by_key as merge_keys
 from zoneflow.operators.setops import detect_changes as bag_changes
 from zoneflow.operators.setops import exclude_quarantined as bag_exclude
+from zoneflow.plans.duckdb_text import double_cast, int_cast, timestamp_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
 from zoneflow.plans.pipeline import TablePipeline
 from zoneflow.sources.catalog import SourceCatalog
@@ -237,3 +238,114 @@ DISTINCT_DELIVERY_CONTENT_SQL = f"""
 SELECT InvoiceID, EventTime, EventKind, DriverRef, Comment, {_DELIVERY_FINGERPRINT} AS row_sha2
 FROM (SELECT DISTINCT InvoiceID, EventTime, EventKind, DriverRef, Comment FROM delivery_log_landing)
 """
+
+
+INVOICE_LINE_TYPES = (
+    ("InvoiceLineID", "BIGINT"), ("InvoiceID", "BIGINT"), ("StockItemID", "BIGINT"), ("Description", "VARCHAR"),
+    ("PackageTypeID", "INTEGER"), ("Quantity", "INTEGER"), ("UnitPrice", "DOUBLE"), ("TaxRate", "DOUBLE"),
+    ("TaxAmount", "DOUBLE"), ("LineProfit", "DOUBLE"), ("ExtendedPrice", "DOUBLE"), ("LastEditedBy", "INTEGER"),
+    ("LastEditedWhen", "TIMESTAMP"),
+)
+
+
+def _typed_column_sql(col: str, sql_type: str) -> str:
+    if sql_type == "VARCHAR":
+        return f"coalesce({col}, '') AS {col}"
+    if sql_type == "DOUBLE":
+        return f"{double_cast(col)} AS {col}"
+    if sql_type == "TIMESTAMP":
+        return f"{timestamp_cast(col)} AS {col}"
+    return f"{int_cast(col, sql_type)} AS {col}"
+
+
+_LINE_COLUMNS = ", ".join(c for c, _ in INVOICE_LINE_TYPES)
+_SAME_AS_PREVIOUS = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c, _ in INVOICE_LINE_TYPES
+)
+
+# The invoice-line loads replayed in SQL: dedup per load on the raw key, typing,
+# the invoice-line suite of the rule catalogue (not-null and unique key,
+# quantity 1..1000, unit price >= 0, tax rate in {10, 15} and < 20, description
+# without markup and 1..200 characters, stock item present), then staging
+# against the previous clean version of each key.
+INVOICE_REPLAY_CTE = f"""
+WITH kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY load_id, InvoiceLineID ORDER BY
+      InvoiceID NULLS FIRST, StockItemID NULLS FIRST, Description NULLS FIRST, PackageTypeID NULLS FIRST,
+      Quantity NULLS FIRST, UnitPrice NULLS FIRST, TaxRate NULLS FIRST, TaxAmount NULLS FIRST,
+      LineProfit NULLS FIRST, ExtendedPrice NULLS FIRST, LastEditedBy NULLS FIRST, LastEditedWhen NULLS FIRST,
+      landed_at NULLS FIRST) AS rn
+    FROM invoice_line_landing
+  ) WHERE rn = 1
+),
+typed AS (
+  SELECT {", ".join(_typed_column_sql(c, t) for c, t in INVOICE_LINE_TYPES)}, load_id, landed_at,
+         CAST(load_id AS VARCHAR) AS batchID
+  FROM kept
+),
+flagged AS (
+  SELECT *,
+    (InvoiceLineID IS NULL)
+    OR (InvoiceLineID IS NOT NULL AND count(*) OVER (PARTITION BY load_id, InvoiceLineID) > 1)
+    OR (Quantity IS NOT NULL AND NOT Quantity > 0)
+    OR (Quantity IS NOT NULL AND NOT Quantity <= 1000)
+    OR (UnitPrice IS NOT NULL AND NOT UnitPrice >= 0)
+    OR (TaxRate IS NOT NULL AND TaxRate NOT IN (10, 15))
+    OR (TaxRate IS NOT NULL AND NOT TaxRate < 20)
+    OR regexp_matches(Description, '[<>]')
+    OR length(Description) < 1 OR length(Description) > 200
+    OR (StockItemID IS NULL) AS quarantined
+  FROM typed
+),
+clean AS (SELECT * FROM flagged WHERE NOT quarantined),
+replayed AS (
+  SELECT *,
+    lag(load_id) OVER w IS NULL AS is_first,
+    lag(load_id) OVER w IS NULL OR NOT ({_SAME_AS_PREVIOUS}) AS staged
+  FROM clean
+  WINDOW w AS (PARTITION BY InvoiceLineID ORDER BY load_id)
+)
+"""
+
+REPLAYED_SILVER_SQL = INVOICE_REPLAY_CTE + f"""
+SELECT {_LINE_COLUMNS}, CAST(last_staged AS VARCHAR) AS batchID FROM (
+  SELECT *, max(load_id) OVER (PARTITION BY InvoiceLineID) AS last_load,
+         max(CASE WHEN staged THEN load_id END) OVER (PARTITION BY InvoiceLineID) AS last_staged
+  FROM replayed
+) WHERE load_id = last_load
+"""
+
+REPLAYED_STAGE_SQL = INVOICE_REPLAY_CTE + f"""
+SELECT {_LINE_COLUMNS}, batchID FROM replayed WHERE staged
+"""
+
+REPLAYED_OUTCOMES_SQL = INVOICE_REPLAY_CTE + """
+SELECT l.load_id, CAST(l.n AS BIGINT) AS rows_landed,
+       CAST(l.n - coalesce(k.kept, 0) AS BIGINT) AS rows_duplicate,
+       CAST(coalesce(k.bad, 0) AS BIGINT) AS rows_quarantined,
+       CAST(coalesce(r.unchanged, 0) AS BIGINT) AS rows_unchanged,
+       CAST(coalesce(r.staged, 0) AS BIGINT) AS rows_staged
+FROM (SELECT load_id, count(*) AS n FROM invoice_line_landing GROUP BY load_id) l
+LEFT JOIN (SELECT load_id, count(*) AS kept, count(*) FILTER (WHERE quarantined) AS bad FROM flagged GROUP BY load_id) k
+  USING (load_id)
+LEFT JOIN (SELECT load_id, count(*) FILTER (WHERE NOT staged) AS unchanged, count(*) FILTER (WHERE staged) AS staged
+           FROM replayed GROUP BY load_id) r USING (load_id)
+"""
+
+REPLAYED_GROWTH_SQL = INVOICE_REPLAY_CTE + """
+SELECT l.load_id, CAST(coalesce(g.inserted, 0) AS BIGINT) AS inserted, CAST(coalesce(g.updated, 0) AS BIGINT) AS updated,
+       CAST(sum(coalesce(g.inserted, 0)) OVER (ORDER BY l.load_id) AS BIGINT) AS silver_rows
+FROM (SELECT DISTINCT load_id FROM invoice_line_landing) l
+LEFT JOIN (SELECT load_id, count(*) FILTER (WHERE staged AND is_first) AS inserted,
+                  count(*) FILTER (WHERE staged AND NOT is_first) AS updated
+           FROM replayed GROUP BY load_id) g USING (load_id)
+"""
+
+CLEAN_BRONZE_SQL = INVOICE_REPLAY_CTE + f"""
+SELECT {_LINE_COLUMNS}, batchID FROM clean
+"""
+
+TYPED_BRONZE_SQL = INVOICE_REPLAY_CTE + f"""
+SELECT {_LINE_COLUMNS}, load_id, landed_at, batchID FROM typed
+"""

@@ -14,6 +14,7 @@ from zoneflow.operators import rules as R
 from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.quality import FAILED, rule_offenders
 from zoneflow.operators.rules import REQUIRED_PARAMETERS, RULE_NAMES, Rule
+from zoneflow.plans.duckdb_text import double_cast, int_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
 from zoneflow.sources.catalog import SourceCatalog
 
@@ -277,21 +278,8 @@ def rule_catalog_validation(spark: SparkSession, root: str) -> DataFrame:
 # is typed as the bronze zone types it: null text becomes "" first, numbers
 # must match the decimal syntax after trimming ASCII white space, integers are
 # truncated toward zero and null outside their range.
-_SPACE = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
-_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-
-
-def _duck_number(col: str) -> str:
-    t = f"trim(coalesce({col}, ''), {_SPACE})"
-    return f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN {t} END"
-
-
-def _duck_int(col: str, sql_type: str) -> str:
-    return f"TRY_CAST(trunc(TRY_CAST({_duck_number(col)} AS DECIMAL(38,18))) AS {sql_type})"
-
-
-def _duck_double(col: str) -> str:
-    return f"TRY_CAST({_duck_number(col)} AS DOUBLE)"
+_duck_int = int_cast
+_duck_double = double_cast
 
 
 def _offenders_sql(value_expr: str, table: str, violated: str) -> str:
