@@ -141,3 +141,11 @@ def test_late_edit_report(spark, scale):
         for r in load_jobs.late_edit_report(spark, root).collect()
     }
     assert got == want
+
+
+def test_all_tables_report_covers_every_suite(spark, small):
+    rows = quality_jobs.quality_report_all_tables(spark, small).collect()
+    invoice = [r for r in rows if r.table_name == "invoice_line_landing"]
+    assert len(invoice) == quality_jobs.quality_report(spark, small).count()
+    cat = SourceCatalog(spark, small)
+    assert {r.table_name for r in rows} == {t for t in cat.tables() if cat.suite(t)}

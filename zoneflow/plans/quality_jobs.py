@@ -224,6 +224,16 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def quality_report_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every table's suite report per load in one result, to compare suites across tables."""
+    cat = SourceCatalog(spark, root)
+    parts = [h.report().select(F.lit(table).alias("table_name"), "*") for table, h in _suite_histories(cat)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per table and rule over all loads: loads checked, loads failed, total unexpected."""
     cat = SourceCatalog(spark, root)
