@@ -349,3 +349,25 @@ SELECT {_LINE_COLUMNS}, batchID FROM clean
 TYPED_BRONZE_SQL = INVOICE_REPLAY_CTE + f"""
 SELECT {_LINE_COLUMNS}, load_id, landed_at, batchID FROM typed
 """
+
+# Error-zone rows: each typed row once per row-level rule of the invoice-line
+# suite it violates, tagged with the rule's dimension.
+_INVOICE_RULE_VIOLATIONS = (
+    ("Completeness", "InvoiceLineID IS NULL"),
+    ("Uniqueness", "InvoiceLineID IS NOT NULL AND count(*) OVER (PARTITION BY load_id, InvoiceLineID) > 1"),
+    ("Validity", "Quantity IS NOT NULL AND NOT Quantity > 0"),
+    ("Validity", "Quantity IS NOT NULL AND NOT Quantity <= 1000"),
+    ("Validity", "UnitPrice IS NOT NULL AND NOT UnitPrice >= 0"),
+    ("Validity", "TaxRate IS NOT NULL AND TaxRate NOT IN (10, 15)"),
+    ("Validity", "TaxRate IS NOT NULL AND NOT TaxRate < 20"),
+    ("Validity", "regexp_matches(Description, '[<>]')"),
+    ("Validity", "length(Description) < 1 OR length(Description) > 200"),
+    ("Completeness", "StockItemID IS NULL"),
+)
+
+QUARANTINED_ROWS_SQL = INVOICE_REPLAY_CTE + ", checked AS (SELECT *, " + ", ".join(
+    f"({cond}) AS v{i}" for i, (_, cond) in enumerate(_INVOICE_RULE_VIOLATIONS)
+) + " FROM typed)\n" + "\nUNION ALL\n".join(
+    f"SELECT {_LINE_COLUMNS}, load_id, landed_at, batchID, '{dim}' AS error_desc FROM checked WHERE v{i}"
+    for i, (dim, _) in enumerate(_INVOICE_RULE_VIOLATIONS)
+)
