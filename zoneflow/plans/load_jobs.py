@@ -352,7 +352,7 @@ SELECT {_LINE_COLUMNS}, load_id, landed_at, batchID FROM typed
 
 # Error-zone rows: each typed row once per row-level rule of the invoice-line
 # suite it violates, tagged with the rule's dimension.
-_INVOICE_RULE_VIOLATIONS = (
+INVOICE_RULE_VIOLATIONS = (
     ("Completeness", "InvoiceLineID IS NULL"),
     ("Uniqueness", "InvoiceLineID IS NOT NULL AND count(*) OVER (PARTITION BY load_id, InvoiceLineID) > 1"),
     ("Validity", "Quantity IS NOT NULL AND NOT Quantity > 0"),
@@ -366,8 +366,8 @@ _INVOICE_RULE_VIOLATIONS = (
 )
 
 QUARANTINED_ROWS_SQL = INVOICE_REPLAY_CTE + ", checked AS (SELECT *, " + ", ".join(
-    f"({cond}) AS v{i}" for i, (_, cond) in enumerate(_INVOICE_RULE_VIOLATIONS)
+    f"({cond}) AS v{i}" for i, (_, cond) in enumerate(INVOICE_RULE_VIOLATIONS)
 ) + " FROM typed)\n" + "\nUNION ALL\n".join(
     f"SELECT {_LINE_COLUMNS}, load_id, landed_at, batchID, '{dim}' AS error_desc FROM checked WHERE v{i}"
-    for i, (dim, _) in enumerate(_INVOICE_RULE_VIOLATIONS)
+    for i, (dim, _) in enumerate(INVOICE_RULE_VIOLATIONS)
 )

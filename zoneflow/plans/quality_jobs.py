@@ -16,6 +16,7 @@ from zoneflow.operators.quality import FAILED, rule_offenders
 from zoneflow.operators.rules import REQUIRED_PARAMETERS, RULE_NAMES, Rule
 from zoneflow.plans.duckdb_text import double_cast, int_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
+from zoneflow.plans.load_jobs import INVOICE_REPLAY_CTE, INVOICE_RULE_VIOLATIONS
 from zoneflow.sources.catalog import SourceCatalog
 
 INVOICE_LINES = "invoice_line_landing"
@@ -339,3 +340,50 @@ SELECT load_id, value, CAST(count(*) AS BIGINT) AS occurrences
 FROM (SELECT load_id, {_duck_int("InvoiceLineID", "BIGINT")} AS value FROM kept)
 WHERE value IS NOT NULL GROUP BY load_id, value HAVING count(*) > 1
 """
+
+
+# The invoice-line suite's report per batch: (rule_id, column, dimension, rule
+# name, violation index in INVOICE_RULE_VIOLATIONS or None for column-level).
+_INVOICE_REPORT_RULES = (
+    ("InvoiceLineID:1", "InvoiceLineID", "Completeness", "check_values_to_not_be_null", 0),
+    ("InvoiceLineID:2", "InvoiceLineID", "Uniqueness", "check_values_to_be_unique", 1),
+    ("Quantity:1", "Quantity", "Validity", "check_values_to_be_greater_than", 2),
+    ("Quantity:2", "Quantity", "Validity", "check_values_to_be_less_than_or_equal_to", 3),
+    ("UnitPrice:1", "UnitPrice", "Validity", "check_values_to_be_greater_than_or_equal_to", 4),
+    ("TaxRate:1", "TaxRate", "Validity", "check_values_to_be_in_set", 5),
+    ("TaxRate:2", "TaxRate", "Validity", "check_values_to_be_less_than", 6),
+    ("Description:1", "Description", "Validity", "check_values_to_not_match_regex", 7),
+    ("Description:2", "Description", "Validity", "check_value_lengths_to_be_between", 8),
+    ("StockItemID:1", "StockItemID", "Completeness", "check_values_to_not_be_null", 9),
+)
+
+
+def _report_branch(rule_id: str, column: str, dimension: str, name: str, i: int) -> str:
+    den = "count(*)" if name == "check_values_to_not_be_null" else f"count({column})"
+    pct = f"CASE WHEN {den} > 0 THEN CAST(100.0 * count(*) FILTER (WHERE v{i}) / {den} AS DOUBLE) END"
+    return (
+        f"SELECT batchID, '{rule_id}' AS rule_id, '{column}' AS \"column\", '{dimension}' AS dimension, "
+        f"CASE WHEN count(*) FILTER (WHERE v{i}) > 0 THEN 'FAILED' ELSE 'PASSED' END AS status, "
+        f"'{name}' AS expectation_type, CAST(count(*) FILTER (WHERE v{i}) AS BIGINT) AS unexpected_count, "
+        f"CAST(count(*) AS BIGINT) AS element_count, {pct} AS unexpected_percent, 100.0 - {pct} AS percent, "
+        f"CAST(NULL AS VARCHAR) AS observed_value FROM checked GROUP BY batchID"
+    )
+
+
+SUITE_REPORT_SQL = (
+    INVOICE_REPLAY_CTE
+    + ", checked AS (SELECT *, "
+    + ", ".join(f"({cond}) AS v{i}" for i, (_, cond) in enumerate(INVOICE_RULE_VIOLATIONS))
+    + " FROM typed)\n"
+    + "\nUNION ALL\n".join(_report_branch(*r) for r in _INVOICE_REPORT_RULES)
+    + """
+UNION ALL
+SELECT batchID, 'Quantity:3', 'Quantity', 'Consistency', 'PASSED', 'check_values_to_be_of_type',
+       NULL, NULL, NULL, NULL, 'IntegerType' FROM checked GROUP BY batchID
+UNION ALL
+SELECT batchID, 'PackageTypeID:1', 'PackageTypeID', 'Consistency',
+       CASE WHEN count(DISTINCT PackageTypeID) BETWEEN 1 AND 8 THEN 'PASSED' ELSE 'FAILED' END,
+       'check_unique_value_count_to_be_between', NULL, NULL, NULL, NULL,
+       CAST(count(DISTINCT PackageTypeID) AS VARCHAR) FROM checked GROUP BY batchID
+"""
+)
