@@ -371,3 +371,15 @@ QUARANTINED_ROWS_SQL = INVOICE_REPLAY_CTE + ", checked AS (SELECT *, " + ", ".jo
     f"SELECT {_LINE_COLUMNS}, load_id, landed_at, batchID, '{dim}' AS error_desc FROM checked WHERE v{i}"
     for i, (dim, _) in enumerate(INVOICE_RULE_VIOLATIONS)
 )
+
+REPLAYED_LINEAGE_SQL = INVOICE_REPLAY_CTE + """
+SELECT CAST(last_staged AS VARCHAR) AS batchID, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT *, max(load_id) OVER (PARTITION BY InvoiceLineID) AS last_load,
+         max(CASE WHEN staged THEN load_id END) OVER (PARTITION BY InvoiceLineID) AS last_staged
+  FROM replayed
+) WHERE load_id = last_load GROUP BY last_staged
+"""
+
+KEPT_LANDING_SQL = INVOICE_REPLAY_CTE + """
+SELECT * FROM kept
+"""

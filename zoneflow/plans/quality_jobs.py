@@ -387,3 +387,31 @@ SELECT batchID, 'PackageTypeID:1', 'PackageTypeID', 'Consistency',
        CAST(count(DISTINCT PackageTypeID) AS VARCHAR) FROM checked GROUP BY batchID
 """
 )
+
+PACKAGE_TYPE_COUNT_SQL = f"""
+WITH r AS (
+  SELECT TRY_CAST(json_extract(add_info, '$.min_value') AS BIGINT) AS lo,
+         TRY_CAST(json_extract(add_info, '$.max_value') AS BIGINT) AS hi
+  FROM rule_catalog WHERE suite_name = 'invoice_line_landing' AND column_name = 'PackageTypeID'
+    AND rule_name = 'check_unique_value_count_to_be_between'
+),
+o AS (SELECT CAST(count(DISTINCT {int_cast("PackageTypeID", "INTEGER")}) AS BIGINT) AS observed FROM invoice_line_landing)
+SELECT observed, lo AS min_value, hi AS max_value,
+       (lo IS NULL OR observed >= lo) AND (hi IS NULL OR observed <= hi) AS passed
+FROM o, r
+"""
+
+DECLARED_TYPE_CHECK_SQL = """
+WITH declared AS (
+  SELECT d.TableName AS suite_name, d.ColumnName AS column_name,
+         CASE m.spark_type WHEN 'int' THEN 'IntegerType' WHEN 'bigint' THEN 'LongType' WHEN 'double' THEN 'DoubleType'
+              WHEN 'string' THEN 'StringType' WHEN 'timestamp' THEN 'TimestampType' WHEN 'date' THEN 'DateType'
+              WHEN 'binary' THEN 'BinaryType' END AS observed
+  FROM data_dictionary d LEFT JOIN type_map m ON d.ColumnDataType = m.source_type
+)
+SELECT r.suite_name, r.column_name, CAST(r.rule_seq AS INTEGER) AS rule_seq,
+       json_extract_string(r.add_info, '$.type') AS expected, d.observed,
+       coalesce(d.observed = json_extract_string(r.add_info, '$.type'), false) AS passed
+FROM rule_catalog r LEFT JOIN declared d ON r.suite_name = d.suite_name AND r.column_name = d.column_name
+WHERE r.rule_name = 'check_values_to_be_of_type'
+"""

@@ -22,6 +22,7 @@ from zoneflow.operators.dedup import dedup_by_fingerprint as content_dedup
 from zoneflow.operators.dedup import latest_per_key
 from zoneflow.operators.dictionary import project_dictionary as keep_dictionary_columns
 from zoneflow.operators.dictionary import resolve_dictionary as resolve
+from zoneflow.plans.duckdb_text import double_cast, int_cast, timestamp_cast
 from zoneflow.plans.history import LOAD, dedup_landing
 from zoneflow.sources.catalog import SourceCatalog
 
@@ -160,3 +161,35 @@ SELECT InvoiceID, EventTime, EventKind, DriverRef, Comment,
 FROM delivery_log_landing
 GROUP BY InvoiceID, EventTime, EventKind, DriverRef, Comment
 """
+
+
+def _typed_invoice_select(fill_defaults: bool) -> str:
+    cols = []
+    for c, t in (
+        ("InvoiceLineID", "BIGINT"), ("InvoiceID", "BIGINT"), ("StockItemID", "BIGINT"), ("Description", "VARCHAR"),
+        ("PackageTypeID", "INTEGER"), ("Quantity", "INTEGER"), ("UnitPrice", "DOUBLE"), ("TaxRate", "DOUBLE"),
+        ("TaxAmount", "DOUBLE"), ("LineProfit", "DOUBLE"), ("ExtendedPrice", "DOUBLE"), ("LastEditedBy", "INTEGER"),
+        ("LastEditedWhen", "TIMESTAMP"),
+    ):
+        if t == "VARCHAR":
+            expr = f"coalesce({c}, '')" if fill_defaults else c
+        elif t == "DOUBLE":
+            expr = f"coalesce({double_cast(c)}, 0.0)" if fill_defaults else double_cast(c)
+        elif t == "TIMESTAMP":
+            expr = timestamp_cast(c)
+        else:
+            expr = f"coalesce({int_cast(c, t)}, 0)" if fill_defaults else int_cast(c, t)
+        cols.append(f"{expr} AS {c}")
+    return "SELECT " + ", ".join(cols) + ", load_id, landed_at FROM invoice_line_landing"
+
+
+TYPED_LANDING_SQL = _typed_invoice_select(False)
+TYPED_DEFAULTED_LANDING_SQL = _typed_invoice_select(True)
+
+MONTH_FIRST_EDIT_TIME_SQL = """
+SELECT InvoiceLineID, load_id, LastEditedWhen,
+       strftime(CASE WHEN regexp_full_match(LastEditedWhen,
+                  '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+                THEN TRY_CAST(LastEditedWhen AS TIMESTAMP) END, '%m-%d-%Y %H:%M:%S') AS edited_text
+FROM invoice_line_landing
+"""
