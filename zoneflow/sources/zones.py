@@ -85,21 +85,20 @@ class Zones:
         return f"{self.root}/{zone}/{table}"
 
     def exists(self, zone: str, table: str) -> bool:
-        """True when the table's folder exists (a listing, no job); errors
-        other than absence propagate."""
-        try:
-            self.spark.read.format(self.fmt).schema("__probe string").load(self.path(zone, table))
-            return True
-        except AnalysisException as err:
-            if _is_absent(err):
-                return False
-            raise
+        """True when the table's folder exists (a file-system lookup, no job);
+        errors other than absence propagate."""
+        path = self.path(zone, table)
+        jvm = self.spark.sparkContext._jvm
+        fs_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path))
 
     def read(self, zone: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; with ``schema``, an absent table reads as empty."""
         reader = self.spark.read.format(self.fmt)
         if schema is None:
             return reader.load(self.path(zone, table))
+        if not self.exists(zone, table):
+            return self.spark.createDataFrame([], schema)
         try:
             df = reader.schema(schema).load(self.path(zone, table))
         except AnalysisException as err:
