@@ -54,7 +54,13 @@ class LoadStopped(RuntimeError):
 
 @dataclass
 class TablePipeline:
-    """Everything needed to move loads of one table through the zones."""
+    """Everything needed to move loads of one table through the zones.
+
+    ``spec.partition_by`` partitions silver; with it, each merge rewrites only
+    the partitions the load touches (up to ``touched_partition_limit``).
+    ``keep_stage_history`` keeps every load's staged rows by batch.
+    ``last_merge`` tells how the latest merge was written.
+    """
 
     zones: Zones
     spec: TableSpec
