@@ -72,3 +72,19 @@ def test_growth_and_lineage_agree_with_silver(spark, small):
         assert r.silver_rows == running
     lineage = load_jobs.silver_lineage_by_load(spark, small).collect()
     assert sum(r.rows for r in lineage) == silver_rows
+
+
+def test_silver_as_of_each_load(spark, small):
+    spec, (per_load, _, _) = _model(spark, small)
+    cat = SourceCatalog(spark, small)
+    history = cat.history("invoice_line_landing")
+    landing = [r.asDict() for r in cat.table("invoice_line_landing").collect()]
+    rules = [
+        {"column": r["column_name"], "rule_name": r["rule_name"], "params": json.loads(r["add_info"] or "{}")}
+        for r in cat.rule_catalog.where("suite_name = 'invoice_line_landing' and rule_name is not null").collect()
+    ]
+    types = {c.name: c.spark_type for c in spec.columns}
+    for load in sorted(per_load)[:2]:
+        _, silver, _ = simulate([r for r in landing if r["load_id"] <= load], spec.column_names, types, spec.keys, rules)
+        got = history.as_of(load).silver().count()
+        assert got == len(silver)

@@ -141,6 +141,15 @@ class TableHistory:
             *self.spec.column_names, F.col("last_staged").cast("string").alias(BATCH)
         )
 
+    def as_of(self, load_id: int) -> TableHistory:
+        """The history of the loads up to and including ``load_id``.
+
+        Dedup, typing and rules work per load, so replaying only these loads
+        gives exactly the state the table had after ``load_id``:
+        ``history.as_of(L).silver()`` is silver as it stood then.
+        """
+        return TableHistory(self.landing.where(F.col(self.load_col) <= F.lit(load_id)), self.spec, self.rules, self.load_col)
+
     def load_outcomes(self) -> DataFrame:
         """Per load: rows landed, duplicates, quarantined, unchanged and staged."""
         landed = self.landing.groupBy(self.load_col).agg(F.count(F.lit(1)).alias("rows_landed"))
