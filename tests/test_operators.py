@@ -183,3 +183,14 @@ def test_reconcile_counts_per_group(spark):
     assert got == [(1, 3, 2, 0), (2, 1, 1, 1)]
     total = reconcile_counts({"landed": landed, "staged": staged}).first()
     assert (total.rows_landed, total.rows_staged) == (4, 1)
+
+
+def test_bag_difference_all_equals_chained_differences(spark):
+    from zoneflow.operators.setops import bag_difference_all
+
+    a = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,), (3,)], "v int")
+    b1 = spark.createDataFrame([(1,), (2,), (2,), (None,)], "v int")
+    b2 = spark.createDataFrame([(1,), (2,), (None,), (4,)], "v int")
+    chained = sorted((r.v is None, r.v) for r in bag_difference(bag_difference(a, b1, ["v"]), b2, ["v"]).collect())
+    combined = sorted((r.v is None, r.v) for r in bag_difference_all(a, [b1, b2], ["v"]).collect())
+    assert combined == chained == [(False, 1), (False, 3)]

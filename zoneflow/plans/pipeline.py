@@ -38,7 +38,7 @@ from zoneflow.operators.dictionary import TableSpec, project_dictionary
 from zoneflow.operators.merge import DuplicateSourceKeyError, upsert_by_fingerprint, upsert_by_key
 from zoneflow.operators.quality import quality_report, quarantine_rows
 from zoneflow.operators.rules import Rule, flag_violations
-from zoneflow.operators.setops import detect_changes, exclude_quarantined
+from zoneflow.operators.setops import bag_difference_all
 from zoneflow.plans.history import LOAD, dedup_landing
 from zoneflow.sources.auditlog import AuditLog, refresh_audit_tables
 from zoneflow.sources.zones import Zones, checkpoint_root
@@ -170,17 +170,19 @@ class TablePipeline:
             cols = [*self.spec.column_names, BATCH]
             bronze = self.zones.read_batch(BRONZE, self._name(), self.bronze_schema, str(load_id))
             errors = self.zones.read_batch(ERROR, self._name(), self.error_schema, str(load_id))
-            clean = exclude_quarantined(bronze, errors, cols).drop(BATCH)
             current = self._silver().select(*self.spec.column_names)
             if self.spec.keys:
                 # only silver rows sharing a key with the batch can equal one of its rows;
                 # null-safe, since the bag difference treats two nulls as equal
-                batch_keys = clean.select(*[F.col(k).alias(f"__key_{k}") for k in self.spec.keys]).distinct()
+                batch_keys = bronze.select(*[F.col(k).alias(f"__key_{k}") for k in self.spec.keys]).distinct()
                 same_key = F.lit(True)
                 for k in self.spec.keys:
                     same_key = same_key & F.col(k).eqNullSafe(F.col(f"__key_{k}"))
                 current = current.join(batch_keys, same_key, "left_semi")
-            staged = detect_changes(clean, current, self.spec.column_names).withColumn(BATCH, F.lit(str(load_id)))
+            # (bronze - errors) - silver as bags: the clean rows silver does not hold
+            staged = bag_difference_all(bronze, [errors, current], self.spec.column_names).withColumn(
+                BATCH, F.lit(str(load_id))
+            )
             n = self.zones.overwrite(staged.select(*cols), STAGE, self._name())
             if self.keep_stage_history:
                 kept = self.zones.read(STAGE, self._name(), self.stage_schema)
