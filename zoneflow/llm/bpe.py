@@ -24,7 +24,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from zoneflow.llm.columns import keep_except, schema_with
 
@@ -60,21 +61,29 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, leaf_chars: int = LEAF_CHARS):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         self.leaf_chars = leaf_chars
-        self.words = tokenizer.pre_tokenizer
-        self.raw = Tokenizer(tokenizer.model)  # encodes a word given in the byte alphabet
-        special = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items()}
-        self.special = special
+        content = json.loads(tokenizer_json)
+        model = content["model"]
+        self.special = special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         byte = {c: b for b, c in enumerate(_byte_alphabet())}
-        model = json.loads(tokenizer_json)["model"]
         ranks = {bytes(byte[c] for c in w): k for w, k in model["vocab"].items() if w not in special}
         merged = [ranks[bytes(byte[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in model["merges"]]
         if merged != sorted(merged):
             raise ValueError("the tokenizer's ids don't follow its merge order")
         self.fast = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def words(self) -> PreTokenizer:
+        """Splits a text into words, given in the byte alphabet."""
+        return Tokenizer.from_str(self.tokenizer_json).pre_tokenizer
+
+    @cached_property
+    def raw(self) -> Tokenizer:
+        """Encodes a word given in the byte alphabet."""
+        return Tokenizer(Tokenizer.from_str(self.tokenizer_json).model)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         ids = [

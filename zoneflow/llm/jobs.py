@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bpe, mixing, secrets
+from zoneflow.llm import bpe, mixing, secrets, simhash, toxicity
 from zoneflow.sources.catalog import table_path
 
 
@@ -61,3 +61,30 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+TOXIC_FROM = 0.7
+
+
+def held_out(folds: int, fold: int):
+    """Whether a row belongs to the fold of ids that models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """Learned from the labelled documents outside the held-out third."""
+    labels = read(spark, folder, "labels").where(~held_out(3, 1)).select("doc_id", "toxic")
+    return toxicity.fit(docs.select("doc_id", "text"), labels)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability to be toxic."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, folder)).drop("text")
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose fingerprints of four-word shingles link at four bits or fewer."""
+    groups = simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
