@@ -28,11 +28,11 @@ def test_labels_of_the_held_out_fold_are_not_used(spark, small, tmp_path):
 def test_label_model_outvotes_a_wrong_annotation():
     pick = np.random.default_rng(5)
     truth = np.arange(600) % 4 == 0
-    spoken = (pick.random((600, 8)) < np.where(truth, 0.8, 0.002)[:, None]).astype(np.float32)
+    spoken = (pick.random((600, 8)) < np.where(truth, 0.8, 0)[:, None]).astype(np.float32)
     annotated = truth.astype(int)
-    annotated[:6] = 1 - annotated[:6]
+    annotated[:40:4] = 0  # toxic documents that the annotators missed
     posterior = toxicity.label_model(spoken, annotated, np.ones(600))
-    assert ((posterior > 0.5) == truth).mean() > 0.99
+    assert ((posterior > 0.5) == truth).all()
 
 
 def test_odd_rows(documents, spark):

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     within tasks and split skewed sides. Nodes that only link to themselves are
     left out.
     """
-    current = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    down = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    current = materialise(down, "edges")
     before = None
     while True:
         seen = Observation()

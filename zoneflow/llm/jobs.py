@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bpe, mixing, secrets, simhash, toxicity
+from zoneflow.llm import bpe, embedding_dedup, language_model, mixing, neighbours, secrets, simhash, substrings, toxicity
 from zoneflow.sources.catalog import table_path
 
 
@@ -88,3 +88,26 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose fingerprints of four-word shingles link at four bits or fewer."""
     groups = simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to each hundredth one."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors that link at a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"), least=0.9)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that stand elsewhere, too."""
+    left = substrings.remove_repeats(read(spark, folder, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of the documents outside the held-out seventh."""
+    scored = language_model.score(read(spark, folder, "documents"), learn=~held_out(7, 2))
+    return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,5 +14,5 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     repeating the work before, and Spark plans joins with the table's real size.
     """
     path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
