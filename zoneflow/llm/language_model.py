@@ -30,7 +30,7 @@ from zoneflow.llm.storage import materialise
 from zoneflow.llm.word_hashes import BASE, mix, words_of
 
 END = np.uint64(1)
-STEP = 0.25  # of logarithms, when tokens are gathered to learn the weights
+STEP, LEVELS = 0.25, 512  # of logarithms, when tokens are gathered to learn the weights
 BUCKETS = 40
 
 
@@ -51,6 +51,17 @@ class Weights:
         return float(np.log10(p).sum())
 
 
+def _level(values: np.ndarray) -> np.ndarray:
+    """Positive values on a logarithmic scale from 1 to LEVELS - 1; 0 for others."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        level = np.rint(np.log(values) / STEP) + LEVELS // 2
+    return np.where(values > 0, np.clip(level, 1, LEVELS - 1), 0).astype(np.int64)
+
+
+def _value(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels > 0, np.exp((levels - LEVELS // 2) * STEP), 0)
+
+
 def bucket(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(counts.astype(np.float64))[1], BUCKETS - 1)
 
@@ -96,7 +107,7 @@ def count(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_i
         for kind, (keys, size) in enumerate(zip((tokens, pairs), sizes, strict=True)):
             totals, new = tally.answer(answers, kind)
             values = totals[np.unique(tally.shorten(keys, size), return_inverse=True)[1]]
-            columns.append(pa.array([_pack(values[a:b]) for a, b in zip(first.tolist(), first[1:].tolist(), strict=False)], pa.binary()))
+            columns.append(pa.array([tally.pack(values[a:b]) for a, b in zip(first.tolist(), first[1:].tolist(), strict=False)], pa.binary()))
             if kind == 0:
                 own = np.zeros(len(docs), np.int64)
                 own[0] = new.sum()
@@ -107,45 +118,41 @@ def count(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_i
     return tally.with_answers(dealt, answers, receive, f"doc_id {kind}, learn boolean, n_tokens long, new_words long, single binary, pair binary")
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    """Counts byte by byte, the lowest bytes first: the others are mostly zero and compress well."""
-    return np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8")[:, 0].astype(np.int64)
-
-
 def learn_weights(counted: DataFrame, rounds: int = 50) -> Weights:
     """Mixture weights from the training tokens of ``count``'s result."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+
+        def flush() -> pa.RecordBatch:
+            cells, tokens = np.unique(np.concatenate(parts), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(tokens)], ["cell", "tokens"])
+
         for batch in batches:
-            parts = []
             for packed in zip(batch.column("single"), batch.column("pair"), strict=True):
-                single, pair = (unpack(p.as_py()) for p in packed)
+                single, pair = (tally.unpack(p.as_py()).astype(np.int64) for p in packed)
                 context = np.concatenate([single[-1:], single[:-1]])
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    seen = np.where(pair > 1, np.log((pair - 1) / np.maximum(context - 1, 1)) / STEP, -999)
-                    alone = np.where(single > 1, np.log(single - 1) / STEP, -999)
-                parts.append(np.stack([bucket(context), np.rint(seen), np.rint(alone)]).astype(np.int64))
-            if parts:
-                cells, tokens = np.unique(np.concatenate(parts, axis=1), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, cells), pa.array(tokens)], ["bucket", "seen", "alone", "tokens"])
+                parts.append((bucket(context) * LEVELS + _level((pair - 1) / np.maximum(context - 1, 1))) * LEVELS + _level(single - 1.0))
+                held += len(single)
+                if held > 1 << 20:
+                    yield flush()
+                    parts, held = [], 0
+        if parts:
+            yield flush()
 
     sums = counted.agg(F.sum(F.when(F.col("learn"), F.col("n_tokens"))), F.sum("new_words")).first()
     total, distinct = (int(x or 0) for x in sums)
-    cells = counted.where("learn").select("single", "pair").mapInArrow(gather, "bucket long, seen long, alone long, tokens long")
+    cells = counted.where("learn").select("single", "pair").mapInArrow(gather, "cell long, tokens long")
     # a cell is a rounded combination of three estimates, so their number has a bound
-    rows = np.array(cells.groupBy("bucket", "seen", "alone").agg(F.sum("tokens")).collect(), np.float64).reshape(-1, 4)
-    value = lambda x: np.where(x > -999, np.exp(np.maximum(x, -900) * STEP), 0)
-    estimates = np.stack([np.minimum(value(rows[:, 1]), 1), value(rows[:, 2]) / max(total - 1, 1), np.full(len(rows), 1 / (distinct + 1))], axis=1)
+    rows = np.array(cells.groupBy("cell").agg(F.sum("tokens")).collect(), np.int64).reshape(-1, 2)
+    buckets, seen, alone = rows[:, 0] // LEVELS**2, _value(rows[:, 0] // LEVELS % LEVELS), _value(rows[:, 0] % LEVELS)
+    estimates = np.stack([np.minimum(seen, 1), alone / max(total - 1, 1), np.full(len(rows), 1 / (distinct + 1))], axis=1)
     mixture = np.tile([0.3, 0.5, 0.2], (BUCKETS, 1))
     for k in range(BUCKETS):
-        own = rows[:, 0] == k
+        own = buckets == k
         for _ in range(rounds if own.any() else 0):
             share = estimates[own] * mixture[k]
-            share *= (rows[own, 3] / share.sum(1))[:, None]
+            share *= (rows[own, 1] / share.sum(1))[:, None]
             mixture[k] = (share.sum(0) + 0.01) / (share.sum() + 0.03)
     mixture[0] = [0, *(mixture[0, 1:] / mixture[0, 1:].sum())]  # contexts never seen say nothing
     return Weights(total, distinct, mixture)
@@ -166,7 +173,7 @@ def score(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_i
         for batch in batches:
             known, base, own = [], [], []
             for packed in zip(batch.column("single"), batch.column("pair"), strict=True):
-                single, pair = (unpack(p.as_py()) for p in packed)
+                single, pair = (tally.unpack(p.as_py()).astype(np.int64) for p in packed)
                 known.append(int((single > 0).sum()))
                 base.append(float(np.log10(single + 1).sum() - len(single) * equal))
                 own.append(weights.log10(single, pair))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 FIRST = np.uint64(1 << 63)
 MESSAGE = "range long, chunk long, kind int, keys binary, counts binary"
 ANSWER = "chunk long, kind int, range long, totals binary"
@@ -41,20 +41,33 @@ def shorten(keys: np.ndarray, size: int) -> np.ndarray:
     return keys >> np.uint64(64 - 8 * size)
 
 
+def pack(values: np.ndarray, size: int = 8) -> bytes:
+    """The ``size`` lowest bytes of integers, byte by byte.
+
+    All first bytes come first, then all second ones, and so on. High bytes are
+    mostly zero, and those of sorted keys repeat, so they compress to little.
+    """
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def unpack(packed: bytes, size: int = 8) -> np.ndarray:
+    out = np.zeros((len(packed) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(packed, np.uint8).reshape(size, -1).T
+    return out.view("<u8")[:, 0]
+
+
 def messages(chunk: int, kind: int, keys: np.ndarray, counts: np.ndarray, ranges: int, size: int = 8) -> pa.Table:
     """What a chunk sends: its ``distinct`` keys, cut into ``ranges``."""
     edges = np.array([(k << (8 * size)) // ranges for k in range(1, ranges)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    packed = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size])
-    counts = counts.astype("<u4")
     parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
     return pa.table(
         [
             pa.array([k for k, _, _ in parts], pa.int64()),
             pa.array([chunk] * len(parts), pa.int64()),
             pa.array([kind] * len(parts), pa.int32()),
-            pa.array([packed[a:b].tobytes() for _, a, b in parts], pa.binary()),
-            pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary()),
+            pa.array([pack(keys[a:b], size) for _, a, b in parts], pa.binary()),
+            pa.array([pack(counts[a:b]) for _, a, b in parts], pa.binary()),
         ],
         names=MESSAGE_NAMES,
     )
@@ -66,18 +79,16 @@ def _total(table: pa.Table) -> pa.Table:
     The first chunk in which a key counts gets its total with the mark FIRST,
     so that marks add up to the number of distinct keys.
     """
-    counts = [np.frombuffer(c.as_py(), "<u4") for c in table["counts"]]
+    counts = [unpack(c.as_py()) for c in table["counts"]]
     sizes = [len(c) for c in counts]
-    packed = np.frombuffer(b"".join(k.as_py() for k in table["keys"]), np.uint8).reshape(sum(sizes), -1)
-    keys = np.zeros((len(packed), 8), np.uint8)
-    keys[:, : packed.shape[1]] = packed
-    _, place = np.unique(keys.view("<u8")[:, 0], return_inverse=True)
+    keys = [unpack(k.as_py(), len(k.as_py()) // n) for k, n in zip(table["keys"], sizes, strict=True)]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
     counted = np.concatenate(counts)
     totals = np.bincount(place, counted)[place].astype("<u8")
     positive = np.flatnonzero(counted)
     totals[positive[np.unique(place[positive], return_index=True)[1]]] |= FIRST
     parts = np.split(totals, np.cumsum(sizes)[:-1])
-    return pa.table([table["chunk"], table["kind"], table["range"], pa.array([p.tobytes() for p in parts], pa.binary())], names=ANSWER_NAMES)
+    return pa.table([table["chunk"], table["kind"], table["range"], pa.array([pack(p) for p in parts], pa.binary())], names=ANSWER_NAMES)
 
 
 def totals(sent: DataFrame) -> DataFrame:
@@ -88,7 +99,7 @@ def totals(sent: DataFrame) -> DataFrame:
 def answer(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """The totals of a chunk's ``distinct`` keys of one kind, and which of them it counts first."""
     rows = sorted((r["range"], r["totals"]) for r in table.to_pylist() if r["kind"] == kind)
-    marked = np.frombuffer(b"".join(t for _, t in rows), "<u8")
+    marked = np.concatenate([np.zeros(0, np.uint64), *(unpack(t) for _, t in rows)])
     return (marked & ~FIRST).astype(np.int64), marked >= FIRST
 
 
