@@ -128,34 +128,39 @@ def label_model(spoken: np.ndarray, annotated: np.ndarray, weight: np.ndarray, r
     Only that nobody speaks, and what the annotation says, are votes of their own.
     """
     silent = spoken.sum(1) == 0
-    x = np.column_stack([spoken, silent, annotated == 1, annotated == 0]).astype(np.float64)
+    x = np.column_stack([spoken, silent, annotated == 1, annotated == 0]).astype(np.float32)
+    weight = weight.astype(np.float32)
+    together = x.T @ (x * weight[:, None])
     posterior = np.where(annotated == 1, 0.95, 0.05)
     for _ in range(rounds):
-        by_class = [p * weight for p in (1 - posterior, posterior)]
-        rate = [(x.T @ p + 0.1) / (p.sum() + 0.2) for p in by_class]
+        classes = np.column_stack([1 - posterior, posterior]).astype(np.float32)
+        spoke, size = x.T @ (classes * weight[:, None]), classes.T @ (classes * weight[:, None])
+        by_class = (classes * weight[:, None]).sum(0)
+        rate = (spoke + 0.1) / (by_class + 0.2)
         # what two voters have in common beyond the class; correlated voters share one vote
-        rest = (x - np.outer(1 - posterior, rate[0]) - np.outer(posterior, rate[1])) * np.sqrt(weight)[:, None]
-        covariance = rest.T @ rest
-        scale = np.sqrt(np.diag(covariance)) + 1e-9
+        explained = spoke @ rate.T
+        covariance = together - explained - explained.T + rate @ size @ rate.T
+        scale = np.sqrt(np.maximum(np.diag(covariance), 0)) + 1e-3
         shared = np.abs(covariance / np.outer(scale, scale))
         shared[-3:] = shared[:, -3:] = 0
         np.fill_diagonal(shared, 1)
         vote = 1 / np.where(shared > 0.2, shared, 0).sum(0)
-        odds = np.log(by_class[1].sum() / by_class[0].sum()) + x @ (vote * np.log(rate[1] / rate[0]))
+        odds = np.log(by_class[1] / by_class[0]) + x @ (vote * np.log(rate[:, 1] / rate[:, 0])).astype(np.float32)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 
 def train(spoken: np.ndarray, posterior: np.ndarray, weight: np.ndarray, penalty: float = 0.05) -> np.ndarray:
     """Weights of a ridge logistic regression, the intercept last, by Newton's method."""
-    x = np.column_stack([spoken, np.ones(len(spoken))]).astype(np.float64)
+    x = np.column_stack([spoken, np.ones(len(spoken))]).astype(np.float32)
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     beta = np.zeros(x.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        curve = weight * np.maximum(p * (1 - p), 1e-6)
-        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(ridge), x.T @ (weight * (posterior - p)) - ridge * beta)
+        p = 1 / (1 + np.exp(-np.clip(x @ beta.astype(np.float32), -30, 30)))
+        curve = (weight * np.maximum(p * (1 - p), 1e-6)).astype(np.float32)
+        slope = x.T @ (weight * (posterior - p)).astype(np.float32) - ridge * beta
+        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(ridge), slope)
         beta += step
         if np.abs(step).max() < 1e-4:
             break
