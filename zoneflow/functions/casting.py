@@ -30,12 +30,12 @@ _ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 # A decimal number: sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The only accepted timestamp layout.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Decimal wide enough to hold every bigint plus a fraction.
 _WIDE_DECIMAL = "decimal(38,18)"
@@ -55,7 +55,9 @@ def _number_text(col: Column) -> Column:
 def text_to_integral(col: Column, target: str) -> Column:
     """Text to ``int``/``bigint``: truncate toward zero, null on overflow or junk."""
     num = _number_text(col)
-    return num.try_cast(_WIDE_DECIMAL).try_cast(target)
+    # a long fraction would be rounded by the decimal; with an exponent it may hold whole digits
+    whole = F.when(num.contains("e") | num.contains("E"), num).otherwise(F.regexp_replace(num, r"\.[0-9]*", ".0"))
+    return whole.try_cast(_WIDE_DECIMAL).try_cast(target)
 
 
 def text_to_double(col: Column) -> Column:

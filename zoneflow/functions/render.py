@@ -22,13 +22,12 @@ def _two(c: Column) -> Column:
 
 def _utc_parts(ts: Column) -> tuple[Column, Column, Column]:
     """(UTC date, seconds of the day, microseconds of the second) of a timestamp."""
+    # whole-number division: doubles are too coarse for microseconds of late dates
     us = F.unix_micros(ts)
-    day = F.floor(us / F.lit(_MICROS_PER_DAY))
-    in_day = us - day * F.lit(_MICROS_PER_DAY)
-    date = F.date_from_unix_date(day.cast("int"))
-    seconds = F.floor(in_day / F.lit(_MICROS_PER_SECOND))
-    micros = in_day - seconds * F.lit(_MICROS_PER_SECOND)
-    return date, seconds, micros
+    in_day = F.pmod(us, F.lit(_MICROS_PER_DAY))
+    date = F.date_from_unix_date(F.call_function("div", us - in_day, F.lit(_MICROS_PER_DAY)).cast("int"))
+    seconds = F.call_function("div", in_day, F.lit(_MICROS_PER_SECOND))
+    return date, seconds, F.pmod(in_day, F.lit(_MICROS_PER_SECOND))
 
 
 def _clock(seconds: Column) -> Column:

@@ -18,19 +18,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Per-directive patterns of Python's strptime for numeric fields.
-DIRECTIVE_PATTERNS = {
-    "Y": r"(\d\d\d\d)",
-    "y": r"(\d\d)",
-    "m": r"(1[0-2]|0[1-9]|[1-9])",
-    "d": r"(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])",
-    "H": r"(2[0-3]|[0-1]\d|\d)",
-    "I": r"(1[0-2]|0[1-9]|[1-9])",
-    "M": r"([0-5]\d|\d)",
-    "S": r"(6[0-1]|[0-5]\d|\d)",
-    "f": r"([0-9]{1,6})",
-    "j": r"(36[0-6]|3[0-5]\d|[12]\d\d|0[1-9]\d|00[1-9]|[1-9]\d|0[1-9]|[1-9])",
-}
+# Digits that each numeric field takes; the numbers are checked afterwards.
+FIELD_DIGITS = {"Y": (4, 4), "y": (2, 2), "m": (1, 2), "d": (1, 2), "H": (1, 2), "M": (1, 2), "S": (1, 2), "f": (1, 6)}
 
 
 class StrftimeFormat:
@@ -51,12 +40,12 @@ class StrftimeFormat:
                 if d == "%":
                     parts.append("%")
                     continue
-                if d not in DIRECTIVE_PATTERNS or d in self.fields:
+                if d not in FIELD_DIGITS or d in self.fields:
                     self.supported = False
                     break
                 group += 1
                 self.fields[d] = group
-                parts.append(DIRECTIVE_PATTERNS[d])
+                parts.append("([0-9]{%d,%d})" % FIELD_DIGITS[d])
                 continue
             if ch.isspace():
                 # strptime lets a run of white space in the format match any run of it
@@ -68,10 +57,7 @@ class StrftimeFormat:
                 continue
             parts.append(re.escape(ch))
             i += 1
-        if "j" in self.fields or "I" in self.fields:
-            # day-of-year and 12-hour clocks need extra resolution rules
-            self.supported = False
-        self.regex = "^" + "".join(parts) + "$"
+        self.regex = "^" + "".join(parts) + r"\z"
 
     def _group(self, value: Column, d: str, default: int) -> Column:
         if d not in self.fields:
@@ -93,9 +79,11 @@ class StrftimeFormat:
         month = self._group(value, "m", 1)
         day = self._group(value, "d", 1)
         second = self._group(value, "S", 0)
-        first = F.make_date(F.greatest(year, F.lit(1)), month, F.lit(1))
+        hour, minute = self._group(value, "H", 0), self._group(value, "M", 0)
+        first = F.make_date(F.greatest(year, F.lit(1)), F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
         month_days = F.dayofmonth(F.last_day(first))
-        calendar_ok = (year >= 1) & (day <= month_days) & (second <= 59)
+        date_ok = (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= month_days)
+        calendar_ok = date_ok & (hour <= 23) & (minute <= 59) & (second <= 59)
         return F.when(value.isNull(), F.lit(None).cast("boolean")).otherwise(
             shaped & F.coalesce(F.when(shaped, calendar_ok), F.lit(False))
         )

@@ -48,12 +48,12 @@ def approx_column_profile(df: DataFrame, columns: Sequence[str], lg_config_k: in
     in one aggregate.
 
     Uses mergeable HyperLogLog sketches with ``2**lg_config_k`` buckets
-    (relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the
+    (each text with a mark before it, as sketches ignore empty ones; relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at the
     default; small counts are exact), kept as compact binary buffers.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"__d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), lg_config_k)).alias(f"__d{i}"))
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
     one = df.agg(*aggs)
     entries = [

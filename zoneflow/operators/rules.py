@@ -18,7 +18,6 @@ Rule names are the configuration's names, accepted unchanged.
 from __future__ import annotations
 
 import json
-import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -68,6 +67,9 @@ REQUIRED_PARAMETERS = {
 }
 
 
+DEFAULT_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
+
+
 @dataclass(frozen=True)
 class Rule:
     column: str
@@ -106,10 +108,10 @@ def missing_parameters(name: str, params: dict[str, Any]) -> list[str]:
 def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False) -> list[Rule]:
     """Rules from catalogue rows.
 
-    Rows with a null rule name configure nothing. A rule lacking a required
-    parameter cannot be evaluated: it is left out with a warning (the
-    catalogue validation job lists it), so one bad entry does not stop loads.
-    An unknown rule name is an error.
+    Rows with a null rule name configure nothing. A strftime rule without a
+    format takes ``DEFAULT_FORMAT``. Any other rule that lacks a required
+    parameter cannot be evaluated and is an error, as is an unknown rule name:
+    rows must not reach silver unchecked.
     """
     out = []
     for r in rows:
@@ -118,13 +120,11 @@ def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False) -> list[
         if r["rule_name"] not in RULE_NAMES:
             raise ValueError(f"unknown rule {r['rule_name']!r} on {r['column_name']}")
         params = parse_add_info(r["add_info"], raw_backslashes)
+        if r["rule_name"] == STRFTIME_FORMAT and params.get("format") is None:
+            params = {**params, "format": DEFAULT_FORMAT}
         missing = missing_parameters(r["rule_name"], params)
         if missing:
-            warnings.warn(
-                f"rule {r['column_name']}:{r['rule_seq']} ({r['rule_name']}) lacks {missing}; not checked",
-                stacklevel=2,
-            )
-            continue
+            raise ValueError(f"rule {r['column_name']}:{r['rule_seq']} ({r['rule_name']}) lacks {missing}")
         out.append(Rule(r["column_name"], int(r["rule_seq"]), r["rule_name"], r["rule_dimension"], params))
     return sorted(out, key=lambda x: (x.column, x.seq))
 

@@ -26,9 +26,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +58,7 @@ class TablePipeline:
     """Everything needed to move loads of one table through the zones.
 
     ``spec.partition_by`` partitions silver; with it, each merge rewrites only
-    the partitions the load touches (up to ``touched_partition_limit``).
+    the partitions the load touches.
     ``keep_stage_history`` keeps every load's staged rows by batch.
     ``last_merge`` tells how the latest merge was written.
     """
@@ -70,7 +71,6 @@ class TablePipeline:
     audit: AuditLog | None = None
     new_job_id: Callable[[], str] = field(default=lambda: str(uuid.uuid4()))
     keep_stage_history: bool = False
-    touched_partition_limit: int = 1000
     last_merge: str | None = None
 
     def __post_init__(self):
@@ -203,7 +203,7 @@ class TablePipeline:
             if not self.zones.exists(SILVER, self._name()):
                 if self.keyless:
                     staged = staged.dropDuplicates([FINGERPRINT])
-                self.zones.overwrite(staged, SILVER, self._name(), self.spec.partition_by)
+                self.zones.replace_table(staged, SILVER, self._name(), self.spec.partition_by)
             elif not (self.spec.partition_by and self._merge_touched_partitions(staged)):
                 target = self._silver()
                 merged = (
@@ -220,10 +220,9 @@ class TablePipeline:
         """Merge into the silver partitions the load touches, leaving the rest.
 
         Touched partitions are those of the staged rows and those now holding
-        a staged key (an update may move a row). Their partition values are
-        metadata-sized and read on the driver; beyond ``touched_partition_limit``
-        of them, or when a touched partition would end up empty (its rows all
-        moved away), returns False and the caller rewrites the whole table.
+        a staged key (an update may move a row). Only partitions with rows can
+        be overwritten, so when all rows of one moved away this returns False
+        and the caller rewrites the table.
         """
         parts = list(self.spec.partition_by)
         silver = self._silver()
@@ -231,30 +230,25 @@ class TablePipeline:
             held = silver.join(staged.select(FINGERPRINT), FINGERPRINT, "left_semi")
         else:
             held = silver.join(staged.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
-        touched = (
-            staged.select(*parts).union(held.select(*parts)).distinct().limit(self.touched_partition_limit + 1).collect()
-        )
-        if len(touched) > self.touched_partition_limit:
-            return False
-        in_touched = F.lit(False)
-        for values in touched:
-            same = F.lit(True)
-            for col, v in zip(parts, values):
-                same = same & F.col(col).eqNullSafe(F.lit(v))
-            in_touched = in_touched | same
-        affected = silver.where(in_touched)
-        merged = (
-            upsert_by_fingerprint(affected, staged)
-            if self.keyless
-            else upsert_by_key(affected, staged, self.spec.keys)
-        )
-        checkpoint_root(self.spark)
-        checked = merged.checkpoint(eager=True)
-        kept = {tuple(r) for r in checked.select(*parts).distinct().collect()}
-        if len(kept) < len({tuple(r) for r in touched}):
-            return False
-        self.zones.replace_partitions(checked, SILVER, self._name(), parts)
-        self.last_merge = f"{len(touched)} partitions"
+        touched = staged.select(*parts).union(held.select(*parts)).distinct()
+        touched = touched.select(*(F.col(c).alias(f"__in_{c}") for c in parts)).persist()
+        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__in_{c}")) for c in parts))
+        try:
+            affected = silver.join(touched, same, "left_semi")
+            merged = (
+                upsert_by_fingerprint(affected, staged)
+                if self.keyless
+                else upsert_by_key(affected, staged, self.spec.keys)
+            )
+            checkpoint_root(self.spark)
+            checked = merged.checkpoint(eager=True)
+            if not touched.join(checked.select(*parts).distinct(), same, "left_anti").isEmpty():
+                return False
+            count = touched.count()
+            self.zones.replace_partitions(checked, SILVER, self._name(), parts)
+            self.last_merge = f"{count} partitions"
+        finally:
+            touched.unpersist()
         return True
 
     def _count_and_check(self, stage: DataFrame) -> int:
@@ -314,8 +308,10 @@ class TablePipeline:
     def run_all(self, source: DataFrame, loads: Sequence[int] | None = None, refresh_audit: bool = True) -> list[tuple[int, str | None, str | None]]:
         """Run every load of ``source`` in ascending ``load_id``.
 
-        A failed load is recorded (its task audited as failed) and the next
-        load still runs. Returns ``(load_id, job_id, error)`` per load.
+        A load that stages a key twice is recorded as failed, leaves silver
+        unchanged, and the next load still runs. Any other failure is raised:
+        later loads must not overtake one that has to be retried. Returns
+        ``(load_id, job_id, error)`` per load.
         """
         if loads is None:
             loads = source_loads(source)
@@ -325,9 +321,7 @@ class TablePipeline:
             try:
                 self.run_load(source, load_id, job_id)
                 results.append((load_id, job_id, None))
-            except LoadStopped:
-                raise
-            except Exception as err:
+            except DuplicateSourceKeyError as err:
                 results.append((load_id, job_id, f"{type(err).__name__}: {err}"))
         if refresh_audit:
             refresh_audit_tables(self.zones)

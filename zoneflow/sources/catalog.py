@@ -21,8 +21,6 @@ DATA_DICTIONARY = "data_dictionary"
 TYPE_MAP = "type_map"
 RULE_CATALOG = "rule_catalog"
 TASK_EVENTS = "task_audit_events"
-METADATA = (DATA_DICTIONARY, TYPE_MAP, RULE_CATALOG)
-SPREAD_LIMIT = 64
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,30 +30,17 @@ def table_path(root: str, name: str) -> str:
 class SourceCatalog:
     """Tables of one source folder, with their dictionary specs and suites."""
 
-    def __init__(self, spark: SparkSession, root: str, spread_small_inputs: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.spread_small_inputs = spread_small_inputs
         self._specs: dict[str, TableSpec] = {}
         self._suites: dict[str, list[Rule]] = {}
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """A table of the folder.
-
-        A data table whose files give fewer scan tasks than the session has
-        cores (a few large files that cannot be split) is first spread
-        round-robin over up to ``SPREAD_LIMIT`` tasks, so that typing and
-        rule checks use every core. Tables stored in many files, and the
-        small metadata tables, are scanned as they are.
-        """
+        """A table of the folder."""
         if name not in self._tables:
-            df = self.spark.read.parquet(table_path(self.root, name))
-            if self.spread_small_inputs and name not in METADATA:
-                target = min(self.spark.sparkContext.defaultParallelism, SPREAD_LIMIT)
-                if df.rdd.getNumPartitions() < target:
-                    df = df.repartition(target)
-            self._tables[name] = df
+            self._tables[name] = self.spark.read.parquet(table_path(self.root, name))
         return self._tables[name]
 
     @cached_property

@@ -20,6 +20,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header:
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -7,12 +7,11 @@ Layout: ``<root>/<zone>/<table>``. Writes follow what each zone needs:
   (bronze, error): a retried load replaces its own rows instead of adding a
   second copy;
 * ``create_if_absent`` writes only when the table does not exist yet;
-* ``replace_table`` rewrites a table from a plan that reads it (the silver
-  merge): the plan is first materialised with a reliable ``checkpoint()`` in
-  the session's checkpoint folder, so the old files are no longer read when
-  they are replaced. This rewrites the whole table and assumes a single
-  writer per table; it is not atomic. A catalog table format that supports
-  ``DataFrame.mergeInto`` can replace it.
+* ``replace_table`` rewrites a table from a plan that may read it (the silver
+  merge): the rows go to a new ``version-*`` folder of the table, which counts
+  from the moment that Spark puts its ``_SUCCESS`` mark there. Readers take the
+  latest marked version, so a write that fails leaves the table as it was. One
+  writer per table is assumed.
 
 Reads always apply the declared schema, so an empty or partitioned table reads
 back with the same columns and types.
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batchID"
+VERSION = "version-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="zoneflow-checkpoints-")
         warnings.warn(
             "spark.checkpoint.dir is not set; using a local folder. Set it to shared storage on a cluster.",
@@ -80,27 +82,43 @@ class Zones:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._written: dict[str, list[str]] = {}  # versions written by this object
+
+    def _file_system(self, path: str):
+        """The file system that holds ``path``, and the path as it takes it."""
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
+    def location(self, zone: str, table: str) -> str | None:
+        """The folder to read a table from: its latest complete version, or the
+        table's own folder if it has no versions. None when there is neither."""
+        path = self.path(zone, table)
+        fs, place = self._file_system(path)
+        if not fs.exists(place):
+            return None
+        names = [f.getPath().getName() for f in fs.listStatus(place)]
+        for name in sorted((n for n in names if n.startswith(VERSION)), reverse=True):
+            if fs.exists(self._file_system(f"{path}/{name}/_SUCCESS")[1]):
+                return f"{path}/{name}"
+        return path if any(not n.startswith(VERSION) for n in names) else None
 
     def path(self, zone: str, table: str) -> str:
         return f"{self.root}/{zone}/{table}"
 
     def exists(self, zone: str, table: str) -> bool:
-        """True when the table's folder exists (a file-system lookup, no job);
+        """True when the table can be read (a file-system lookup, no job);
         errors other than absence propagate."""
-        path = self.path(zone, table)
-        jvm = self.spark.sparkContext._jvm
-        fs_path = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path))
+        return self.location(zone, table) is not None
 
     def read(self, zone: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; with ``schema``, an absent table reads as empty."""
-        reader = self.spark.read.format(self.fmt)
+        reader, place = self.spark.read.format(self.fmt), self.location(zone, table)
         if schema is None:
-            return reader.load(self.path(zone, table))
-        if not self.exists(zone, table):
+            return reader.load(place or self.path(zone, table))
+        if place is None:
             return self.spark.createDataFrame([], schema)
         try:
-            df = reader.schema(schema).load(self.path(zone, table))
+            df = reader.schema(schema).load(place)
         except AnalysisException as err:
             if not _is_absent(err):
                 raise
@@ -135,10 +153,21 @@ class Zones:
         return True
 
     def replace_table(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str] = ()) -> int:
-        """Rewrite a table from a plan that may read it (see module notes)."""
-        checkpoint_root(self.spark)
-        materialised = df.checkpoint(eager=True)
-        return self.overwrite(materialised, zone, table, partition_by)
+        """Publish ``df`` as the table's next version (see module notes).
+
+        Of the versions that this object wrote, those before the previous one
+        are removed; running readers may still use the previous one.
+        """
+        root, current = self.path(zone, table), self.location(zone, table) or ""
+        last = current.rpartition(f"/{VERSION}")[2].split("-")[0] if f"/{VERSION}" in current else "0"
+        target = f"{root}/{VERSION}{int(last) + 1:010d}-{uuid.uuid4().hex[:8]}"
+        rows = count_rows(df, lambda d: d.write.partitionBy(*partition_by).format(self.fmt).save(target))
+        own = self._written.setdefault(root, [])
+        own.append(target)
+        while len(own) > 2:
+            fs, place = self._file_system(own.pop(0))
+            fs.delete(place, True)
+        return rows
 
     def replace_partitions(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str]) -> int:
         """Rewrite only the partitions that ``df`` has rows for (dynamic
@@ -153,6 +182,6 @@ class Zones:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .format(self.fmt)
-            .save(self.path(zone, table)),
+            .save(self.location(zone, table)),
         )
 
