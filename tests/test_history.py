@@ -88,3 +88,12 @@ def test_silver_as_of_each_load(spark, small):
         _, silver, _ = simulate([r for r in landing if r["load_id"] <= load], spec.column_names, types, spec.keys, rules)
         got = history.as_of(load).silver().count()
         assert got == len(silver)
+
+
+def test_silver_as_of_the_middle_and_the_last_load(spark, small):
+    growth = sorted(load_jobs.silver_growth_by_load(spark, small).collect(), key=lambda r: r.load_id)
+    middle = growth[(len(growth) + 1) // 2 - 1]
+    assert load_jobs.silver_as_of_load(spark, small).count() == middle.silver_rows
+    last = load_jobs.silver_as_of_load(spark, small, growth[-1].load_id)
+    assert last.exceptAll(load_jobs.load_silver(spark, small)).isEmpty() and last.count() == growth[-1].silver_rows
+    assert load_jobs.silver_as_of_load(spark, small, growth[0].load_id - 1).isEmpty()

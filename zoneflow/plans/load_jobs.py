@@ -21,7 +21,7 @@ from zoneflow.operators.setops import detect_changes as bag_changes
 from zoneflow.operators.setops import exclude_quarantined as bag_exclude
 from zoneflow.plans.duckdb_text import double_cast, int_cast, timestamp_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
-from zoneflow.plans.pipeline import TablePipeline
+from zoneflow.plans.pipeline import TablePipeline, source_loads
 from zoneflow.sources.catalog import SourceCatalog
 from zoneflow.sources.zones import Zones, scratch_folder
 
@@ -50,14 +50,15 @@ def exclude_quarantined(spark: SparkSession, root: str) -> DataFrame:
     return bag_exclude(h.bronze, h.errors(cols), cols)
 
 
-def _pipeline_run(spark: SparkSession, root: str, table: str = INVOICE_LINES):
-    """Run every load through the per-load pipeline in a scratch folder,
+def _pipeline_run(spark: SparkSession, root: str, table: str = INVOICE_LINES, upto: int | None = None):
+    """Run every load (``upto`` a given one) through the per-load pipeline in a scratch folder,
     keeping each load's staged rows: the exact path when the replay does not apply."""
     cat = SourceCatalog(spark, root)
     pipe = TablePipeline(
         Zones(spark, scratch_folder(spark, f"replay-{table}")), cat.spec(table), cat.suite(table), keep_stage_history=True
     )
-    pipe.run_all(cat.table(table))
+    source = cat.table(table)
+    pipe.run_all(source if upto is None else source.where(F.col(LOAD) <= upto))
     return pipe
 
 
@@ -77,6 +78,17 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
     return _pipeline_run(spark, root).silver()
 
 
+def silver_as_of_load(spark: SparkSession, root: str, load_id: int | None = None) -> DataFrame:
+    """Silver of invoice lines as it stood after a load (default: the middle one), for audits of past states."""
+    h = _history(spark, root)
+    if load_id is None:
+        loads = source_loads(h.landing)
+        load_id = loads[(len(loads) + 1) // 2 - 1] if loads else 0
+    if h.replayable:
+        return h.as_of(load_id).silver()
+    return _pipeline_run(spark, root, upto=load_id).silver()
+
+
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per load: landed = duplicate + quarantined + unchanged + staged."""
     return _history(spark, root).load_outcomes()
