@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zoneflow.llm import tally
-from zoneflow.llm.word_hashes import runs_of, words_of
+from zoneflow.llm.word_hashes import mix, runs_of, words_of
 
 
 def _slide(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -55,7 +55,8 @@ class Chunk:
             self.starts.append(np.arange(low, high - window + 1))
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
         self.starts, self.keys, self.choice = join(self.starts, np.int64), join(self.keys, np.uint64), join(self.choice, np.uint64)
-        self.runs = tally.distinct(join(chosen, np.uint64))
+        # the least hashes are small, so they are mixed again to spread over all ranges
+        self.choice, self.runs = mix(self.choice), tally.distinct(mix(join(chosen, np.uint64)))
 
     def candidates(self, answers: pa.Table) -> np.ndarray:
         """Which windows have a repeated run."""
