@@ -68,6 +68,19 @@ def test_links_find_every_pair_within_reach(spark):
     assert {v: roots.get(v, v) for v in signed} == want
 
 
+def test_large_shards_are_cut_without_losing_links(spark):
+    pick = random.Random(17)
+    base = [pick.getrandbits(64) for _ in range(3)]
+    near = {b ^ sum(1 << k for k in pick.sample(range(64), pick.randint(0, 9))) for b in base for _ in range(150)}
+    signed = sorted(v - 2**64 if v >> 63 else v for v in near)
+    df = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    sizes = simhash.shards(df, 4, tree_size=40).groupBy("mask", "key").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 40
+    roots = {r["node"]: r["root"] for r in components.connected_components(simhash.links(df, tree_size=40)).collect()}
+    want = brute_roots(signed, [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= 4])
+    assert {v: roots.get(v, v) for v in signed} == want
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(k, k + 1) for k in range(200)]
     star = [(1000, 1001 + k) for k in range(300)]

@@ -4,7 +4,8 @@ In each pass every vector gets a word of random hash bits, the sides of random
 planes that it lies on, and vectors are sorted by these words. Close vectors
 share most bits, so in some pass they come to stand near each other, and each
 vector is compared exactly with the next few. Verified pairs of all passes are
-united to components.
+united to components. The more vectors there are, the more first bits a pair must
+share to meet, so the number of passes grows with the table and recall holds.
 
 Two more steps make the result whole. Equal vectors are one node, counted and
 not compared. And all links inside a component are counted exactly, in blocks
@@ -24,7 +25,7 @@ from zoneflow.llm.components import connected_components
 from zoneflow.llm.storage import materialise
 from zoneflow.llm.vectors import matrix, usable
 
-PASSES, WINDOW, BITS = 16, 32, 62
+LEAST_PASSES, WINDOW, BITS = 16, 32, 62
 BLOCK = 1024
 
 
@@ -33,6 +34,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled**2).sum(1))[:, None]
 
 
+def passes_for(vectors: int, least: float, recall: float) -> int:
+    """After how many passes a pair with a cosine of just ``least`` has met with probability ``recall``.
+
+    It meets in a pass if it shares the first bits that leave a window's worth of vectors.
+    """
+    shared = (1 - np.arccos(least) / np.pi) ** np.log2(max(vectors / WINDOW, 1))
+    return max(LEAST_PASSES, int(np.ceil(np.log(1 - recall) / np.log1p(-shared)))) if shared < 1 else LEAST_PASSES
+
+
 def hash_words(vectors: np.ndarray, turn: int) -> np.ndarray:
     """The bits of a pass, as integers that sort like the concatenated bits."""
     planes = np.random.default_rng([turn, vectors.shape[1]]).normal(size=(vectors.shape[1], BITS))
@@ -56,13 +66,13 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def _links(nodes: DataFrame, least: float) -> DataFrame:
+def _links(nodes: DataFrame, least: float, passes: int) -> DataFrame:
     """Verified links (a, b) between neighbours in the sorted order of each pass."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = matrix(batch.column(1)) if len(batch) else None
-            for turn in range(PASSES if len(batch) else 0):
+            for turn in range(passes if len(batch) else 0):
                 words = pa.array(hash_words(vectors, turn))
                 turns = pa.array(np.full(len(batch), turn, np.int32))
                 yield pa.RecordBatch.from_arrays([turns, words, *batch.columns], ["turn", "word", "node", "vector"])
@@ -143,9 +153,14 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
     return groups.mapInArrow(count, "node long, near long").groupBy("node").agg(F.sum("near").alias("near"))
 
 
-def near_duplicates(df: DataFrame, least: float = 0.9, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def near_duplicates(
+    df: DataFrame, least: float = 0.9, vec_id: str = "vec_id", vector: str = "embedding", recall: float = 0.99
+) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``df``.
 
+    ``least`` must be positive; ``recall`` is the chance to find a lone pair that
+    just reaches it, closer ones are found more surely.
+
     ``n_links`` counts the other rows with a cosine of ``least`` or more within
     the row's component; ``component_id`` is the least id that links reach;
     ``kept`` marks the rows that have it. Vectors without a direction link with
@@ -157,10 +172,10 @@ def near_duplicates(df: DataFrame, least: float = 0.9, vec_id: str = "vec_id", v
     distinct = good.groupBy("key").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.any_value("vector").alias("vector"))
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    sizes = [r[0] for r in nodes.select(F.size("vector")).distinct().limit(1000).collect()]
+    sizes = nodes.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()
     links = df.sparkSession.createDataFrame([], "a long, b long")
-    for size in sorted(sizes):  # vectors of one model are equally long
-        links = links.union(_links(nodes.where(F.size("vector") == size), least))
+    for size, count in sizes:  # one for each model's vectors
+        links = links.union(_links(nodes.where(F.size("vector") == size), least, passes_for(count, least, recall)))
     roots = materialise(connected_components(links), "vector-components")
 
     members = nodes.join(roots, "node")

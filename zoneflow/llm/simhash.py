@@ -10,14 +10,17 @@ it, and a search for everything within a radius follows only the edges whose key
 lies within that radius of the distance to the node. On 64 random bits such a
 tree hardly prunes, so trees are built for shards. The bits are cut into two
 blocks more than may differ; two fingerprints within reach then agree in two
-blocks at least, and meet in the shard for these. No link is lost. Trees grow
-with the corpus, so shards travel by a shuffle to the task that builds their
-tree and aren't broadcast.
+blocks at least, and meet in the shard for these. No link is lost. A shard that
+is still too large for one tree, as when a template gives thousands of documents
+most of their words, is cut again in the same way by the bits that its members
+need not share yet. Trees grow with the corpus, so shards travel by a shuffle to
+the task that builds their tree and aren't broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -33,6 +36,7 @@ from zoneflow.llm.storage import materialise
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
+TREE_SIZE = 1 << 16
 
 
 def fingerprint(text: str, shingle: int = 4) -> int:
@@ -119,12 +123,44 @@ def shard_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
         tree.add(value)
 
 
-def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
+def finer_masks(mask: int, max_bits: int) -> list[int]:
+    """``mask`` with two more blocks of bits each, so that any two values that
+    agree in ``mask`` and differ in at most ``max_bits`` bits agree in one of them."""
+    free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+    edges = np.linspace(0, len(free), max_bits + 3).astype(int).tolist()
+    blocks = [sum(free[low:high]) for low, high in zip(edges, edges[1:], strict=False)]
+    return [mask | a | b for a, b in combinations(blocks, 2)]
+
+
+def shards(distinct: DataFrame, max_bits: int, tree_size: int) -> DataFrame:
+    """(mask, key, fingerprint): each fingerprint in every shard where it may meet others.
+
+    Members of a shard agree in the bits of ``mask``. None has more than
+    ``tree_size`` members, which must be at least 2 to the power of ``max_bits``.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks, values = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
+            for mask in np.unique(masks):
+                own = values[masks == mask]
+                for finer in finer_masks(int(mask), max_bits):
+                    columns = np.full(len(own), finer, np.uint64), own & np.uint64(finer), own
+                    yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["mask", "key", "fingerprint"])
+
+    small, waiting = [], distinct.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
+    while True:
+        placed = waiting.mapInArrow(place, "mask long, key long, fingerprint long")
+        sizes = placed.groupBy("mask", "key").agg(F.count("*").alias("members"))
+        large = materialise(sizes.where(F.col("members") > tree_size).select("mask", "key"), "large-shards")
+        if large.isEmpty():
+            return reduce(DataFrame.union, small, placed)
+        small.append(placed.join(large, ["mask", "key"], "left_anti").select("mask", "key", "fingerprint"))
+        waiting = placed.join(large, ["mask", "key"], "left_semi").select("mask", "fingerprint")
+
+
+def links(distinct: DataFrame, max_bits: int = 4, tree_size: int = TREE_SIZE) -> DataFrame:
     """Links (a, b) that connect what ``distinct`` (fingerprint) has within ``max_bits``."""
-    edges = np.linspace(0, BITS, max_bits + 3).astype(int).tolist()
-    blocks = [((1 << (high - low)) - 1) << low for low, high in zip(edges, edges[1:], strict=False)]
-    signed = lambda x: x - (1 << BITS) if x >> (BITS - 1) else x
-    masks = [signed(a | b) for a, b in combinations(blocks, 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Batches come sorted by shard; a shard may go on in the next batch."""
@@ -148,9 +184,8 @@ def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
                 a, b = np.array(found, np.uint64).astype(np.int64).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    shards = F.array(*(F.struct(F.lit(k).cast("long").alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for k, m in enumerate(masks)))
-    placed = distinct.select(F.explode(shards).alias("s"), "fingerprint").select("s.table", "s.key", "fingerprint")
-    return placed.repartition("table", "key").sortWithinPartitions("table", "key").mapInArrow(run, "a long, b long")
+    placed = shards(distinct, max_bits, tree_size).repartition("mask", "key").sortWithinPartitions("mask", "key")
+    return placed.mapInArrow(run, "a long, b long")
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -171,7 +206,7 @@ def near_duplicates(
     """
     rows = fingerprints(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle)
     rows = materialise(rows, "fingerprints")
-    first = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    first = materialise(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(links(first.select("fingerprint"), max_bits))
     rooted = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of"), "first", F.coalesce("root", "fingerprint").alias("root")
