@@ -12,13 +12,15 @@ rule's parameters. Each rule compiles to a Spark ``Column``:
 * ``check_values_to_be_of_type`` and ``check_unique_value_count_to_be_between``
   judge the whole column and never flag rows.
 
-Rule names are the configuration's names, accepted unchanged.
+Rule names are the configuration's names, accepted unchanged. A caller may add
+rules of its own by name, each a function from the parameters in ``add_info`` to
+a violation flag over any columns of the row (null: not violated).
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -67,6 +69,7 @@ REQUIRED_PARAMETERS = {
 }
 
 
+OwnRule = Callable[[dict[str, Any]], Column]
 DEFAULT_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 
@@ -77,6 +80,7 @@ class Rule:
     name: str
     dimension: str
     params: dict[str, Any] = field(default_factory=dict, hash=False, compare=False)
+    own: OwnRule | None = None
 
     @property
     def rule_id(self) -> str:
@@ -105,19 +109,19 @@ def missing_parameters(name: str, params: dict[str, Any]) -> list[str]:
     return [p for p in REQUIRED_PARAMETERS.get(name, ()) if params.get(p) is None]
 
 
-def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False) -> list[Rule]:
-    """Rules from catalogue rows.
+def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False, own: Mapping[str, OwnRule] | None = None) -> list[Rule]:
+    """Rules from catalogue rows; ``own`` holds the caller's own rules by name.
 
     Rows with a null rule name configure nothing. A strftime rule without a
     format takes ``DEFAULT_FORMAT``. Any other rule that lacks a required
     parameter cannot be evaluated and is an error, as is an unknown rule name:
     rows must not reach silver unchecked.
     """
-    out = []
+    own, out = own or {}, []
     for r in rows:
         if r["rule_name"] is None:
             continue
-        if r["rule_name"] not in RULE_NAMES:
+        if r["rule_name"] not in RULE_NAMES and r["rule_name"] not in own:
             raise ValueError(f"unknown rule {r['rule_name']!r} on {r['column_name']}")
         params = parse_add_info(r["add_info"], raw_backslashes)
         if r["rule_name"] == STRFTIME_FORMAT and params.get("format") is None:
@@ -125,7 +129,7 @@ def rules_from_rows(rows: Iterable[Any], raw_backslashes: bool = False) -> list[
         missing = missing_parameters(r["rule_name"], params)
         if missing:
             raise ValueError(f"rule {r['column_name']}:{r['rule_seq']} ({r['rule_name']}) lacks {missing}")
-        out.append(Rule(r["column_name"], int(r["rule_seq"]), r["rule_name"], r["rule_dimension"], params))
+        out.append(Rule(r["column_name"], int(r["rule_seq"]), r["rule_name"], r["rule_dimension"], params, own.get(r["rule_name"])))
     return sorted(out, key=lambda x: (x.column, x.seq))
 
 
@@ -258,7 +262,9 @@ def flag_violations(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str
     for i, r in enumerate(rules):
         if not r.row_level:
             continue
-        if r.name == UNIQUE:
+        if r.own is not None:
+            flags[flag_column(i)] = F.coalesce(r.own(r.params), F.lit(False))
+        elif r.name == UNIQUE:
             flags[flag_column(i)] = F.coalesce(F.col(f"__repeated_{r.column}"), F.lit(False))
         else:
             flags[flag_column(i)] = violation(r, F.col(r.column), types[r.column])

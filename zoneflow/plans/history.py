@@ -141,6 +141,13 @@ class TableHistory:
             *self.spec.column_names, F.col("last_staged").cast("string").alias(BATCH)
         )
 
+    def versions(self) -> DataFrame:
+        """Every version a row had in silver, with the loads that began and ended it."""
+        later = Window.partitionBy(*self.spec.keys).orderBy(self.load_col)
+        return self.replayed.where("staged").select(
+            *self.spec.column_names, F.col(self.load_col).alias("from_load"), F.lead(self.load_col).over(later).alias("to_load")
+        )
+
     def as_of(self, load_id: int) -> TableHistory:
         """The history of the loads up to and including ``load_id``.
 

@@ -89,6 +89,11 @@ def silver_as_of_load(spark: SparkSession, root: str, load_id: int | None = None
     return _pipeline_run(spark, root, upto=load_id).silver()
 
 
+def silver_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version an invoice line had in silver, with the loads that began and ended it."""
+    return _history(spark, root).versions()
+
+
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per load: landed = duplicate + quarantined + unchanged + staged."""
     return _history(spark, root).load_outcomes()

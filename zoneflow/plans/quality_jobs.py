@@ -7,7 +7,11 @@ its number of rows (no rows means the rule passes).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.operators import rules as R
@@ -259,6 +263,80 @@ def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def line_total_differs(params: dict[str, Any]) -> Column:
+    """Whether quantity, price and tax miss the line's total by more than ``tolerance``."""
+    total = F.col("Quantity") * F.col("UnitPrice") + F.col("TaxAmount")
+    return F.abs(total - F.col("ExtendedPrice")) > F.lit(float(params["tolerance"]))
+
+
+LINE_TOTAL_RULE = {
+    "column_name": "ExtendedPrice",
+    "rule_seq": 1,
+    "rule_name": "check_line_total",
+    "rule_dimension": "Accuracy",
+    "add_info": '{"tolerance": 0.005}',
+}
+
+
+def quality_check_user_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Error rows of every invoice-line load under its suite and a rule that checks line totals."""
+    cat = SourceCatalog(spark, root)
+    added = R.rules_from_rows([LINE_TOTAL_RULE], own={"check_line_total": line_total_differs})
+    spec = cat.spec(INVOICE_LINES)
+    history = TableHistory(cat.table(INVOICE_LINES), spec, [*cat.suite(INVOICE_LINES), *added])
+    return history.errors([*spec.column_names, BATCH], with_rule_id=True)
+
+
+def _usable_rule(entry: dict[str, Any], columns: Sequence[str]) -> Rule | None:
+    """The rule of a catalogue entry; None if it configures nothing or can't be evaluated."""
+    try:
+        if R.missing_parameters(entry["rule_name"], R.parse_add_info(entry["add_info"])) or entry["column_name"] not in columns:
+            return None
+        return next(iter(R.rules_from_rows([entry])), None)
+    except ValueError:
+        return None
+
+
+def rule_catalog_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule catalogue entry, how many rows it quarantines, and how many no other entry would.
+
+    Entries that can't be evaluated have no counts. One aggregate per table serves its whole suite.
+    """
+    cat = SourceCatalog(spark, root)
+    suites: dict[str, list[dict[str, Any]]] = {}
+    for row in cat.rule_catalog.collect():  # configuration: a row per rule
+        suites.setdefault(row["suite_name"], []).append(row.asDict())
+    parts = []
+    for table, entries in sorted(suites.items()):
+        spec = cat.spec(table)
+        found = [_usable_rule(e, spec.column_names) for e in entries]
+        rules = [r for r in found if r is not None]
+        flagged = TableHistory(cat.table(table), spec, rules).flagged
+        flags = {id(r): F.col(R.flag_column(k)) for k, r in enumerate(rules) if r.row_level}
+        failed = sum((f.cast("int") for f in flags.values()), F.lit(0))
+        counts, rows = [F.count(F.lit(1)).alias("rows")], []
+        for k, (entry, rule) in enumerate(zip(entries, found, strict=True)):
+            bad = only = F.lit(0)
+            if rule is None and entry["rule_name"] is not None:
+                bad = only = F.lit(None)
+            elif rule is not None and rule.row_level:
+                counts += [F.count_if(flags[id(rule)]).alias(f"bad_{k}"), F.count_if(flags[id(rule)] & (failed == 1)).alias(f"only_{k}")]
+                bad, only = F.col(f"bad_{k}"), F.col(f"only_{k}")
+            rows.append(
+                F.struct(
+                    F.lit(table).alias("suite_name"),
+                    F.lit(entry["column_name"]).cast("string").alias("column_name"),
+                    F.lit(entry["rule_seq"]).cast("int").alias("rule_seq"),
+                    F.lit(entry["rule_name"]).cast("string").alias("rule_name"),
+                    F.col("rows").alias("rows_checked"),
+                    bad.cast("long").alias("rows_quarantined"),
+                    only.cast("long").alias("rows_only_here"),
+                )
+            )
+        parts.append(flagged.agg(*counts).select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rule_catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     """Problems in the rule catalogue: unknown rules, bad parameters, unknown columns."""
     cat = SourceCatalog(spark, root)
