@@ -1,13 +1,17 @@
 """The per-load pipeline on small built tables, zone by zone."""
 
 import tempfile
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
 from zoneflow.operators.audit import task_audit
 from zoneflow.operators.dictionary import ColumnSpec, TableSpec
 from zoneflow.operators.rules import Rule
-from zoneflow.plans.pipeline import BRONZE, ERROR, STAGE, LoadStopped, TablePipeline
+from zoneflow.plans.pipeline import BRONZE, ERROR, STAGE, TASKS, LoadStopped, TablePipeline
+from zoneflow.plans.pipeline_jobs import load_systems
+from zoneflow.sources.auditlog import read_events
 from zoneflow.sources.zones import Zones
 
 COLOR_SPEC = TableSpec(
@@ -95,18 +99,65 @@ def test_rerun_replaces_its_own_batch(spark):
     pipe.run_all(source, [2, 3])
     pipe.run_all(source, [2])  # a replayed load stages nothing
     zones = pipe.zones
-    bronze = zones.read(BRONZE, "colors", pipe.bronze_schema)
+    bronze = zones.read(BRONZE, pipe.place, pipe.bronze_schema)
     assert bronze.groupBy("batchID").count().orderBy("batchID").collect() == [
         (b, n) for b, n in [("1", 7), ("2", 3), ("3", 3)]
     ]
-    assert zones.read(ERROR, "colors", pipe.error_schema).count() == 6
-    assert zones.read(STAGE, "colors", pipe.stage_schema).count() == 0
+    assert zones.read(ERROR, pipe.place, pipe.error_schema).count() == 6
+    assert zones.read(STAGE, pipe.place, pipe.stage_schema).count() == 0
     silver = sorted((r.ColorID, r.ColorName, r.batchID) for r in pipe.silver().collect())
     assert silver == [(1, "Red", "1"), (2, "Green", "2"), (7, "Yellow", "2")]
     statuses = [t.TaskStatus for t in task_audit(pipe.audit.events()).collect()]
     assert statuses.count("Task Completed") == 3 * 6 + 4 + 6
 
 
+@pytest.mark.parametrize("task", TASKS)
+def test_load_lost_in_any_task_is_resumed(spark, monkeypatch, task):
+    pipe = _pipeline(spark, COLOR_SPEC, COLOR_RULES)
+    source = _source(spark)
+    pipe.run_all(source, [1], refresh_audit=False)
+    audited = pipe.audit.task
+
+    @contextmanager
+    def lost(job_id, kind, load_id):
+        with audited(job_id, kind, load_id) as handle:
+            yield handle
+            if kind == task:  # its rows are written, its end isn't recorded yet
+                raise OSError("executor lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipe.audit, "task", lost)
+        with pytest.raises(OSError, match="lost"):
+            pipe.run_load(source, 2)
+    pipe.resume_load(source, 2)
+    silver = sorted((r.ColorID, r.ColorName, r.batchID) for r in pipe.silver().collect())
+    assert silver == [(1, "Red", "1"), (2, "Green", "2"), (7, "Yellow", "2")]
+    done = [t for t in task_audit(pipe.audit.events()).collect() if t.TaskStatus == "Task Completed"]
+    assert len(done) == 12 and len({t.JobID for t in done}) == 2
+    assert sum(t.RowsIngested for t in done) == len(B1) + len(B2)
+
+
+def test_source_systems_stay_apart(spark, tmp_path):
+    catalog = SimpleNamespace(spec=lambda _: COLOR_SPEC, suite=lambda _: COLOR_RULES)
+    # made-up sources: the same keys mean other colors in the second system
+    for name, color in (("north", "Red"), ("south", "Green")):
+        rows = spark.createDataFrame([("1", color, JAN, 1)], "ColorID string, ColorName string, ValidFrom string, load_id bigint")
+        rows.write.parquet(f"{tmp_path}/{name}/colors")
+    connections = [
+        {"connname": "north", "conntype": "parquet", "conninfo": {"url": f"{tmp_path}/north"}},
+        {"connname": "south", "conntype": "mssql", "conninfo": {"url": f"{tmp_path}/south", "export": "parquet"}},
+        {"connname": "west", "conntype": "carrier pigeon", "conninfo": {}},
+    ]
+    zones = Zones(spark, f"{tmp_path}/zones")
+    systems = [("files", "north"), ("west", "west"), ("mssql", "south"), ("files", "unknown")]
+    loaded = load_systems(zones, catalog, "colors", connections, systems)
+    assert [r.ColorName for r in loaded["files", "north"].silver().collect()] == ["Red"]
+    assert [r.ColorName for r in loaded["mssql", "south"].silver().collect()] == ["Green"]
+    assert isinstance(loaded["west", "west"], ValueError) and isinstance(loaded["files", "unknown"], KeyError)
+    failed = [t for t in task_audit(read_events(zones)).collect() if t.TaskStatus == "Task Failed"]
+    assert sorted(t.TaskName for t in failed) == ["etl_ingest_files_colors", "etl_ingest_west_colors"]
+
+
 SUPPLIER_SPEC = TableSpec(
     "suppliers",
     (

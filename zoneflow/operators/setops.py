@@ -22,11 +22,6 @@ def bag_difference(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFr
     return a.select(*cols).exceptAll(b.select(*cols))
 
 
-def exclude_quarantined(batch: DataFrame, errors: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A batch minus its error rows, on ``columns`` (dictionary columns and batch)."""
-    return bag_difference(batch, errors, columns)
-
-
 def detect_changes(clean: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Clean rows minus the rows already held: new and edited rows remain.
 

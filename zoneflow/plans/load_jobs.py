@@ -7,6 +7,8 @@ not apply they run the per-load pipeline in a scratch folder instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from zoneflow.operators.dedup import latest_per_key
 from zoneflow.operators.merge import upsert_by_fingerprint as merge_fingerprints
 from zoneflow.operators.merge import upsert_by_key as merge_keys
 from zoneflow.operators.setops import detect_changes as bag_changes
-from zoneflow.operators.setops import exclude_quarantined as bag_exclude
 from zoneflow.plans.duckdb_text import double_cast, int_cast, timestamp_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
 from zoneflow.plans.pipeline import TablePipeline, source_loads
@@ -44,10 +45,12 @@ def quality_check_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exclude_quarantined(spark: SparkSession, root: str) -> DataFrame:
-    """Per load, bronze minus its error rows as a bag on dictionary columns."""
+    """Per load, the bronze rows that are not in the error zone: those that fail no row-level rule.
+
+    Equal rows fail the same rules, so this is bronze minus the error rows as a bag.
+    """
     h = _history(spark, root)
-    cols = [*h.spec.column_names, BATCH]
-    return bag_exclude(h.bronze, h.errors(cols), cols)
+    return h.clean.select(*h.spec.column_names, BATCH)
 
 
 def _pipeline_run(spark: SparkSession, root: str, table: str = INVOICE_LINES, upto: int | None = None):
@@ -158,6 +161,42 @@ def upsert_by_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return merge_fingerprints(target, source).select(*content, FINGERPRINT)
 
 
+REFERENCES = (
+    (INVOICE_LINES, "StockItemID", STOCK_ITEMS),
+    (STOCK_LEVELS, "StockItemID", STOCK_ITEMS),
+    (STOCK_ITEMS, "SupplierID", SUPPLIERS),
+    (STOCK_ITEMS, "ColorID", COLORS),
+    (DELIVERY_LOG, "InvoiceID", INVOICE_LINES),
+)
+
+
+def orphaned_references(spark: SparkSession, root: str) -> DataFrame:
+    """Values in silver that refer to a row which the silver table they point to lacks.
+
+    ``landed`` tells whether such a row ever came: then a rule or a failed load
+    keeps it out of silver; else the source never sent it.
+    """
+    cat = SourceCatalog(spark, root)
+    silver = {}
+    for table in {t for reference in REFERENCES for t in (reference[0], reference[2])}:
+        h = cat.history(table)
+        silver[table] = h.silver() if h.replayable else _pipeline_run(spark, root, table).silver()
+    parts = []
+    for table, column, target in REFERENCES:
+        value = F.col(column).cast("long").alias("value")
+        held = silver[table].select(value).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
+        lost = held.join(silver[target].select(value).distinct(), "value", "left_anti")
+        typed = text_to_type(F.col(column), cat.spec(target).types[column]).cast("long")
+        came = cat.table(target).select(typed.alias("value")).distinct().withColumn("came", F.lit(True))
+        parts.append(
+            lost.join(came, "value", "left").select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows",
+                F.coalesce("came", F.lit(False)).alias("landed"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def late_edit_report(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines re-landed with an edit time older than the previous version's."""
     h = _history(spark, root)

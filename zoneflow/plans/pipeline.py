@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow.functions.fingerprint import FINGERPRINT, row_fingerprint
+from zoneflow.operators.audit import COMPLETED, task_name
 from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.dictionary import TableSpec, project_dictionary
 from zoneflow.operators.merge import DuplicateSourceKeyError, upsert_by_fingerprint, upsert_by_key
@@ -42,11 +43,13 @@ from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import bag_difference_all
 from zoneflow.plans.history import LOAD, dedup_landing
 from zoneflow.sources.auditlog import AuditLog, refresh_audit_tables
+from zoneflow.sources.landing import find_connection, read_source
 from zoneflow.sources.zones import Zones, checkpoint_root
 
 LANDING, TEMP, BRONZE, ERROR, STAGE, SILVER, REPORT = "landing", "temp", "bronze", "error", "stage", "silver", "report"
 ZONES = (LANDING, TEMP, BRONZE, ERROR, STAGE, SILVER)
 STAGE_HISTORY = "stage_history"
+TASKS = ("ingest", "removeduplicate", "schemaenforcement", "dataqcheck", "stagecleanseddata", "loadsilvertable")
 
 
 class LoadStopped(RuntimeError):
@@ -111,8 +114,10 @@ class TablePipeline:
         extra = [T.StructField(FINGERPRINT, T.StringType())] if self.keyless else []
         return T.StructType(list(self.spec.schema.fields) + extra + [T.StructField(BATCH, T.StringType())])
 
-    def _name(self) -> str:
-        return self.spec.name
+    @property
+    def place(self) -> str:
+        """The table's name in every zone: equal names from two source systems stay apart."""
+        return f"{self.source_type}/{self.source_system}/{self.spec.name}"
 
     # -- the six tasks ----------------------------------------------------------
 
@@ -121,20 +126,20 @@ class TablePipeline:
         with self.audit.task(job_id, "ingest", load_id) as t:
             rows = source.where(F.col(LOAD) == F.lit(load_id))
             landed = project_dictionary(rows, self.spec).withColumn(LOAD, F.lit(load_id).cast("long"))
-            n = self.zones.overwrite(landed, LANDING, self._name())
+            n = self.zones.overwrite(landed, LANDING, self.place)
             t.done("RowsIngested", n)
         return n
 
     def deduplicate(self, load_id: int, job_id: str, landing_schema: T.StructType) -> int:
         with self.audit.task(job_id, "removeduplicate", load_id) as t:
-            landed = self.zones.read(LANDING, self._name(), landing_schema)
+            landed = self.zones.read(LANDING, self.place, landing_schema)
             seen = Observation()
             kept = self.zones.overwrite(
                 dedup_landing(landed.observe(seen, F.count(F.lit(1)).alias("rows")), self.spec).select(
                     *landing_schema.fieldNames()
                 ),
                 TEMP,
-                self._name(),
+                self.place,
             )
             rejected = int(seen.get["rows"]) - kept
             t.done("RowsRejected", rejected)
@@ -142,34 +147,34 @@ class TablePipeline:
 
     def enforce_schema(self, load_id: int, job_id: str, landing_schema: T.StructType) -> int:
         with self.audit.task(job_id, "schemaenforcement", load_id) as t:
-            temp = self.zones.read(TEMP, self._name(), landing_schema)
+            temp = self.zones.read(TEMP, self.place, landing_schema)
             bronze = conform(temp, self.spec, LOAD).select(*self.bronze_schema.fieldNames())
-            n = self.zones.replace_batch(bronze, BRONZE, self._name(), str(load_id))
+            n = self.zones.replace_batch(bronze, BRONZE, self.place, str(load_id))
             t.done("RowsUpserted", n)
         return n
 
     def quality_check(self, load_id: int, job_id: str) -> int:
         with self.audit.task(job_id, "dataqcheck", load_id) as t:
-            bronze = self.zones.read_batch(BRONZE, self._name(), self.bronze_schema, str(load_id))
+            bronze = self.zones.read_batch(BRONZE, self.place, self.bronze_schema, str(load_id))
             # flagged once, read by both the error write and the report
             flagged = flag_violations(bronze, self.rules, group_by=[BATCH]).persist()
             try:
                 errors = quarantine_rows(flagged, self.rules, self.bronze_schema.fieldNames())
-                n = self.zones.replace_batch(errors, ERROR, self._name(), str(load_id))
-                self.zones.replace_batch(quality_report(flagged, self.rules, [BATCH]), REPORT, self._name(), str(load_id))
+                n = self.zones.replace_batch(errors, ERROR, self.place, str(load_id))
+                self.zones.replace_batch(quality_report(flagged, self.rules, [BATCH]), REPORT, self.place, str(load_id))
             finally:
                 flagged.unpersist()
             t.done("RowsRejected", n)
         return n
 
     def _silver(self) -> DataFrame:
-        return self.zones.read(SILVER, self._name(), self.silver_schema)
+        return self.zones.read(SILVER, self.place, self.silver_schema)
 
     def stage_changes(self, load_id: int, job_id: str) -> int:
         with self.audit.task(job_id, "stagecleanseddata", load_id) as t:
             cols = [*self.spec.column_names, BATCH]
-            bronze = self.zones.read_batch(BRONZE, self._name(), self.bronze_schema, str(load_id))
-            errors = self.zones.read_batch(ERROR, self._name(), self.error_schema, str(load_id))
+            bronze = self.zones.read_batch(BRONZE, self.place, self.bronze_schema, str(load_id))
+            errors = self.zones.read_batch(ERROR, self.place, self.error_schema, str(load_id))
             current = self._silver().select(*self.spec.column_names)
             if self.spec.keys:
                 # only silver rows sharing a key with the batch can equal one of its rows;
@@ -183,16 +188,16 @@ class TablePipeline:
             staged = bag_difference_all(bronze, [errors, current], self.spec.column_names).withColumn(
                 BATCH, F.lit(str(load_id))
             )
-            n = self.zones.overwrite(staged.select(*cols), STAGE, self._name())
+            n = self.zones.overwrite(staged.select(*cols), STAGE, self.place)
             if self.keep_stage_history:
-                kept = self.zones.read(STAGE, self._name(), self.stage_schema)
-                self.zones.replace_batch(kept, STAGE_HISTORY, self._name(), str(load_id))
+                kept = self.zones.read(STAGE, self.place, self.stage_schema)
+                self.zones.replace_batch(kept, STAGE_HISTORY, self.place, str(load_id))
             t.done("RowsUpserted", n)
         return n
 
     def load_silver(self, load_id: int, job_id: str) -> int:
         with self.audit.task(job_id, "loadsilvertable", load_id) as t:
-            stage = self.zones.read(STAGE, self._name(), self.stage_schema)
+            stage = self.zones.read(STAGE, self.place, self.stage_schema)
             staged = stage.withColumn(BATCH, F.lit(str(load_id)))
             n = self._count_and_check(stage)
             if n == 0:
@@ -200,10 +205,10 @@ class TablePipeline:
                 return 0
             if self.keyless:
                 staged = row_fingerprint(staged, self.spec.column_names).select(*self.silver_schema.fieldNames())
-            if not self.zones.exists(SILVER, self._name()):
+            if not self.zones.exists(SILVER, self.place):
                 if self.keyless:
                     staged = staged.dropDuplicates([FINGERPRINT])
-                self.zones.replace_table(staged, SILVER, self._name(), self.spec.partition_by)
+                self.zones.replace_table(staged, SILVER, self.place, self.spec.partition_by)
             elif not (self.spec.partition_by and self._merge_touched_partitions(staged)):
                 target = self._silver()
                 merged = (
@@ -211,7 +216,7 @@ class TablePipeline:
                     if self.keyless
                     else upsert_by_key(target, staged, self.spec.keys)
                 )
-                self.zones.replace_table(merged, SILVER, self._name(), self.spec.partition_by)
+                self.zones.replace_table(merged, SILVER, self.place, self.spec.partition_by)
                 self.last_merge = "whole table"
             t.done("RowsUpserted", n)
         return n
@@ -245,7 +250,7 @@ class TablePipeline:
             if not touched.join(checked.select(*parts).distinct(), same, "left_anti").isEmpty():
                 return False
             count = touched.count()
-            self.zones.replace_partitions(checked, SILVER, self._name(), parts)
+            self.zones.replace_partitions(checked, SILVER, self.place, parts)
             self.last_merge = f"{count} partitions"
         finally:
             touched.unpersist()
@@ -273,6 +278,17 @@ class TablePipeline:
 
     # -- runs ---------------------------------------------------------------
 
+    def open_source(self, connections: Sequence[dict]) -> DataFrame:
+        """The table as its source system holds it, read through the connection named after the system.
+
+        A system that has no connection or can't be read is audited as a failed ingest.
+        """
+        try:
+            return read_source(self.spark, find_connection(connections, self.source_system), self.spec.name)
+        except Exception as err:
+            with self.audit.task(self.new_job_id(), "ingest", None):
+                raise err
+
     def run_load(self, source: DataFrame, load_id: int, job_id: str | None = None, stop_after: str | None = None,
                  start_at: str | None = None) -> str:
         """Run one load through the six tasks. Returns the job id.
@@ -283,28 +299,45 @@ class TablePipeline:
         """
         job_id = job_id or self.new_job_id()
         schema = self.landing_schema(source)
-        steps = [
-            ("ingest", lambda: self.ingest(source, load_id, job_id)),
-            ("removeduplicate", lambda: self.deduplicate(load_id, job_id, schema)),
-            ("schemaenforcement", lambda: self.enforce_schema(load_id, job_id, schema)),
-            ("dataqcheck", lambda: self.quality_check(load_id, job_id)),
-            ("stagecleanseddata", lambda: self.stage_changes(load_id, job_id)),
-            ("loadsilvertable", lambda: self.load_silver(load_id, job_id)),
-        ]
-        started = start_at is None
+        steps = {
+            "ingest": lambda: self.ingest(source, load_id, job_id),
+            "removeduplicate": lambda: self.deduplicate(load_id, job_id, schema),
+            "schemaenforcement": lambda: self.enforce_schema(load_id, job_id, schema),
+            "dataqcheck": lambda: self.quality_check(load_id, job_id),
+            "stagecleanseddata": lambda: self.stage_changes(load_id, job_id),
+            "loadsilvertable": lambda: self.load_silver(load_id, job_id),
+        }
         try:
-            for kind, step in steps:
-                if not started:
-                    started = kind == start_at
-                    if not started:
-                        continue
-                step()
+            for kind in TASKS[TASKS.index(start_at or TASKS[0]) :]:
+                steps[kind]()
                 if stop_after == kind:
                     raise LoadStopped(f"stopped after {kind} of load {load_id}")
         finally:
             self.audit.flush()
         return job_id
 
+    def resume_load(self, source: DataFrame, load_id: int) -> str:
+        """Go on with a stopped load at the first task that it did not complete.
+
+        The load keeps its job, so each task counts once in the job's totals; the
+        stopped task stays as it was and its repetition is a new task. If the
+        table's latest job belongs to another load or is complete, the load
+        starts from the beginning, as the zones no longer hold its rows.
+        """
+        events = self.audit.events().where(
+            (F.col("SourceSystemName") == self.source_system)
+            & F.col("TaskName").isin([task_name(kind, self.source_type, self.spec.name) for kind in TASKS])
+        )
+        latest = events.agg(F.max_by(F.struct("JobID", LOAD), "EventTime").alias("job")).first()["job"]
+        if latest is None or latest[LOAD] != load_id:
+            return self.run_load(source, load_id)
+        completed = events.where((F.col("JobID") == latest["JobID"]) & (F.col("TaskStatus") == COMPLETED))
+        done = {r[0] for r in completed.select("TaskName").distinct().collect()}  # six at most
+        left = [kind for kind in TASKS if task_name(kind, self.source_type, self.spec.name) not in done]
+        if not left:
+            return self.run_load(source, load_id)
+        return self.run_load(source, load_id, latest["JobID"], start_at=left[0])
+
     def run_all(self, source: DataFrame, loads: Sequence[int] | None = None, refresh_audit: bool = True) -> list[tuple[int, str | None, str | None]]:
         """Run every load of ``source`` in ascending ``load_id``.
 
@@ -332,10 +365,10 @@ class TablePipeline:
 
     def staged_history(self) -> DataFrame:
         """Every load's staged rows (kept when ``keep_stage_history`` is set)."""
-        return self.zones.read(STAGE_HISTORY, self._name(), self.stage_schema)
+        return self.zones.read(STAGE_HISTORY, self.place, self.stage_schema)
 
     def errors(self) -> DataFrame:
-        return self.zones.read(ERROR, self._name(), self.error_schema)
+        return self.zones.read(ERROR, self.place, self.error_schema)
 
 
 def source_loads(source: DataFrame) -> list[int]:

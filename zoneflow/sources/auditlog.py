@@ -81,14 +81,15 @@ class AuditLog:
             self._append(rows)
 
     def _append(self, rows: list[tuple]) -> None:
-        # one folder per table, so that tables loaded concurrently never share an output folder
+        # one folder per system and table, so that tables loaded concurrently never share an output folder
         df = self.zones.spark.createDataFrame(rows, EVENT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.zones.path(AUDIT_ZONE, EVENTS_TABLE)}/source={self.table}")
+        source = f"{self.source_type}.{self.source_system}.{self.table}"
+        df.coalesce(1).write.mode("append").parquet(f"{self.zones.path(AUDIT_ZONE, EVENTS_TABLE)}/source={source}")
 
     def _event(self, job_id, task_id, kind, status, counts, error, load_id) -> tuple:
         return (
             job_id, task_id, task_name(kind, self.source_type, self.table), self.source_system, self.table,
-            self.clock(), status, *counts, error, int(load_id),
+            self.clock(), status, *counts, error, load_id,
         )
 
     @contextmanager

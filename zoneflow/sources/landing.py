@@ -6,7 +6,8 @@ table or collection; the landing task then keeps the dictionary's columns as
 delivered. Connector libraries (for example a document-store or a JDBC
 driver) must be on the cluster's classpath; credentials are taken from the
 environment variable named in ``conninfo["password_env"]`` when given, never
-stored with the connection.
+stored with the connection. A system that delivers exports instead of answering
+queries names their format in ``conninfo["export"]``; ``url`` is then their folder.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ def reader_options(connection: dict[str, Any], table: str) -> tuple[str, dict[st
         raise ValueError(f"unsupported connection type {kind!r}")
     info = dict(connection.get("conninfo") or {})
     fmt = FORMATS[kind]
+    if info.get("export"):
+        return info["export"], {}, f"{info['url'].rstrip('/')}/{table}"
     opts: dict[str, str] = {}
     password = os.environ.get(info["password_env"]) if info.get("password_env") else None
     if fmt == "mongodb":
