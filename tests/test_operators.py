@@ -6,6 +6,7 @@ from zoneflow.operators.audit import job_audit, task_audit
 from zoneflow.operators.dedup import latest_per_key, least_row_per_key
 from zoneflow.operators.merge import merge_insert_only, merge_update_columns, upsert_by_fingerprint, upsert_by_key
 from zoneflow.operators.quality import quality_report, quarantine_rows, unexpected_values
+from zoneflow.operators.references import orphaned_values
 from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import bag_difference
 from zoneflow.operators.conform import fill_null_defaults
@@ -188,3 +189,13 @@ def test_bag_difference_all_equals_chained_differences(spark):
     chained = sorted((r.v is None, r.v) for r in bag_difference(bag_difference(a, b1, ["v"]), b2, ["v"]).collect())
     combined = sorted((r.v is None, r.v) for r in bag_difference_all(a, [b1, b2], ["v"]).collect())
     assert combined == chained == [(False, 1), (False, 3)]
+
+
+def test_orphaned_values(spark):
+    # made-up lines and items: item 3 landed but isn't in silver, item 4 never came
+    lines = spark.createDataFrame([(1,), (3,), (3,), (4,), (None,)], "item int")
+    items = spark.createDataFrame([(1,), (2,), (None,)], "item bigint")
+    landed = spark.createDataFrame([("1",), ("2",), ("03",), ("x",), (None,)], "item string")
+    typed = F.expr("try_cast(item AS int)")
+    got = sorted(tuple(r) for r in orphaned_values(lines, "item", items, landed, typed).collect())
+    assert got == [(3, 2, True), (4, 1, False)]

@@ -19,6 +19,7 @@ from zoneflow.operators.dedup import dedup_by_fingerprint as content_dedup
 from zoneflow.operators.dedup import latest_per_key
 from zoneflow.operators.merge import upsert_by_fingerprint as merge_fingerprints
 from zoneflow.operators.merge import upsert_by_key as merge_keys
+from zoneflow.operators.references import orphaned_values
 from zoneflow.operators.setops import detect_changes as bag_changes
 from zoneflow.plans.duckdb_text import double_cast, int_cast, timestamp_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
@@ -180,20 +181,17 @@ def orphaned_references(spark: SparkSession, root: str) -> DataFrame:
     silver = {}
     for table in {t for reference in REFERENCES for t in (reference[0], reference[2])}:
         h = cat.history(table)
-        silver[table] = h.silver() if h.replayable else _pipeline_run(spark, root, table).silver()
+        if h.replayable:
+            silver[table] = h.silver()
+        elif not h.spec.keys:  # each clean content once
+            silver[table] = h.clean.select(*h.spec.column_names).distinct()
+        else:
+            silver[table] = _pipeline_run(spark, root, table).silver()
     parts = []
     for table, column, target in REFERENCES:
-        value = F.col(column).cast("long").alias("value")
-        held = silver[table].select(value).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
-        lost = held.join(silver[target].select(value).distinct(), "value", "left_anti")
-        typed = text_to_type(F.col(column), cat.spec(target).types[column]).cast("long")
-        came = cat.table(target).select(typed.alias("value")).distinct().withColumn("came", F.lit(True))
-        parts.append(
-            lost.join(came, "value", "left").select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows",
-                F.coalesce("came", F.lit(False)).alias("landed"),
-            )
-        )
+        typed = text_to_type(F.col(column), cat.spec(target).types[column])
+        found = orphaned_values(silver[table], column, silver[target], cat.table(target), typed)
+        parts.append(found.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 
