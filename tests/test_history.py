@@ -1,12 +1,15 @@
 """The one-pass replay of all loads against a load-by-load brute-force model."""
 
 import json
+from collections import Counter
 
 import pytest
 
 from sample_data import data_dir
 from simulate import normalise, simulate, sort_key
+from zoneflow.operators.conform import conform
 from zoneflow.plans import load_jobs
+from zoneflow.plans.history import dedup_landing
 from zoneflow.sources.catalog import SourceCatalog
 
 TABLE = "invoice_line_landing"
@@ -97,3 +100,14 @@ def test_silver_as_of_the_middle_and_the_last_load(spark, small):
     last = load_jobs.silver_as_of_load(spark, small, growth[-1].load_id)
     assert last.exceptAll(load_jobs.load_silver(spark, small)).isEmpty() and last.count() == growth[-1].silver_rows
     assert load_jobs.silver_as_of_load(spark, small, growth[0].load_id - 1).isEmpty()
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_changes_of_the_last_load(spark, sample):
+    catalog = SourceCatalog(spark, data_dir(sample))
+    spec = catalog.spec("stock_item_landing")
+    rows = conform(dedup_landing(catalog.table(spec.name), spec), spec, batch_col=None).collect()
+    last = max(r.load_id for r in rows)
+    content = lambda r: tuple(r[c] for c in spec.column_names)
+    new, held = (Counter(content(r) for r in rows if (r.load_id == last) is now) for now in (True, False))
+    assert Counter(map(tuple, load_jobs.detect_changes(spark, data_dir(sample)).collect())) == new - held

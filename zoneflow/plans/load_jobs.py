@@ -115,14 +115,20 @@ def silver_lineage_by_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Stock-item rows of the last load that differ from every earlier row."""
+    """Stock-item rows of the last load that differ from every earlier row.
+
+    An equal earlier row has the same key, so earlier loads are first narrowed to
+    the last load's typed keys, two nulls being equal. That keeps or drops all
+    rows of a raw key, so their deduplication comes out the same.
+    """
     cat = SourceCatalog(spark, root)
     spec = cat.spec(STOCK_ITEMS)
-    landing = cat.table(STOCK_ITEMS)
-    last = landing.agg(F.max(LOAD)).scalar()
-    typed = conform(dedup_landing(landing, spec), spec, batch_col=None)
-    clean = typed.where(F.col(LOAD) == last)
-    current = typed.where(F.col(LOAD) < last)
+    earlier, last = _split_last(cat.table(STOCK_ITEMS))
+    key = spec.keys[0]
+    typed = text_to_type(F.col(key), spec.types[key])
+    keys = last.select(typed.alias("__key")).distinct()
+    held = earlier.join(keys, typed.eqNullSafe(F.col("__key")), "left_semi")
+    clean, current = (conform(dedup_landing(rows, spec), spec, batch_col=None) for rows in (last, held))
     return bag_changes(clean, current, spec.column_names)
 
 
