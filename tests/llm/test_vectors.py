@@ -42,6 +42,19 @@ def test_few_candidates_are_all_found(spark):
     assert neighbours.nearest(df.limit(0), df).count() == 0
 
 
+def test_ties_go_to_the_smaller_ids(spark):
+    pick = np.random.default_rng(4)
+    rows = pick.normal(size=(900, 16))
+    rows[pick.permutation(900)[:300]] = rows[0]  # made-up copies, many more than are asked for
+    copies = [k for k in range(900) if (rows[k] == rows[0]).all()]
+    order = pick.permutation(900).tolist()
+    df = spark.createDataFrame([(k, rows[k].tolist(), "") for k in order], "vec_id long, embedding array<double>, score string").coalesce(1)
+    asked = copies[:3] + copies[-1:]
+    found = neighbours.nearest(df, df.where(df["vec_id"].isin(asked))).orderBy("query_id", "rank").collect()
+    for q in asked:
+        assert [r["vec_id"] for r in found if r["query_id"] == q] == [k for k in copies if k != q][:10]
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)  # several blocks for a group
     rows = vectors().astype(np.float64)

@@ -34,6 +34,7 @@ TABLES, DIRECTIONS = 5, 4
 SAMPLE = 3000
 QUERIES_AT_ONCE = 4096
 ROWS_AT_ONCE = 2048
+PAIRS_AT_ONCE = 65536
 #: Each direction's slot is one lower, the same or one higher.
 STEPS = np.array(list(product((-1, 0, 1), repeat=DIRECTIONS)))
 
@@ -96,6 +97,31 @@ def fit(sample: np.ndarray, k: int, recall: float, seed: int = 5) -> Hashes:
     return Hashes(hashes.directions, offsets, int(visits[int(recall * (len(visits) - 1))]) + 1)
 
 
+def _closest(queries: np.ndarray, rows: np.ndarray, names: np.ndarray, far: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query, row, distance) of each query's ``k`` nearest ids; of equally far ones the smaller ids.
+
+    ``far`` are distances as ``distances`` gives them, infinite for rows that do not count.
+    """
+    last = min(k + len(names) - len(np.unique(names)), far.shape[1]) - 1  # so many rows hold k ids
+    reach = np.partition(far, last, axis=1)[:, last]
+    # rounding may part equal distances: by the error that cancelled squares leave
+    largest = (queries**2).sum(1) + (rows**2).sum(1).max()
+    q, v = np.nonzero((far**2 <= (reach**2 + 1e-12 * largest)[:, None]) & np.isfinite(far))
+    exact = np.concatenate(
+        [np.zeros(0), *(np.sqrt(((queries[q[a : a + PAIRS_AT_ONCE]] - rows[v[a : a + PAIRS_AT_ONCE]]) ** 2).sum(1)) for a in range(0, len(q), PAIRS_AT_ONCE))]
+    )
+
+    def take(kept: np.ndarray) -> None:
+        nonlocal q, v, exact
+        q, v, exact = q[kept], v[kept], exact[kept]
+
+    take(np.lexsort([exact, names[v], q]))
+    take(np.flatnonzero(np.concatenate([[True], (q[1:] != q[:-1]) | (names[v[1:]] != names[v[:-1]])])[: len(q)]))  # once for each id
+    take(np.lexsort([names[v], exact, q]))
+    take(np.flatnonzero(np.arange(len(q)) - np.searchsorted(q, q) < k))
+    return q, v, exact
+
+
 def _search(vectors: DataFrame, hashes: Hashes, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """The ``k`` best candidates for each query in each block of ``vectors``."""
     sent = vectors.sparkSession.sparkContext.broadcast((hashes, ids, queries))
@@ -112,11 +138,7 @@ def _search(vectors: DataFrame, hashes: Hashes, ids: np.ndarray, queries: np.nda
                     candidate[candidate.sum(1) <= k] = True
                     candidate &= own[:, None] != names
                     far = np.where(candidate, distances(some, rows), np.inf)
-                    # a few more than k: they are ranked again by a sum without cancellation
-                    best = np.argpartition(far, min(2 * k, far.shape[1] - 1), axis=1)[:, : 2 * k]
-                    q, c = np.nonzero(np.isfinite(np.take_along_axis(far, best, axis=1)))
-                    v = best[q, c]
-                    exact = np.sqrt(((some[q] - rows[v]) ** 2).sum(1))
+                    q, v, exact = _closest(some, rows, names, far, k)
                     yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(names[v]), pa.array(exact)], ["query_id", "vec_id", "score"])
 
     return vectors.mapInArrow(run, "query_id long, vec_id long, score double")
