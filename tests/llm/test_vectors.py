@@ -73,5 +73,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert all(r["kept"] == (k == r["component_id"]) for k, r in found.items())
 
 
+def test_pairs_within_a_crowded_topic_are_found(spark):
+    """Made-up vectors that share a topic (a cosine of about 0.7), with lone pairs that just reach 0.9."""
+    pick = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic = unit(pick.normal(size=64))
+    across = lambda x: unit(x - (x @ topic)[:, None] * topic)
+    own = across(pick.normal(size=(5000, 64)))
+    aside = pick.normal(size=(500, 64))
+    aside = across(aside - (aside * own[:500]).sum(1)[:, None] * own[:500])
+    own[500:1000] = unit(0.69 * own[:500] + np.sqrt(1 - 0.69**2) * aside)
+    rows = np.sqrt(0.7) * topic + np.sqrt(0.3) * own
+    near = (rows[:500] * rows[500:1000]).sum(1) >= 0.9
+    assert near.sum() > 450
+    df = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["component_id"] for r in embedding_dedup.near_duplicates(df).collect()}
+    assert np.mean([found[k] == found[k + 500] for k in np.flatnonzero(near).tolist()]) >= 0.98
+
+
 def test_empty_table(spark):
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
