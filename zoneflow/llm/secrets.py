@@ -48,9 +48,19 @@ class Rule:
 
 
 _NAME = r"((?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)"
-#: Values assigned to telling names, cloud access keys, long hexadecimal
-#: strings, private key headers, and tokens with well-known prefixes.
+#: What stands between the lines of a key: line breaks, also escaped ones, quotes and the like.
+_GAP = r"(?:\\++[nrt]|[\s\"'>+,])++"
+#: A private key from its first line to its last, or as far as its lines of base64 go if the last is missing.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*+[A-Za-z0-9,-]++)*+(?:{_GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++(?:{_GAP}[A-Za-z0-9+/]++={{0,2}}+)?+)?+"
+)
+#: Private keys, values assigned to telling names, cloud access keys, long
+#: hexadecimal strings, and tokens with well-known prefixes. Private keys come
+#: first, as a mark inside one would hide where it ends.
 RULES = (
+    Rule("private_key", _PRIVATE_KEY),
     Rule(
         "assign",
         r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -61,7 +71,6 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("forge_token", r"gh[opsru]_[A-Za-z0-9]{36,}"),
 )
