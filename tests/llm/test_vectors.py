@@ -35,6 +35,18 @@ def test_neighbours_reach_their_recall_with_exact_scores(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_no_neighbour_is_missed(spark):
+    pick = np.random.default_rng(8)
+    rows = [pick.normal(size=24) for k in range(3000)]
+    df = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(df, df.where("vec_id % 15 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for q in range(0, 3000, 15):
+        alike = [k for k in range(3000) if k != q and len(rows[k]) == len(rows[q])]
+        assert found[q] == sorted(alike, key=lambda k: np.linalg.norm(rows[k] - rows[q]))[:10]
+
+
 def test_few_candidates_are_all_found(spark):
     df = spark.createDataFrame([(k, [float(k), 1.0], "") for k in range(4)] + [(2, [2.0, 1.0], "")], SCHEMA)
     found = neighbours.nearest(df, df.where("vec_id = 0")).orderBy("rank").collect()

@@ -10,7 +10,7 @@ folder of ``documents``, ``conversations`` and ``embeddings`` tables.
 * ``chat`` -- chat formatting with a loss mask
 * ``substrings`` -- removal of repeated passages
 * ``language_model`` -- n-gram language-model scores
-* ``neighbours`` -- approximate nearest neighbours
+* ``neighbours`` -- nearest neighbours
 * ``embedding_dedup`` -- near-duplicate vectors
 * ``secrets`` -- credential scans
 """

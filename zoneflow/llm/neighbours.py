@@ -1,27 +1,15 @@
-"""Approximate nearest neighbours by multiprobe p-stable hashing.
-
-A hash projects a vector on a few random directions and cuts each line into
-slots; close vectors share slots more often than distant ones. A query visits
-its own bucket in each table and then perturbed ones, in which some slots are
-replaced by adjacent ones, in the order in which they are likely to succeed:
-the nearer the query lies to the borders that a bucket is beyond, the earlier.
-Candidates of all tables are ranked by their exact distance.
-
-Queries go in blocks of bounded size to all tasks, and each task keeps the best
-of each block of vectors for every query. No bucket is ever gathered in one
-place, so copies of one vector do no harm. A query that finds fewer than ``k``
-candidates in a block is compared with the whole block, so nothing is missing
-from small tables.
-
-Slot width and number of visits are fitted on a bounded sample of the vectors:
-visits go on until the sample's own neighbours are found with ``recall``.
+"""Nearest neighbours by exact distances, in blocks.
+
+Queries go in blocks of bounded size to all tasks. Each task compares them with
+its vectors block by block and keeps the best of each block for every query; the
+best of these are the result. So nothing is missed and no group of copies is ever
+gathered in one place, while cost grows with queries times vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice, product
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +18,10 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.vectors import matrix, usable
 
-TABLES, DIRECTIONS = 5, 4
 SAMPLE = 3000
 QUERIES_AT_ONCE = 4096
 ROWS_AT_ONCE = 2048
 PAIRS_AT_ONCE = 65536
-#: Each direction's slot is one lower, the same or one higher.
-STEPS = np.array(list(product((-1, 0, 1), repeat=DIRECTIONS)))
-
-
-@dataclass(frozen=True)
-class Hashes:
-    """The tables' directions and offsets in units of the slot width, and the buckets to visit."""
-
-    directions: np.ndarray
-    offsets: np.ndarray
-    visits: int
-
-    def positions(self, vectors: np.ndarray) -> np.ndarray:
-        """Where vectors lie on each line: (tables, vectors, directions)."""
-        return np.einsum("nd,tdk->tnk", vectors, self.directions) + self.offsets[:, None]
-
-
-def visiting_order(position: np.ndarray) -> np.ndarray:
-    """For each query the rank of each of STEPS, most likely first."""
-    inside = position - np.floor(position)
-    beyond = np.stack([inside, np.zeros_like(inside), 1 - inside], axis=-1) ** 2  # distance to the border crossed
-    score = sum(beyond[:, k, STEPS[:, k] + 1] for k in range(DIRECTIONS))
-    return np.argsort(np.argsort(score, axis=1, kind="stable"), axis=1, kind="stable")
-
-
-def first_visit(hashes: Hashes, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """After how many visits each query meets each vector in some table; len(STEPS) if never."""
-    best = np.full((len(queries), len(vectors)), len(STEPS), np.int16)
-    for q, v in zip(hashes.positions(queries), hashes.positions(vectors), strict=True):
-        rank = np.concatenate([visiting_order(q), np.full((len(q), 1), len(STEPS))], axis=1).astype(np.int16)
-        place, near = np.zeros(best.shape, np.int16), np.ones(best.shape, bool)
-        for k in range(DIRECTIONS):
-            step = np.floor(v[:, k])[None] - np.floor(q[:, k])[:, None]
-            near &= np.abs(step) <= 1
-            place = place * 3 + (np.clip(step, -1, 1) + 1).astype(np.int16)
-        best = np.minimum(best, np.take_along_axis(rank, np.where(near, place, len(STEPS)), axis=1))
-    return best
 
 
 def distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -79,24 +29,6 @@ def distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def fit(sample: np.ndarray, k: int, recall: float, seed: int = 5) -> Hashes:
-    """Hashes whose visits find ``recall`` of the ``k`` nearest neighbours within ``sample``."""
-    pick = np.random.default_rng(seed)
-    directions = pick.normal(size=(TABLES, sample.shape[1], DIRECTIONS))
-    offsets = pick.random((TABLES, DIRECTIONS))
-    asked = sample[: max(1, len(sample) // 10)]
-    far = distances(asked, sample)
-    far[np.arange(len(asked)), np.arange(len(asked))] = np.inf
-    near = np.argsort(far, axis=1)[:, : min(k, len(sample) - 1)]
-    reach = np.take_along_axis(far, near, axis=1)
-    width = 1.5 * float(np.median(reach)) if reach.size else 0.0
-    hashes = Hashes(directions / (width or 1.0), offsets, len(STEPS))
-    if not reach.size:
-        return hashes
-    visits = np.sort(np.take_along_axis(first_visit(hashes, asked, sample), near, axis=1), axis=None)
-    return Hashes(hashes.directions, offsets, int(visits[int(recall * (len(visits) - 1))]) + 1)
-
-
 def _closest(queries: np.ndarray, rows: np.ndarray, names: np.ndarray, far: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query, row, distance) of each query's ``k`` nearest ids; of equally far ones the smaller ids.
 
@@ -122,31 +54,26 @@ def _closest(queries: np.ndarray, rows: np.ndarray, names: np.ndarray, far: np.n
     return q, v, exact
 
 
-def _search(vectors: DataFrame, hashes: Hashes, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    """The ``k`` best candidates for each query in each block of ``vectors``."""
-    sent = vectors.sparkSession.sparkContext.broadcast((hashes, ids, queries))
+def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """The ``k`` nearest rows to each query in each block of ``vectors``."""
+    sent = vectors.sparkSession.sparkContext.broadcast((ids, queries))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, queries = sent.value
+        ids, queries = sent.value
         for whole in batches:
             for at in range(0, len(whole), ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 names, rows = batch.column(0).to_numpy(), matrix(batch.column(1))
                 for low in range(0, len(queries), 512):
                     some, own = queries[low : low + 512], ids[low : low + 512]
-                    candidate = first_visit(hashes, some, rows) < hashes.visits
-                    candidate[candidate.sum(1) <= k] = True
-                    candidate &= own[:, None] != names
-                    far = np.where(candidate, distances(some, rows), np.inf)
+                    far = np.where(own[:, None] != names, distances(some, rows), np.inf)
                     q, v, exact = _closest(some, rows, names, far, k)
                     yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(names[v]), pa.array(exact)], ["query_id", "vec_id", "score"])
 
     return vectors.mapInArrow(run, "query_id long, vec_id long, score double")
 
 
-def nearest(
-    df: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.97, vec_id: str = "vec_id", vector: str = "embedding"
-) -> DataFrame:
+def nearest(df: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows of ``df`` for each row of ``queries``: query_id, rank, vec_id, score.
 
     Both tables have integer ids and vectors; a query never finds rows with its
@@ -158,19 +85,14 @@ def nearest(
     clean = lambda t: t.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector")).where(
         F.col("vec_id").isNotNull() & usable(F.col("vector"))
     )
-    sample = [r[0] for r in clean(df).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()]
-    if not sample:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sizes = [len(v) for v in sample]
-    size = max(sorted(set(sizes)), key=sizes.count)
-    hashes = fit(np.array([v for v in sample if len(v) == size], np.float64), k, recall)
-    vectors, asked = (clean(t).where(F.size("vector") == size) for t in (df, queries))
-
     found = spark.createDataFrame([], "query_id long, vec_id long, score double")
-    rows = asked.dropDuplicates(["vec_id"]).toLocalIterator()
+    sizes = [r[0] for r in clean(df).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select(F.size("vector")).collect()]
+    size = max(sorted(set(sizes)), key=sizes.count, default=0)
+    vectors, asked = (clean(t).where(F.size("vector") == size) for t in (df, queries))
+    rows = asked.groupBy("vec_id").agg(F.min("vector").alias("vector")).toLocalIterator()
     while block := list(islice(rows, QUERIES_AT_ONCE)):
         ids = np.array([r["vec_id"] for r in block], np.int64)
-        found = found.union(_search(vectors, hashes, ids, np.array([r["vector"] for r in block], np.float64), k))
+        found = found.union(_search(vectors, ids, np.array([r["vector"] for r in block], np.float64), k))
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
