@@ -35,9 +35,9 @@ def test_neighbours_reach_their_recall_with_exact_scores(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
-def test_no_neighbour_is_missed(spark):
+def test_each_length_finds_its_own_neighbours_exactly(spark):
     pick = np.random.default_rng(8)
-    rows = [pick.normal(size=24) for k in range(3000)]
+    rows = [pick.normal(size=24 if k % 10 else 8) for k in range(3000)]
     df = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
     found = {}
     for r in neighbours.nearest(df, df.where("vec_id % 15 = 0")).orderBy("query_id", "rank").collect():

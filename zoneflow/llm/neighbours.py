@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.vectors import matrix, usable
 
-SAMPLE = 3000
 QUERIES_AT_ONCE = 4096
 ROWS_AT_ONCE = 2048
 PAIRS_AT_ONCE = 65536
@@ -78,21 +77,21 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "vec_i
 
     Both tables have integer ids and vectors; a query never finds rows with its
     own id. ``score`` is the Euclidean distance; ties go to the smaller id.
-    Vectors without a direction, rows without an id, and vectors whose length is
-    not that of most of the sample take no part. Repeated rows of one id count once.
+    Vectors without a direction and rows without an id take no part, and vectors
+    of different lengths are never compared. Repeated rows of one id count once.
     """
     spark = df.sparkSession
     clean = lambda t: t.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector")).where(
         F.col("vec_id").isNotNull() & usable(F.col("vector"))
     )
+    vectors = clean(df)
     found = spark.createDataFrame([], "query_id long, vec_id long, score double")
-    sizes = [r[0] for r in clean(df).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select(F.size("vector")).collect()]
-    size = max(sorted(set(sizes)), key=sizes.count, default=0)
-    vectors, asked = (clean(t).where(F.size("vector") == size) for t in (df, queries))
-    rows = asked.groupBy("vec_id").agg(F.min("vector").alias("vector")).toLocalIterator()
+    rows = clean(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")).toLocalIterator()
     while block := list(islice(rows, QUERIES_AT_ONCE)):
-        ids = np.array([r["vec_id"] for r in block], np.int64)
-        found = found.union(_search(vectors, ids, np.array([r["vector"] for r in block], np.float64), k))
+        for size in sorted({len(r["vector"]) for r in block}):  # one for each model's vectors
+            asked = [r for r in block if len(r["vector"]) == size]
+            ids, own = np.array([r["vec_id"] for r in asked], np.int64), np.array([r["vector"] for r in asked], np.float64)
+            found = found.union(_search(vectors.where(F.size("vector") == size), ids, own, k))
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
