@@ -13,4 +13,7 @@ folder of ``documents``, ``conversations`` and ``embeddings`` tables.
 * ``neighbours`` -- nearest neighbours
 * ``embedding_dedup`` -- near-duplicate vectors
 * ``secrets`` -- credential scans
+* ``centroids`` -- clustering vectors around centroids
+* ``url_filter`` -- allowing and blocking pages by URL
+* ``hard_negatives`` -- mining hard negatives for training on vectors
 """

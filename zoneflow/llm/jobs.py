@@ -6,12 +6,14 @@ instead of texts, so two runs can be compared without moving the corpus.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bpe, embedding_dedup, language_model, mixing, neighbours, secrets, simhash, substrings, toxicity
+from zoneflow.llm import bpe, centroids, embedding_dedup, language_model, mixing, neighbours, secrets, simhash, substrings, toxicity
+from zoneflow.llm.storage import materialise
 from zoneflow.sources.catalog import table_path
 
 
@@ -111,3 +113,16 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of the documents outside the held-out seventh."""
     scored = language_model.score(read(spark, folder, "documents"), learn=~held_out(7, 2))
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster of eight, with its squared distance, the sums of these and the centroid's digest."""
+    found, middles = centroids.cluster(read(spark, folder, "embeddings"), k=8, rounds=10, seed=3)
+    found = materialise(found, "clusters")
+    sums = {r["cluster"]: r["total"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}  # eight at most
+    about = [
+        (number, total, sum(sums.values()), hashlib.sha256(",".join(map(str, middles[number])).encode()).hexdigest())
+        for number, total in sums.items()
+    ]
+    told = spark.createDataFrame(about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(told), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

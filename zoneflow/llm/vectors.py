@@ -18,3 +18,17 @@ def matrix(column: pa.Array) -> np.ndarray:
     """A list column, whose lists are equally long, as a matrix in double precision."""
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
+
+
+#: Whole components stay below this, so that squares and products of any two vectors of up to 256 components fit a long.
+LARGEST = 2**27
+
+
+def whole_components(vector: Column, scale: int) -> Column:
+    """``floor(scale * x)`` of each component, in double precision.
+
+    Null where the vector or a component is null, not finite, or too large (``LARGEST``).
+    """
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) >= LARGEST)
+    return F.when(~F.exists(scaled, bad), F.transform(scaled, lambda x: F.floor(x).cast("int")))
