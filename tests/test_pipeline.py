@@ -51,6 +51,7 @@ def test_colors_three_loads(spark):
     source = _source(spark)
     outcomes = pipe.run_all(source)
     assert [e for _, _, e in outcomes] == [None, None, None]
+    assert len(pipe.current.table.current().parts) == 2
 
     tasks = task_audit(pipe.audit.events()).collect()
     assert all(t.TaskStatus == "Task Completed" for t in tasks) and len(tasks) == 18
@@ -76,16 +77,15 @@ def test_colors_three_loads(spark):
     assert silver == [(1, "Red", "1"), (2, "Green", "2"), (7, "Yellow", "2")]
     # the updated row moved partition; the old partition holds no stale copy
     assert pipe.silver().count() == 3
-    assert pipe.last_merge == "2 partitions"
 
 
-def test_partition_emptied_by_a_move_is_rewritten(spark):
+def test_partition_emptied_by_a_move_is_gone(spark):
     pipe = _pipeline(spark, COLOR_SPEC, COLOR_RULES)
     # made-up rows: the only row of the January partition moves to February
     rows = [("1", "Red", JAN, 1), ("2", "Green", FEB, 1), ("1", "Red", FEB, 2)]
     source = spark.createDataFrame(rows, "ColorID string, ColorName string, ValidFrom string, load_id bigint")
     pipe.run_all(source)
-    assert pipe.last_merge == "whole table"
+    assert list(pipe.current.table.current().parts) == ['{"ValidFrom":"2024-02-01T00:00:00.000Z"}']
     got = sorted((r.ColorID, str(r.ValidFrom), r.batchID) for r in pipe.silver().collect())
     assert got == [(1, "2024-02-01 00:00:00", "2"), (2, "2024-02-01 00:00:00", "1")]
 

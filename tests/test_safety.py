@@ -15,16 +15,17 @@ from zoneflow.streaming.loads import quality_counts_stream
 
 def test_failed_rewrite_leaves_the_table(spark):
     zones = Zones(spark, scratch_folder(spark, "safety"))
+    table = zones.published("silver", "t")
     broken = spark.range(4).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("lost")).cast("long")).alias("id"))
     with pytest.raises(Exception, match="lost"):
-        zones.replace_table(broken, "silver", "t")
+        table.publish(broken)
     assert not zones.exists("silver", "t")
-    zones.replace_table(spark.range(2), "silver", "t")
+    table.publish(spark.range(2))
     with pytest.raises(Exception, match="lost"):
-        zones.replace_table(broken, "silver", "t")
+        table.publish(broken)
     assert zones.read("silver", "t").count() == 2
     for _ in range(3):  # a plan may read the table that it rewrites
-        zones.replace_table(zones.read("silver", "t").union(spark.range(1)), "silver", "t")
+        table.publish(zones.read("silver", "t").union(spark.range(1)))
     assert zones.read("silver", "t").count() == 5
 
 

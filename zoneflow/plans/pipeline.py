@@ -26,25 +26,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.functions.fingerprint import FINGERPRINT, row_fingerprint
+from zoneflow.functions.fingerprint import FINGERPRINT
 from zoneflow.operators.audit import COMPLETED, task_name
 from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.dictionary import TableSpec, project_dictionary
-from zoneflow.operators.merge import DuplicateSourceKeyError, upsert_by_fingerprint, upsert_by_key
+from zoneflow.operators.merge import DuplicateSourceKeyError
 from zoneflow.operators.quality import quality_report, quarantine_rows
+from zoneflow.operators.replay import complete_key
 from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import bag_difference_all
 from zoneflow.plans.history import LOAD, dedup_landing
+from zoneflow.plans.silver import Silver, having_keys
 from zoneflow.sources.auditlog import AuditLog, refresh_audit_tables
 from zoneflow.sources.landing import find_connection, read_source
-from zoneflow.sources.zones import Zones, checkpoint_root
+from zoneflow.sources.zones import Zones
 
 LANDING, TEMP, BRONZE, ERROR, STAGE, SILVER, REPORT = "landing", "temp", "bronze", "error", "stage", "silver", "report"
 ZONES = (LANDING, TEMP, BRONZE, ERROR, STAGE, SILVER)
@@ -60,10 +61,9 @@ class LoadStopped(RuntimeError):
 class TablePipeline:
     """Everything needed to move loads of one table through the zones.
 
-    ``spec.partition_by`` partitions silver; with it, each merge rewrites only
-    the partitions the load touches.
+    ``spec.partition_by`` partitions silver; without it, silver lies in ranges of its
+    keys. Each merge rewrites only the parts that the load touches.
     ``keep_stage_history`` keeps every load's staged rows by batch.
-    ``last_merge`` tells how the latest merge was written.
     """
 
     zones: Zones
@@ -74,7 +74,6 @@ class TablePipeline:
     audit: AuditLog | None = None
     new_job_id: Callable[[], str] = field(default=lambda: str(uuid.uuid4()))
     keep_stage_history: bool = False
-    last_merge: str | None = None
 
     def __post_init__(self):
         if self.audit is None:
@@ -167,23 +166,25 @@ class TablePipeline:
             t.done("RowsRejected", n)
         return n
 
-    def _silver(self) -> DataFrame:
-        return self.zones.read(SILVER, self.place, self.silver_schema)
+    @property
+    def current(self) -> Silver:
+        return Silver(self.zones.published(SILVER, self.place), self.spec, self.silver_schema)
+
+    def clean_rows(self, keys: DataFrame | None = None, errors: DataFrame | None = None) -> DataFrame:
+        """Every load's rows that passed the suite, with ``batchID``; with ``keys``, only theirs."""
+        bronze, errors = self.zones.read(BRONZE, self.place, self.bronze_schema), self.errors() if errors is None else errors
+        if keys is not None:
+            bronze, errors = (having_keys(self.current.keyed(rows), keys) for rows in (bronze, errors))
+        return bag_difference_all(bronze, [errors], [*self.spec.column_names, BATCH])
 
     def stage_changes(self, load_id: int, job_id: str) -> int:
         with self.audit.task(job_id, "stagecleanseddata", load_id) as t:
             cols = [*self.spec.column_names, BATCH]
             bronze = self.zones.read_batch(BRONZE, self.place, self.bronze_schema, str(load_id))
             errors = self.zones.read_batch(ERROR, self.place, self.error_schema, str(load_id))
-            current = self._silver().select(*self.spec.column_names)
-            if self.spec.keys:
-                # only silver rows sharing a key with the batch can equal one of its rows;
-                # null-safe, since the bag difference treats two nulls as equal
-                batch_keys = bronze.select(*[F.col(k).alias(f"__key_{k}") for k in self.spec.keys]).distinct()
-                same_key = F.lit(True)
-                for k in self.spec.keys:
-                    same_key = same_key & F.col(k).eqNullSafe(F.col(f"__key_{k}"))
-                current = current.join(batch_keys, same_key, "left_semi")
+            # only silver rows sharing a key with the batch can equal one of its rows
+            keys = bronze.select(*self.spec.keys).distinct() if self.spec.keys else None
+            current = self.current.rows(keys).select(*self.spec.column_names)
             # (bronze - errors) - silver as bags: the clean rows silver does not hold
             staged = bag_difference_all(bronze, [errors, current], self.spec.column_names).withColumn(
                 BATCH, F.lit(str(load_id))
@@ -196,75 +197,38 @@ class TablePipeline:
         return n
 
     def load_silver(self, load_id: int, job_id: str) -> int:
+        """Merge the staged rows. A load that comes after later ones takes its place before them."""
         with self.audit.task(job_id, "loadsilvertable", load_id) as t:
+            silver = self.current
+            loads, refused = silver.loads()
+            if any(load > load_id for load in loads | refused):
+                own = self.clean_rows().where(F.col(BATCH) == str(load_id))
+                n = silver.restate(self.clean_rows, silver.keyed(own).select(*silver.keys).distinct(), renewed=[load_id])
+                t.done("RowsUpserted", n)
+                return n
             stage = self.zones.read(STAGE, self.place, self.stage_schema)
-            staged = stage.withColumn(BATCH, F.lit(str(load_id)))
-            n = self._count_and_check(stage)
-            if n == 0:
-                t.done("RowsUpserted", 0)
-                return 0
-            if self.keyless:
-                staged = row_fingerprint(staged, self.spec.column_names).select(*self.silver_schema.fieldNames())
-            if not self.zones.exists(SILVER, self.place):
-                if self.keyless:
-                    staged = staged.dropDuplicates([FINGERPRINT])
-                self.zones.replace_table(staged, SILVER, self.place, self.spec.partition_by)
-            elif not (self.spec.partition_by and self._merge_touched_partitions(staged)):
-                target = self._silver()
-                merged = (
-                    upsert_by_fingerprint(target, staged)
-                    if self.keyless
-                    else upsert_by_key(target, staged, self.spec.keys)
-                )
-                self.zones.replace_table(merged, SILVER, self.place, self.spec.partition_by)
-                self.last_merge = "whole table"
+            try:
+                n = self._count_and_check(stage)
+            except DuplicateSourceKeyError:
+                silver.record(loads - {load_id}, refused | {load_id})
+                raise
+            if n:
+                staged = silver.keyed(stage.withColumn(BATCH, F.lit(str(load_id))))
+                # null keys match nothing, and a content that is there already stays
+                matched = F.lit(False) if self.keyless else complete_key(self.spec.keys)
+                silver.replace(staged.where(matched).select(*silver.keys), staged, loads | {load_id}, refused - {load_id})
+            else:
+                silver.record(loads | {load_id}, refused - {load_id})
             t.done("RowsUpserted", n)
         return n
 
-    def _merge_touched_partitions(self, staged: DataFrame) -> bool:
-        """Merge into the silver partitions the load touches, leaving the rest.
-
-        Touched partitions are those of the staged rows and those now holding
-        a staged key (an update may move a row). Only partitions with rows can
-        be overwritten, so when all rows of one moved away this returns False
-        and the caller rewrites the table.
-        """
-        parts = list(self.spec.partition_by)
-        silver = self._silver()
-        if self.keyless:
-            held = silver.join(staged.select(FINGERPRINT), FINGERPRINT, "left_semi")
-        else:
-            held = silver.join(staged.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
-        touched = staged.select(*parts).union(held.select(*parts)).distinct()
-        touched = touched.select(*(F.col(c).alias(f"__in_{c}") for c in parts)).persist()
-        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"__in_{c}")) for c in parts))
-        try:
-            affected = silver.join(touched, same, "left_semi")
-            merged = (
-                upsert_by_fingerprint(affected, staged)
-                if self.keyless
-                else upsert_by_key(affected, staged, self.spec.keys)
-            )
-            checkpoint_root(self.spark)
-            checked = merged.checkpoint(eager=True)
-            if not touched.join(checked.select(*parts).distinct(), same, "left_anti").isEmpty():
-                return False
-            count = touched.count()
-            self.zones.replace_partitions(checked, SILVER, self.place, parts)
-            self.last_merge = f"{count} partitions"
-        finally:
-            touched.unpersist()
-        return True
-
     def _count_and_check(self, stage: DataFrame) -> int:
         """Rows staged, and a failure when a key is staged more than once (one job)."""
         if self.keyless:
             return stage.count()
         keys = self.spec.keys
         # keys match by plain equality, so a key with a null part never collides
-        complete = F.lit(True)
-        for k in keys:
-            complete = complete & F.col(k).isNotNull()
+        complete = complete_key(keys)
         per_key = stage.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).withColumn(
             "__n_keyed", F.when(complete, F.col("__n"))
         )
@@ -361,7 +325,7 @@ class TablePipeline:
         return results
 
     def silver(self) -> DataFrame:
-        return self._silver()
+        return self.current.rows()
 
     def staged_history(self) -> DataFrame:
         """Every load's staged rows (kept when ``keep_stage_history`` is set)."""

@@ -128,5 +128,5 @@ def read_events(zones: Zones) -> DataFrame:
 def refresh_audit_tables(zones: Zones) -> None:
     """Rewrite the task and job audit tables as folds of all events."""
     events = read_events(zones)
-    zones.replace_table(task_audit(events), AUDIT_ZONE, TASK_AUDIT_TABLE)
-    zones.replace_table(job_audit(events), AUDIT_ZONE, JOB_AUDIT_TABLE)
+    zones.published(AUDIT_ZONE, TASK_AUDIT_TABLE).publish(task_audit(events))
+    zones.published(AUDIT_ZONE, JOB_AUDIT_TABLE).publish(job_audit(events))

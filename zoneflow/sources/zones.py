@@ -7,11 +7,8 @@ Layout: ``<root>/<zone>/<table>``. Writes follow what each zone needs:
   (bronze, error): a retried load replaces its own rows instead of adding a
   second copy;
 * ``create_if_absent`` writes only when the table does not exist yet;
-* ``replace_table`` rewrites a table from a plan that may read it (the silver
-  merge): the rows go to a new ``version-*`` folder of the table, which counts
-  from the moment that Spark puts its ``_SUCCESS`` mark there. Readers take the
-  latest marked version, so a write that fails leaves the table as it was. One
-  writer per table is assumed.
+* ``published`` tables change in one step, part by part (silver and the audit
+  tables; see :mod:`zoneflow.sources.published`).
 
 Reads always apply the declared schema, so an empty or partitioned table reads
 back with the same columns and types.
@@ -25,12 +22,13 @@ import warnings
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zoneflow.sources.published import DRAFT, LISTINGS, PublishedTable, count_rows
+
 BATCH = "batchID"
-VERSION = "version-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,13 +60,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def count_rows(df: DataFrame, write) -> int:
-    """Run ``write(observed_df)`` and return the rows it wrote, counted during the write."""
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def _is_absent(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = cond() if cond else None
@@ -82,25 +73,16 @@ class Zones:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self._written: dict[str, list[str]] = {}  # versions written by this object
+        self._published: dict[str, PublishedTable] = {}
 
     def _file_system(self, path: str):
         """The file system that holds ``path``, and the path as it takes it."""
         place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
 
-    def location(self, zone: str, table: str) -> str | None:
-        """The folder to read a table from: its latest complete version, or the
-        table's own folder if it has no versions. None when there is neither."""
+    def published(self, zone: str, table: str) -> PublishedTable:
         path = self.path(zone, table)
-        fs, place = self._file_system(path)
-        if not fs.exists(place):
-            return None
-        names = [f.getPath().getName() for f in fs.listStatus(place)]
-        for name in sorted((n for n in names if n.startswith(VERSION)), reverse=True):
-            if fs.exists(self._file_system(f"{path}/{name}/_SUCCESS")[1]):
-                return f"{path}/{name}"
-        return path if any(not n.startswith(VERSION) for n in names) else None
+        return self._published.setdefault(path, PublishedTable(self.spark, path))
 
     def path(self, zone: str, table: str) -> str:
         return f"{self.root}/{zone}/{table}"
@@ -108,14 +90,18 @@ class Zones:
     def exists(self, zone: str, table: str) -> bool:
         """True when the table can be read (a file-system lookup, no job);
         errors other than absence propagate."""
-        return self.location(zone, table) is not None
+        fs, place = self._file_system(self.path(zone, table))
+        # the first write of a published table may have stopped before its listing
+        return fs.exists(place) and any(not f.getPath().getName().startswith(DRAFT) for f in fs.listStatus(place))
 
     def read(self, zone: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; with ``schema``, an absent table reads as empty."""
-        reader, place = self.spark.read.format(self.fmt), self.location(zone, table)
+        if self.exists(zone, f"{table}/{LISTINGS}"):
+            return self.published(zone, table).read(schema)
+        reader, place = self.spark.read.format(self.fmt), self.path(zone, table)
         if schema is None:
-            return reader.load(place or self.path(zone, table))
-        if place is None:
+            return reader.load(place)
+        if not self.exists(zone, table):
             return self.spark.createDataFrame([], schema)
         try:
             df = reader.schema(schema).load(place)
@@ -151,37 +137,3 @@ class Zones:
             return False
         df.write.mode("ignore").partitionBy(*partition_by).format(self.fmt).save(self.path(zone, table))
         return True
-
-    def replace_table(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str] = ()) -> int:
-        """Publish ``df`` as the table's next version (see module notes).
-
-        Of the versions that this object wrote, those before the previous one
-        are removed; running readers may still use the previous one.
-        """
-        root, current = self.path(zone, table), self.location(zone, table) or ""
-        last = current.rpartition(f"/{VERSION}")[2].split("-")[0] if f"/{VERSION}" in current else "0"
-        target = f"{root}/{VERSION}{int(last) + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows = count_rows(df, lambda d: d.write.partitionBy(*partition_by).format(self.fmt).save(target))
-        own = self._written.setdefault(root, [])
-        own.append(target)
-        while len(own) > 2:
-            fs, place = self._file_system(own.pop(0))
-            fs.delete(place, True)
-        return rows
-
-    def replace_partitions(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str]) -> int:
-        """Rewrite only the partitions that ``df`` has rows for (dynamic
-        partition overwrite), from a plan that may read them: ``df`` is first
-        materialised with a reliable checkpoint. Partitions without rows in
-        ``df`` are left as they are."""
-        checkpoint_root(self.spark)
-        materialised = df.checkpoint(eager=True)
-        return count_rows(
-            materialised,
-            lambda d: d.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .format(self.fmt)
-            .save(self.location(zone, table)),
-        )
-
