@@ -197,13 +197,19 @@ class TablePipeline:
         return n
 
     def load_silver(self, load_id: int, job_id: str) -> int:
-        """Merge the staged rows. A load that comes after later ones takes its place before them."""
+        """Merge the staged rows.
+
+        A load that comes after later ones takes its place before them, and a load that
+        has been merged before gives way to what it holds now.
+        """
         with self.audit.task(job_id, "loadsilvertable", load_id) as t:
             silver = self.current
             loads, refused = silver.loads()
-            if any(load > load_id for load in loads | refused):
-                own = self.clean_rows().where(F.col(BATCH) == str(load_id))
-                n = silver.restate(self.clean_rows, silver.keyed(own).select(*silver.keys).distinct(), renewed=[load_id])
+            if any(load >= load_id for load in loads | refused):
+                landed = silver.keyed(self.zones.read_batch(BRONZE, self.place, self.bronze_schema, str(load_id)))
+                brought = silver.rows().where(F.col(BATCH) == str(load_id))
+                keys = landed.select(*silver.keys).union(brought.select(*silver.keys)).distinct()
+                n = silver.restate(self.clean_rows, keys, renewed=[load_id])
                 t.done("RowsUpserted", n)
                 return n
             stage = self.zones.read(STAGE, self.place, self.stage_schema)
