@@ -1,14 +1,23 @@
 """Failures must neither lose rows nor hide; odd values must be typed exactly."""
 
+import math
+import random
+import struct
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from zoneflow.functions.casting import text_to_integral, text_to_timestamp
-from zoneflow.functions.render import format_timestamp_text
+from zoneflow.functions.render import double_text, format_timestamp_text
 from zoneflow.functions.strftime import matches_strftime
+from zoneflow.operators.audit import task_audit
 from zoneflow.operators.profile import approx_column_profile
 from zoneflow.operators.rules import rules_from_rows
+from zoneflow.plans.pipeline_jobs import audit_unusable
+from zoneflow.sources.auditlog import read_events
 from zoneflow.sources.jdbc import read_csv
+from zoneflow.sources.landing import find_connection
 from zoneflow.sources.zones import Zones, scratch_folder
 from zoneflow.streaming.loads import quality_counts_stream
 
@@ -33,6 +42,11 @@ def test_exact_values(spark):
     one = lambda value, f: spark.createDataFrame([(value,)], "v string").select(f(F.col("v"))).first()[0]
     integral = lambda c: text_to_integral(c, "int")
     assert one("12.9999999999999999999", integral) == 12 and one("-.5", integral) == 0 and one("1.25e1", integral) == 12
+    for text, value in {
+        "1.9999999999999999999e0": 1, "0.99999999999999999999E0": 0, "-1.99999999999999999999e+1": -19, "12345e-3": 12, "1e-99999999999": 0,
+        "0e99999999999": 0, "000.00012e5": 12, "2147483647.9e0": 2147483647, "2147483648e0": None, "1e99999999999": None, "1.5e9": 1500000000,
+    }.items():
+        assert one(text, integral) == value, text
     assert one("2025-01-03 14:22:10\n", text_to_timestamp) is None
     assert one("9999-12-31 23:59:59.999999", format_timestamp_text) == "12-31-9999 23:59:59"
     assert one("1969-12-31 23:59:59.5", format_timestamp_text) == "12-31-1969 23:59:59"
@@ -44,6 +58,30 @@ def test_exact_values(spark):
     assert approx_column_profile(texts, ["v"]).first()["approx_distinct"] == 3
 
 
+def test_doubles_have_their_shortest_text(spark):
+    pick = random.Random(4)
+    values = [2e23, 1e23, 5e-324, 1.7976931348623157e308, 2.2250738585072014e-308, 0.1, -12.5, 1e7, 9007199254740993.0, 2.0**-1074 * 3, 0.0]
+    values += [struct.unpack("d", struct.pack("Q", pick.getrandbits(64)))[0] for _ in range(3000)] + [round(pick.uniform(-1e6, 1e6), 2) for _ in range(1000)]
+    values = [v for v in values if math.isfinite(v)]
+    texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(double_text(F.col("v"))).collect()]
+    plain = lambda v: (t if "." in (t := format(Decimal(repr(v)), "f")) else t + ".0")
+    assert texts == [plain(v) for v in values]
+
+
+def test_unusable_table_is_audited_as_failed(spark):
+    zones = Zones(spark, scratch_folder(spark, "unusable"))
+    audit_unusable(zones, "t", ValueError("ordinal is not an integer"))
+    row = task_audit(read_events(zones)).first()
+    assert row.TaskStatus == "Task Failed" and "ordinal is not an integer" in row.ErrorMessage
+
+
+def test_connections_of_one_name_are_told_apart():
+    both = [{"connname": "shop", "conntype": kind} for kind in ("mongodb", "mssql")]
+    assert find_connection(both, "shop", "mssql") is both[1]
+    with pytest.raises(KeyError):
+        find_connection(both, "shop", "csv")
+
+
 def test_quoted_line_break_stays_in_its_record(spark, tmp_path):
     (tmp_path / "x.csv").write_text('a,b\n1,"two\nlines"\n2,x\n3,y\n')
     assert read_csv(spark, str(tmp_path / "x.csv"), "a int, b string").count() == 3

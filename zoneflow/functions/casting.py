@@ -37,9 +37,6 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Decimal wide enough to hold every bigint plus a fraction.
-_WIDE_DECIMAL = "decimal(38,18)"
-
 
 def trim_ascii(col: Column) -> Column:
     """Remove surrounding ASCII white space (not other Unicode spaces)."""
@@ -52,12 +49,30 @@ def _number_text(col: Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t)
 
 
+#: The parts of a number with an exponent: sign, digits before and after the point, exponent.
+_EXPONENT_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z"
+_FAR = 100_000  # exponents beyond this are taken as this
+
+
+def _whole_digits(num: Column) -> Column:
+    """The digits before the point once the exponent has moved it."""
+    sign, before, after, exponent = (F.regexp_extract(num, _EXPONENT_PARTS, k) for k in range(1, 5))
+    power = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -_FAR).otherwise(_FAR))
+    count = F.length(before) + F.greatest(F.least(power, F.lit(_FAR)), F.lit(-_FAR))
+    # leading zeros say nothing, and no type holds more digits than these
+    digits = F.regexp_replace(F.concat(before, after), "^0+", "")
+    count = count - (F.length(before) + F.length(after) - F.length(digits))
+    whole = F.rpad(F.substring(digits, F.lit(1), F.greatest(count, F.lit(0))), F.least(count, F.lit(39)), F.lit("0"))
+    return F.when((count <= 0) | (digits == ""), F.lit("0")).when(count <= 38, F.concat(sign, whole))
+
+
 def text_to_integral(col: Column, target: str) -> Column:
     """Text to ``int``/``bigint``: truncate toward zero, null on overflow or junk."""
     num = _number_text(col)
-    # a long fraction would be rounded by the decimal; with an exponent it may hold whole digits
-    whole = F.when(num.contains("e") | num.contains("E"), num).otherwise(F.regexp_replace(num, r"\.[0-9]*", ".0"))
-    return whole.try_cast(_WIDE_DECIMAL).try_cast(target)
+    # a long fraction would be rounded by the decimal, so it is cut from the text
+    plain = F.regexp_replace(num, r"\.[0-9]*", ".0")
+    whole = F.when(num.contains("e") | num.contains("E"), _whole_digits(num)).otherwise(plain)
+    return whole.try_cast("decimal(38,0)").try_cast(target)
 
 
 def text_to_double(col: Column) -> Column:

@@ -59,11 +59,14 @@ def format_timestamp_text(text: Column) -> Column:
 def double_text(d: Column) -> Column:
     """Shortest round-trip decimal with at least one fraction digit, never exponent form.
 
-    Spark's double-to-string already gives the short form (``12.5``, ``-1.0``)
-    but switches to ``1.0E7`` style outside [1e-3, 1e7); those are expanded
-    here by moving the decimal point of the mantissa.
+    Spark's double-to-string may give more digits than needed, which depends on the Java
+    version. So the fewest digits are taken that read back as the same double, in
+    the form ``1.25E7``, and expanded by moving the decimal point.
     """
-    s = d.cast("string")
+    shorter = [F.format_string(f"%.{digits}E", d) for digits in range(17)]
+    s = F.when(F.isnan(d) | (F.abs(d) == float("inf")) | (d == 0), d.cast("string")).otherwise(
+        F.coalesce(*(F.when(text.cast("double") == d, text) for text in shorter), d.cast("string"))
+    )
     mant = F.substring_index(s, "E", 1)
     exp = F.substring_index(s, "E", -1).try_cast("int")
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))

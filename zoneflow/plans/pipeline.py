@@ -254,7 +254,7 @@ class TablePipeline:
         A system that has no connection or can't be read is audited as a failed ingest.
         """
         try:
-            return read_source(self.spark, find_connection(connections, self.source_system), self.spec.name)
+            return read_source(self.spark, find_connection(connections, self.source_system, self.source_type), self.spec.name)
         except Exception as err:
             with self.audit.task(self.new_job_id(), "ingest", None):
                 raise err

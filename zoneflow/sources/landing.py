@@ -30,11 +30,14 @@ FORMATS = {
 }
 
 
-def find_connection(connections: list[dict[str, Any]], name: str) -> dict[str, Any]:
-    for c in connections:
-        if c.get("connname") == name:
-            return c
-    raise KeyError(f"no connection named {name!r}")
+def find_connection(connections: list[dict[str, Any]], name: str, kind: str | None = None) -> dict[str, Any]:
+    """The connection called ``name``; where several are, the one of type ``kind``."""
+    named = [c for c in connections if c.get("connname") == name]
+    if len(named) > 1:
+        named = [c for c in named if c["conntype"] == kind]
+    if len(named) != 1:
+        raise KeyError(f"no single connection named {name!r} of type {kind!r}")
+    return named[0]
 
 
 def reader_options(connection: dict[str, Any], table: str) -> tuple[str, dict[str, str], str | None]:
