@@ -55,3 +55,13 @@ def test_word_hashes_tell_words_apart():
     assert word_hashes.words_of(column, lower=True)[0][3] == hashes[2]
     sliced, first = word_hashes.words_of(column.slice(2, 2))
     assert sliced.tolist() == hashes[3:6].tolist() and first.tolist() == [0, 2, 3]
+
+
+def test_words_built_to_collide_are_told_apart():
+    """Made-up words: letters follow the parity of their place's bits, which makes plain polynomials equal."""
+    ups = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    downs = ups.translate(str.maketrans("ab", "ba"))
+    words, first = word_hashes.words_of(pa.array([f"{ups} x{ups}x {downs}", f"x{downs}x {ups} ab", "b", "a"]))
+    one, wrapped, other, wrapped_other, again, pair, b, a = words.tolist()
+    assert one == again and first.tolist() == [0, 3, 6, 7, 8]
+    assert len({one, wrapped, other, wrapped_other, pair, a, b}) == 7

@@ -71,9 +71,10 @@ def remove_repeats(df: DataFrame, window: int = 35, text: str = "text", doc_id:
     Repeated rows repeat each other, so both lose their windows.
     """
     dealt, ranges = tally.deal(df, doc_id, text)
+    few = ranges // 8 + 1  # chunks send few runs, so eight chunks' worth of them are counted in one place
 
     def send_runs(docs: pa.Table) -> pa.Table:
-        return tally.messages(docs["chunk"][0].as_py(), 0, *Chunk(docs["text"], window).runs, ranges)
+        return tally.messages(docs["chunk"][0].as_py(), 0, *Chunk(docs["text"], window).runs, few)
 
     def send_windows(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(docs):

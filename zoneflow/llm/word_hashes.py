@@ -3,6 +3,10 @@
 Words are what ASCII white space separates. A polynomial over a text's bytes,
 summed up once, gives the hash of any part as a difference; the same over the
 words' hashes gives the hash of any run of words.
+
+Each byte counts with a random number that also depends on the next byte of its word.
+With the bytes alone, two long words of regularly mixed letters could be built
+whose polynomials are equal modulo 2**64 whatever the base.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 19
+#: A number for each byte and the one after it in its word, zero after the last.
+PAIRS = np.random.default_rng(7).integers(1, 1 << 64, 1 << 16, np.uint64)
 
 
 @lru_cache(maxsize=2)
@@ -63,7 +69,9 @@ def words_of(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarr
         cut = edges[1:][edges[1:] > 0]
         ends[cut] |= inside[cut - 1]
         starts = np.flatnonzero(begins)
-        hashes.append(_differences(body.astype(np.uint64) + np.uint64(1), starts, np.flatnonzero(ends)))
+        pairs = body.astype(np.uint16) << 8
+        pairs[:-1] |= np.where(ends[1:-1], 0, body[1:])
+        hashes.append(_differences(PAIRS[pairs], starts, np.flatnonzero(ends)))
         firsts.append(total + np.searchsorted(starts, edges[1:]))
         total += len(starts)
         at = upto
