@@ -254,7 +254,9 @@ class TablePipeline:
         A system that has no connection or can't be read is audited as a failed ingest.
         """
         try:
-            return read_source(self.spark, find_connection(connections, self.source_system, self.source_type), self.spec.name)
+            whole = [c.name for c in self.spec.columns if c.is_key and isinstance(c.data_type, T.IntegralType)]
+            connection = find_connection(connections, self.source_system, self.source_type)
+            return read_source(self.spark, connection, self.spec.name, whole[0] if whole else None)
         except Exception as err:
             with self.audit.task(self.new_job_id(), "ingest", None):
                 raise err

@@ -17,6 +17,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.sources.jdbc import read_jdbc
+
 # Spark data source used for each connection type.
 FORMATS = {
     "mongodb": "mongodb",
@@ -64,8 +66,15 @@ def reader_options(connection: dict[str, Any], table: str) -> tuple[str, dict[st
     return fmt, {"header": "true"} if fmt == "csv" else {}, f"{info['url'].rstrip('/')}/{table}"
 
 
-def read_source(spark: SparkSession, connection: dict[str, Any], table: str) -> DataFrame:
-    """Read one source table through its connection."""
+def read_source(spark: SparkSession, connection: dict[str, Any], table: str, key: str | None = None) -> DataFrame:
+    """Read one source table through its connection.
+
+    A database table is read in as many parts as ``conninfo["parts"]`` says, by ranges
+    of ``key``, its key of whole numbers.
+    """
     fmt, opts, path = reader_options(connection, table)
+    if fmt == "jdbc":
+        login = {name: opts[name] for name in ("user", "password") if name in opts}
+        return read_jdbc(spark, opts["url"], table, login, key, int(connection["conninfo"].get("parts", 1)))
     reader = spark.read.format(fmt).options(**opts)
     return reader.load(path) if path else reader.load()
