@@ -98,46 +98,27 @@ def cast_failure_profile(df: DataFrame, types: dict[str, T.DataType]) -> DataFra
     """Per non-string column: rows whose text fails the cast, distinct such
     texts, and blank or null rows.
 
-    Counts come from one aggregate over the table; only failing texts, which
-    are few, are unpivoted to count distinct ones.
+    Only failing texts and blanks (as nulls) are counted by value, in one pass.
     """
     cols = [c for c, t in types.items() if not isinstance(t, T.StringType)]
     if not cols:
         return df.sparkSession.createDataFrame(
             [], "column_name string, failures bigint, distinct_failures bigint, blanks bigint"
         )
-    failed, blank = {}, {}
+    found = []
     for c in cols:
         raw = F.col(c).cast("string")
-        failed[c] = raw.isNotNull() & (trim_ascii(raw) != "") & text_to_type(raw, types[c]).isNull()
-        blank[c] = raw.isNull() | (trim_ascii(raw) == "")
-    counts = df.agg(
-        *[F.count_if(failed[c]).alias(f"__f{i}") for i, c in enumerate(cols)],
-        *[F.count_if(blank[c]).alias(f"__b{i}") for i, c in enumerate(cols)],
-    ).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"__f{i}").cast("long").alias("failures"),
-                             F.col(f"__b{i}").cast("long").alias("blanks"))
-                    for i, c in enumerate(cols)
-                ]
-            )
-        )
-    )
-    bad = F.filter(
-        F.array(*[F.when(failed[c], F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad"))) for c in cols]),
-        lambda x: x.isNotNull(),
-    )
-    distinct = (
-        df.select(F.inline(bad))
-        .groupBy("column_name", "bad")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).cast("long").alias("distinct_failures"))
-    )
-    return counts.join(distinct, "column_name", "left").select(
-        "column_name", "failures", F.coalesce("distinct_failures", F.lit(0)).cast("long").alias("distinct_failures"), "blanks"
+        told = lambda text, c=c: F.struct(F.lit(c).alias("column_name"), text.cast("string").alias("bad"))
+        blank = F.coalesce(trim_ascii(raw) == "", F.lit(True))
+        found.append(F.when(blank, told(F.lit(None))).when(text_to_type(raw, types[c]).isNull(), told(raw)))
+    per_text = df.select(F.inline(F.array(*found))).where("column_name is not null").groupBy("column_name", "bad").agg(F.count(F.lit(1)).alias("n"))
+    # every column has a row, also one without any failure
+    every = df.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column_name string, bad string, n bigint")
+    failing = F.col("bad").isNotNull()
+    return per_text.union(every).groupBy("column_name").agg(
+        F.sum(F.when(failing, F.col("n")).otherwise(0)).alias("failures"),
+        F.count("bad").alias("distinct_failures"),
+        F.sum(F.when(failing, 0).otherwise(F.col("n"))).alias("blanks"),
     )
 
 

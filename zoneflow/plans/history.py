@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zoneflow.operators.conform import BATCH, conform
@@ -107,6 +107,14 @@ class TableHistory:
                 f"table {self.spec.name!r}: clean keys are not guaranteed unique per load; run the per-load pipeline"
             )
 
+    def _changes(self, ordered: WindowSpec) -> tuple[Column, Column]:
+        """Whether a row is its key's first version, and whether it differs from the one before."""
+        same = F.lit(True)
+        for c in self.spec.column_names:
+            same = same & F.col(c).eqNullSafe(F.lag(c).over(ordered))
+        is_first = F.lag(self.load_col).over(ordered).isNull()
+        return is_first, is_first | ~same
+
     @cached_property
     def replayed(self) -> DataFrame:
         """Clean rows with ``is_first`` (no earlier clean version of the key),
@@ -117,11 +125,7 @@ class TableHistory:
         key = self.spec.keys[0]
         ordered = Window.partitionBy(key).orderBy(self.load_col)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        same = F.lit(True)
-        for c in self.spec.column_names:
-            same = same & F.col(c).eqNullSafe(F.lag(c).over(ordered))
-        is_first = F.lag(self.load_col).over(ordered).isNull()
-        staged = is_first | ~same
+        is_first, staged = self._changes(ordered)
         with_flags = self.clean.withColumns({"is_first": is_first, "staged": staged})
         return with_flags.withColumns(
             {
@@ -160,15 +164,21 @@ class TableHistory:
     def load_outcomes(self) -> DataFrame:
         """Per load: rows landed, duplicates, quarantined, unchanged and staged."""
         landed = self.landing.groupBy(self.load_col).agg(F.count(F.lit(1)).alias("rows_landed"))
-        kept = self.flagged.groupBy(self.load_col).agg(
-            F.count(F.lit(1)).alias("rows_kept"), F.count_if(self.quarantined).alias("rows_quarantined")
-        )
-        merged = self.replayed.groupBy(self.load_col).agg(
-            F.count_if(~F.col("staged")).alias("rows_unchanged"), F.count_if("staged").alias("rows_staged")
+        self._require_replayable()
+        rows = self.flagged.select(*self.spec.column_names, self.load_col, self.quarantined.alias("__bad"))
+        # quarantined rows take no part in the replay, so each stands alone
+        apart = F.when(F.col("__bad"), F.monotonically_increasing_id())
+        keyed = rows.withColumn("__apart", apart).withColumn("__key", F.when(~F.col("__bad"), F.col(self.spec.keys[0])))
+        _, staged = self._changes(Window.partitionBy("__key", "__apart").orderBy(self.load_col))
+        clean = ~F.col("__bad")
+        kept = keyed.withColumn("__staged", staged).groupBy(self.load_col).agg(
+            F.count(F.lit(1)).alias("rows_kept"),
+            F.count_if("__bad").alias("rows_quarantined"),
+            F.count_if(clean & ~F.col("__staged")).alias("rows_unchanged"),
+            F.count_if(clean & F.col("__staged")).alias("rows_staged"),
         )
         return (
             landed.join(kept, self.load_col, "left")
-            .join(merged, self.load_col, "left")
             .select(
                 F.col(self.load_col),
                 F.col("rows_landed"),
