@@ -21,6 +21,8 @@ Rules:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,15 @@ def _number_text(col: Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t)
 
 
+def set_apart(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, kept out of generated code.
+
+    For long expressions that few rows need: Spark stops compiling a projection that
+    grows too large, and runs all of it slowly.
+    """
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
 #: The parts of a number with an exponent: sign, digits before and after the point, exponent.
 _EXPONENT_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z"
 _FAR = 100_000  # exponents beyond this are taken as this
@@ -71,7 +82,7 @@ def text_to_integral(col: Column, target: str) -> Column:
     num = _number_text(col)
     # a long fraction would be rounded by the decimal, so it is cut from the text
     plain = F.regexp_replace(num, r"\.[0-9]*", ".0")
-    whole = F.when(num.contains("e") | num.contains("E"), _whole_digits(num)).otherwise(plain)
+    whole = F.when(num.contains("e") | num.contains("E"), set_apart(num, _whole_digits)).otherwise(plain)
     return whole.try_cast("decimal(38,0)").try_cast(target)
 
 

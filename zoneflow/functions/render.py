@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.functions.casting import text_to_timestamp
+from zoneflow.functions.casting import set_apart, text_to_timestamp
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_SECOND = 1_000_000
@@ -88,7 +88,7 @@ def value_text(col: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return col
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return double_text(col.cast("double"))
+        return set_apart(col.cast("double"), double_text)
     if isinstance(data_type, T.TimestampType):
         return timestamp_text(col)
     if isinstance(data_type, T.BinaryType):
