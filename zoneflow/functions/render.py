@@ -67,6 +67,11 @@ def double_text(d: Column) -> Column:
     s = F.when(F.isnan(d) | (F.abs(d) == float("inf")) | (d == 0), d.cast("string")).otherwise(
         F.coalesce(*(F.when(text.cast("double") == d, text) for text in shorter), d.cast("string"))
     )
+    return set_apart(s, _without_exponent)  # the search runs once, however often its result is used
+
+
+def _without_exponent(s: Column) -> Column:
+    """A number in the form ``1.25E7`` with its decimal point moved; other text unchanged."""
     mant = F.substring_index(s, "E", 1)
     exp = F.substring_index(s, "E", -1).try_cast("int")
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
