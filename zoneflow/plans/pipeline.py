@@ -41,9 +41,10 @@ from zoneflow.operators.quality import quality_report, quarantine_rows
 from zoneflow.operators.replay import complete_key
 from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import bag_difference_all
+from zoneflow.plans.audit_tables import refresh_audit_tables
 from zoneflow.plans.history import LOAD, dedup_landing
 from zoneflow.plans.silver import Silver, having_keys
-from zoneflow.sources.auditlog import AuditLog, refresh_audit_tables
+from zoneflow.sources.auditlog import AuditLog
 from zoneflow.sources.landing import find_connection, read_source
 from zoneflow.sources.zones import Zones
 

@@ -38,9 +38,13 @@ def having_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
 
 
 class Silver:
-    """The silver table of ``spec`` in ``table``; ``keys`` are its key columns, or the fingerprint."""
+    """The silver table of ``spec`` in ``table``; ``keys`` are its key columns, or the fingerprint.
 
-    def __init__(self, table: PublishedTable, spec: TableSpec, schema: T.StructType):
+    ``range_bytes`` is the size that ranges of keys should have.
+    """
+
+    def __init__(self, table: PublishedTable, spec: TableSpec, schema: T.StructType, range_bytes: int | None = None):
+        self.range_bytes = range_bytes or RANGE_BYTES
         self.table, self.schema, self.partition_by = table, schema, list(spec.partition_by)
         self.keyless, self.keys = not spec.keys, spec.keys or [FINGERPRINT]
 
@@ -76,9 +80,9 @@ class Silver:
     def _ranges(self, listing: Listing) -> int:
         """As many ranges as there are, or more once they have outgrown their size twice."""
         size = sum(size for _, size in listing.parts.values())
-        if self.partition_by or size <= 2 * RANGE_BYTES * listing.ranges:
+        if self.partition_by or size <= 2 * self.range_bytes * listing.ranges:
             return listing.ranges
-        return min(1 << (size // RANGE_BYTES).bit_length(), MOST_RANGES)
+        return min(1 << (size // self.range_bytes).bit_length(), MOST_RANGES)
 
     def replace(self, keys: DataFrame | None, rows: DataFrame, loads: Collection[int], refused: Collection[int]) -> None:
         """Put ``rows`` in place of the rows that have one of ``keys`` (None: of all rows), and record the loads.

@@ -1,9 +1,9 @@
 """The append-only task audit log of pipeline runs.
 
 Each task appends a start event and, when it ends, one completion event (with
-its row counter) or one failure event (with the error text). The task and job
-audit tables are folds of these events (:mod:`zoneflow.operators.audit`),
-rewritten whole after a run; events are never updated in place.
+its row counter) or one failure event (with the error text). Events are kept by the
+day of their writing and never updated in place. The task and job audit tables are
+folds of them (:mod:`zoneflow.plans.audit_tables`).
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from zoneflow.operators.audit import (
     NO_ERROR,
     STARTED,
     TASK_AUDIT_SCHEMA,
-    job_audit,
-    task_audit,
     task_name,
 )
 from zoneflow.sources.zones import Zones
@@ -34,6 +32,7 @@ AUDIT_ZONE = "auditlog"
 EVENTS_TABLE = "task_events"
 TASK_AUDIT_TABLE = "task_audit"
 JOB_AUDIT_TABLE = "job_audit"
+DAY = "day="
 
 COUNTERS = ("RowsIngested", "RowsRejected", "RowsUpserted")
 
@@ -83,8 +82,9 @@ class AuditLog:
     def _append(self, rows: list[tuple]) -> None:
         # one folder per system and table, so that tables loaded concurrently never share an output folder
         df = self.zones.spark.createDataFrame(rows, EVENT_SCHEMA)
+        day = max(row[EVENT_SCHEMA.fieldNames().index("EventTime")] for row in rows).date()
         source = f"{self.source_type}.{self.source_system}.{self.table}"
-        df.coalesce(1).write.mode("append").parquet(f"{self.zones.path(AUDIT_ZONE, EVENTS_TABLE)}/source={source}")
+        df.coalesce(1).write.mode("append").parquet(f"{self.zones.path(AUDIT_ZONE, EVENTS_TABLE)}/{DAY}{day}/source={source}")
 
     def _event(self, job_id, task_id, kind, status, counts, error, load_id) -> tuple:
         return (
@@ -121,12 +121,18 @@ class AuditLog:
         return self.zones.read(AUDIT_ZONE, EVENTS_TABLE, EVENT_SCHEMA)
 
 
-def read_events(zones: Zones) -> DataFrame:
-    return zones.read(AUDIT_ZONE, EVENTS_TABLE, EVENT_SCHEMA)
+def event_days(zones: Zones) -> list[dt.date]:
+    """The days on which events were written, in order."""
+    names = zones.folders(AUDIT_ZONE, EVENTS_TABLE)
+    return sorted(dt.date.fromisoformat(n.removeprefix(DAY)) for n in names if n.startswith(DAY))
 
 
-def refresh_audit_tables(zones: Zones) -> None:
-    """Rewrite the task and job audit tables as folds of all events."""
-    events = read_events(zones)
-    zones.published(AUDIT_ZONE, TASK_AUDIT_TABLE).publish(task_audit(events))
-    zones.published(AUDIT_ZONE, JOB_AUDIT_TABLE).publish(job_audit(events))
+def read_events(zones: Zones, since: dt.date | None = None) -> DataFrame:
+    """All events, or those written on a day or later; other days' files are not even listed."""
+    if since is None:
+        return zones.read(AUDIT_ZONE, EVENTS_TABLE, EVENT_SCHEMA)
+    folders = [f"{zones.path(AUDIT_ZONE, EVENTS_TABLE)}/{DAY}{day}" for day in event_days(zones) if day >= since]
+    if not folders:
+        return zones.spark.createDataFrame([], EVENT_SCHEMA)
+    reader = zones.spark.read.schema(EVENT_SCHEMA).option("basePath", zones.path(AUDIT_ZONE, EVENTS_TABLE))
+    return reader.parquet(*folders).select(*EVENT_SCHEMA.fieldNames())

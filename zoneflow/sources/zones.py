@@ -94,6 +94,11 @@ class Zones:
         # the first write of a published table may have stopped before its listing
         return fs.exists(place) and any(not f.getPath().getName().startswith(DRAFT) for f in fs.listStatus(place))
 
+    def folders(self, zone: str, table: str) -> list[str]:
+        """Names of what lies directly in a table's folder; none if it is absent."""
+        fs, place = self._file_system(self.path(zone, table))
+        return [f.getPath().getName() for f in fs.listStatus(place)] if fs.exists(place) else []
+
     def read(self, zone: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; with ``schema``, an absent table reads as empty."""
         if self.exists(zone, f"{table}/{LISTINGS}"):
