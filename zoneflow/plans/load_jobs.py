@@ -177,6 +177,25 @@ REFERENCES = (
 )
 
 
+def silver_of(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Final silver of a table after all its loads."""
+    h = _history(spark, root, table)
+    if h.replayable:
+        return h.silver()
+    return _pipeline_run(spark, root, table).silver()
+
+
+def silver_versions(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every version that a row of a keyed table had in silver, with the load that brought it (``from_load``)."""
+    h = _history(spark, root, table)
+    if h.replayable:
+        return h.versions()
+    pipe = _pipeline_run(spark, root, table)
+    _, refused = pipe.current.loads()
+    staged = pipe.staged_history().withColumn("from_load", F.col(BATCH).cast("long")).drop(BATCH)
+    return staged.where(~F.col("from_load").isin(sorted(refused)))
+
+
 def orphaned_references(spark: SparkSession, root: str) -> DataFrame:
     """Values in silver that refer to a row which the silver table they point to lacks.
 

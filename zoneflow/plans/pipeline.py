@@ -64,7 +64,8 @@ class TablePipeline:
 
     ``spec.partition_by`` partitions silver; without it, silver lies in ranges of its
     keys. Each merge rewrites only the parts that the load touches.
-    ``keep_stage_history`` keeps every load's staged rows by batch.
+    ``keep_stage_history`` keeps every load's staged rows by batch. With ``full_extracts``
+    each load is all that the source holds, so rows whose key it lacks leave silver.
     """
 
     zones: Zones
@@ -75,6 +76,7 @@ class TablePipeline:
     audit: AuditLog | None = None
     new_job_id: Callable[[], str] = field(default=lambda: str(uuid.uuid4()))
     keep_stage_history: bool = False
+    full_extracts: bool = False
 
     def __post_init__(self):
         if self.audit is None:
@@ -206,7 +208,10 @@ class TablePipeline:
         with self.audit.task(job_id, "loadsilvertable", load_id) as t:
             silver = self.current
             loads, refused = silver.loads()
-            if any(load >= load_id for load in loads | refused):
+            if self.full_extracts:
+                if any(load > load_id for load in loads | refused):
+                    raise ValueError(f"load {load_id} is older than silver; full extracts are loaded in order")
+            elif any(load >= load_id for load in loads | refused):
                 landed = silver.keyed(self.zones.read_batch(BRONZE, self.place, self.bronze_schema, str(load_id)))
                 brought = silver.rows().where(F.col(BATCH) == str(load_id))
                 keys = landed.select(*silver.keys).union(brought.select(*silver.keys)).distinct()
@@ -219,16 +224,33 @@ class TablePipeline:
             except DuplicateSourceKeyError:
                 silver.record(loads - {load_id}, refused | {load_id})
                 raise
-            if n:
-                staged = silver.keyed(stage.withColumn(BATCH, F.lit(str(load_id))))
-                # null keys match nothing, and a content that is there already stays
-                matched = F.lit(False) if self.keyless else complete_key(self.spec.keys)
-                silver.replace(staged.where(matched).select(*silver.keys), staged, loads | {load_id}, refused - {load_id})
+            staged = silver.keyed(stage.withColumn(BATCH, F.lit(str(load_id))))
+            # null keys match nothing, and a content that is there already stays
+            matched = F.lit(False) if self.keyless else complete_key(self.spec.keys)
+            keys, tried = staged.where(matched).select(*silver.keys), (loads | {load_id}, refused - {load_id})
+            if self.full_extracts:
+                with self.audit.task(job_id, "removedeletedrows", load_id) as removal:
+                    deleted = self._deleted_keys(load_id).checkpoint()
+                    rows = deleted.count()
+                    silver.merge(keys.unionByName(deleted), staged, n + rows, *tried)
+                    removal.done("RowsRejected", rows)
             else:
-                silver.record(loads | {load_id}, refused - {load_id})
+                silver.merge(keys, staged, n, *tried)
             t.done("RowsUpserted", n)
         return n
 
+    def _deleted_keys(self, load_id: int) -> DataFrame:
+        """The key of every silver row that a full extract lacks; none if the extract is empty.
+
+        Quarantined rows are in the extract, too. Two nulls are equal.
+        """
+        silver = self.current
+        extract = silver.keyed(self.zones.read_batch(BRONZE, self.place, self.bronze_schema, str(load_id)))
+        held = silver.rows().select(*silver.keys)
+        if extract.isEmpty():
+            return held.limit(0)
+        return having_keys(held, extract.select(*silver.keys).distinct(), "left_anti")
+
     def _count_and_check(self, stage: DataFrame) -> int:
         """Rows staged, and a failure when a key is staged more than once (one job)."""
         if self.keyless:

@@ -101,6 +101,13 @@ class Silver:
             rows = upsert_by_fingerprint(kept, rows) if self.keyless else kept.unionByName(rows)
         self.table.publish(rows, self.part(ranges), touched, ranges, loads, refused)
 
+    def merge(self, keys: DataFrame, rows: DataFrame, changes: int, loads: Collection[int], refused: Collection[int]) -> None:
+        """``replace`` if there are any ``changes``, else only ``record``."""
+        if changes:
+            self.replace(keys, rows, loads, refused)
+        else:
+            self.record(loads, refused)
+
     def record(self, loads: Collection[int], refused: Collection[int]) -> None:
         """Record the loads where no row has changed."""
         if (set(loads), set(refused)) != self.loads():
