@@ -43,3 +43,10 @@ def test_odd_rows(documents, spark):
         assert len(found) == 5 and all(0 <= r["score"] <= 1 for r in found)
     assert toxicity.score(docs.limit(0), toxicity.Model(0.0, {})).count() == 0
     assert found[0]["score"] == pytest.approx(0, abs=1e-9)
+
+
+def test_without_telling_terms_the_share_of_toxic_labels_counts(spark):
+    docs = spark.createDataFrame([(k, f"word{k}") for k in range(8)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 2)) for k in range(8)], "doc_id long, toxic int")
+    found = toxicity.score(docs, toxicity.fit(docs, labels)).collect()
+    assert [r["score"] for r in found] == pytest.approx([0.25] * 8)

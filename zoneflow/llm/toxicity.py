@@ -170,14 +170,15 @@ def train(spoken: np.ndarray, posterior: np.ndarray, weight: np.ndarray, penalty
 def fit(df: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic) annotates.
 
-    Without annotated documents of both classes every score is the share of
-    toxic ones among the labels, 0 if there are none.
+    Without annotated documents of both classes, or without any term that speaks for
+    one, every score is the share of toxic ones among them, 0 if there are none.
     """
     texts, class_weight = training_sample(df, labels, sample)
     voters = pick_voters(texts) if len(class_weight) == 2 else []
     if not voters:
-        known = sum(class_weight.values())
-        return Model(30.0 if known and 0 not in class_weight else -30.0, {})
+        known = {r["toxic"]: r["count"] * class_weight[r["toxic"]] for r in texts.groupBy("toxic").count().collect()}
+        clean, toxic = known.get(0, 0), known.get(1, 0)
+        return Model(float(np.clip(np.log(toxic / clean), -30, 30)) if clean and toxic else 30.0 if toxic else -30.0, {})
     spoken, annotated = votes(texts, voters)
     weight = np.array([class_weight[c] for c in annotated.tolist()])
     weight /= weight.mean()
