@@ -12,6 +12,8 @@ Rules:
   exponent). The value is truncated toward zero (``"12.7"`` -> 12,
   ``"0042"`` -> 42) and is null when out of the type's range.
 * ``double``: the same syntax, read as the nearest double.
+* ``decimal(p,s)``: the same syntax; further fraction digits are rounded, halves
+  away from zero, and numbers that do not fit give null.
 * ``timestamp``: exactly ``yyyy-MM-dd HH:mm:ss`` with up to six fraction
   digits, read as UTC whatever the session time zone; impossible dates give
   null.
@@ -90,6 +92,13 @@ def text_to_double(col: Column) -> Column:
     return _number_text(col).try_cast("double")
 
 
+def text_to_decimal(col: Column, target: T.DecimalType) -> Column:
+    num = _number_text(col)
+    # zero in every decimal type; with its exponent it could take very long to round
+    tiny = F.abs(num.try_cast("double")) < 1e-40
+    return F.when(tiny, F.lit("0")).otherwise(num).try_cast(target)
+
+
 def text_to_timestamp(col: Column) -> Column:
     """Text in ``yyyy-MM-dd HH:mm:ss[.ffffff]`` to a UTC timestamp."""
     return F.when(col.rlike(TIMESTAMP_PATTERN), F.concat(col, F.lit("Z")).try_cast("timestamp"))
@@ -108,7 +117,7 @@ def text_to_type(col: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return text_to_double(col).cast(data_type)
     if isinstance(data_type, T.DecimalType):
-        return _number_text(col).try_cast(data_type)
+        return text_to_decimal(col, data_type)
     if isinstance(data_type, T.TimestampType):
         return text_to_timestamp(col)
     if isinstance(data_type, T.TimestampNTZType):

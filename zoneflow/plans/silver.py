@@ -84,9 +84,11 @@ class Silver:
             return listing.ranges
         return min(1 << (size // self.range_bytes).bit_length(), MOST_RANGES)
 
-    def replace(self, keys: DataFrame | None, rows: DataFrame, loads: Collection[int], refused: Collection[int]) -> None:
+    def replace(self, keys: DataFrame | None, rows: DataFrame, loads: Collection[int], refused: Collection[int]) -> int:
         """Put ``rows`` in place of the rows that have one of ``keys`` (None: of all rows), and record the loads.
 
+        Returns how many rows were written, with those that share a part with them.
+
         In a table without key columns, rows whose content stays there already are left out.
         """
         listing = self.table.current() or Listing()
@@ -99,7 +101,7 @@ class Silver:
                 touched = self._parts_of(rows, ranges) | self._parts_of(held, ranges)
             kept = having_keys(self.table.read(self.schema, touched), keys, "left_anti")
             rows = upsert_by_fingerprint(kept, rows) if self.keyless else kept.unionByName(rows)
-        self.table.publish(rows, self.part(ranges), touched, ranges, loads, refused)
+        return self.table.publish(rows, self.part(ranges), touched, ranges, loads, refused)
 
     def merge(self, keys: DataFrame, rows: DataFrame, changes: int, loads: Collection[int], refused: Collection[int]) -> None:
         """``replace`` if there are any ``changes``, else only ``record``."""
@@ -146,6 +148,17 @@ class Silver:
             self.record(set(tried) - refused, refused)
         return count
 
+    def rebuild(self, clean: DataFrame) -> int:
+        """Put what the loads merged so far give from their rows in ``clean`` in place of all rows; return how many.
+
+        The old rows are not read, so they may have other types.
+        """
+        tried = set.union(*self.loads())
+        columns = [c for c in self.schema.fieldNames() if c not in (FINGERPRINT, BATCH)]
+        names = [] if self.keyless else self.keys
+        rows, failed = replay(clean, names, columns, loads_with_repeated_keys(clean, names))
+        return self.replace(None, self.keyed(rows), tried - set(failed), failed)
+
     def keyed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the fingerprint if the table has no key columns."""
         return row_fingerprint(rows, [c for c in self.schema.fieldNames() if c not in (FINGERPRINT, BATCH)]) if self.keyless else rows

@@ -5,7 +5,7 @@ Layout: ``<root>/<zone>/<table>``. Writes follow what each zone needs:
 * ``overwrite`` replaces the whole table (temp, stage);
 * ``replace_batch`` replaces one ``batchID`` partition and leaves the others
   (bronze, error): a retried load replaces its own rows instead of adding a
-  second copy;
+  second copy; ``replace_batches`` does so for many loads at once;
 * ``create_if_absent`` writes only when the table does not exist yet;
 * ``published`` tables change in one step, part by part (silver and the audit
   tables; see :mod:`zoneflow.sources.published`).
@@ -136,6 +136,15 @@ class Zones:
         body = df.drop(BATCH)
         return count_rows(body, lambda d: d.write.mode("overwrite").format(self.fmt).save(target))
 
+    def replace_batches(self, df: DataFrame, zone: str, table: str, batches: Sequence[str]) -> None:
+        """Replace many ``batchID`` partitions with ``df``'s rows in one write; those without rows become empty."""
+        target = df.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        target.partitionBy(BATCH).format(self.fmt).save(self.path(zone, table))
+        filled = {r[0] for r in df.select(BATCH).distinct().collect()}  # one for each load
+        for batch in batches:
+            if batch not in filled and self.exists(zone, f"{table}/{BATCH}={batch}"):
+                self.replace_batch(df.limit(0), zone, table, batch)
+
     def create_if_absent(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str] = ()) -> bool:
         """Write ``df`` only when the table does not exist. Returns True when created."""
         if self.exists(zone, table):
