@@ -18,10 +18,12 @@ from zoneflow.operators import rules as R
 from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.quality import FAILED, rule_offenders
 from zoneflow.operators.rules import REQUIRED_PARAMETERS, RULE_NAMES, Rule
+from zoneflow.operators.suggest import as_catalog, as_table, suggest_rules
 from zoneflow.plans.duckdb_text import double_cast, int_cast
 from zoneflow.plans.history import LOAD, TableHistory, dedup_landing
 from zoneflow.plans.load_jobs import INVOICE_REPLAY_CTE, INVOICE_RULE_VIOLATIONS
 from zoneflow.sources.catalog import SourceCatalog
+from zoneflow.sources.zones import scratch_folder
 
 INVOICE_LINES = "invoice_line_landing"
 STOCK_ITEMS = "stock_item_landing"
@@ -297,6 +299,19 @@ def _usable_rule(entry: dict[str, Any], columns: Sequence[str]) -> Rule | None:
         return None
 
 
+def suggest_rule_suite(spark: SparkSession, root: str) -> DataFrame:
+    """A proposed rule suite for every table of the dictionary, from all its loads.
+
+    The suites are also written as a rule catalogue, ready for a load, to a new
+    ``suggested-rules`` folder under the checkpoint folder.
+    """
+    cat = SourceCatalog(spark, root)
+    typed = {t: (TableHistory(cat.table(t), cat.spec(t), []).bronze, cat.spec(t).types) for t in cat.tables()}
+    suggestions = suggest_rules(typed, LOAD)
+    as_catalog(spark, suggestions).write.parquet(scratch_folder(spark, "suggested-rules"))
+    return as_table(spark, suggestions)
+
+
 def rule_catalog_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per rule catalogue entry, how many rows it quarantines, and how many no other entry would.
 
