@@ -79,13 +79,23 @@ def _whole_digits(num: Column) -> Column:
     return F.when((count <= 0) | (digits == ""), F.lit("0")).when(count <= 38, F.concat(sign, whole))
 
 
-def text_to_integral(col: Column, target: str) -> Column:
-    """Text to ``int``/``bigint``: truncate toward zero, null on overflow or junk."""
-    num = _number_text(col)
+#: Whole numbers that any 64-bit type holds: what nearly all texts are.
+_SHORT_WHOLE = r"^[+-]?[0-9]{1,18}\z"
+
+
+def _unusual_integral(text: Column) -> Column:
+    """The whole part of text that has a fraction, an exponent or many digits."""
+    num = _number_text(text)
     # a long fraction would be rounded by the decimal, so it is cut from the text
     plain = F.regexp_replace(num, r"\.[0-9]*", ".0")
     whole = F.when(num.contains("e") | num.contains("E"), set_apart(num, _whole_digits)).otherwise(plain)
-    return whole.try_cast("decimal(38,0)").try_cast(target)
+    return whole.try_cast("decimal(38,0)")
+
+
+def text_to_integral(col: Column, target: str) -> Column:
+    """Text to ``int``/``bigint``: truncate toward zero, null on overflow or junk."""
+    text = trim_ascii(col)
+    return F.when(text.rlike(_SHORT_WHOLE), text.try_cast(target)).when(text != "", set_apart(text, _unusual_integral).try_cast(target))
 
 
 def text_to_double(col: Column) -> Column:
