@@ -36,7 +36,7 @@ def test_counts_are_exact_and_pairs_help_on_held_out_texts(documents, monkeypatc
     for k, text, _ in rows:
         own, got = tokens(text), found[k]
         assert (got["n_tokens"], got["n_known"], got["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
-        base = sum(math.log10((counts[t] + 1) / ((total + 1) * (distinct + 1))) for t in own)
+        base = sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own)
         assert got["base_score"] == pytest.approx(base)
         assert got["score"] < 0
     held = [found[k] for k in range(0, len(rows), 5)]
@@ -45,6 +45,14 @@ def test_counts_are_exact_and_pairs_help_on_held_out_texts(documents, monkeypatc
     assert sum(r["score"] for r in held) / size > single / size + 0.3
 
 
+def test_base_probabilities_sum_to_one(documents):
+    """Those of all known tokens and of one unknown word."""
+    rows = [(1, "a b a", None), (2, "a", None), (3, "b", None), (4, "x", None), (5, "", None)]
+    found = {r["doc_id"]: r["base_score"] for r in language_model.score(documents(rows), F.col("doc_id") == 1).collect()}
+    end = 10 ** found[5]
+    assert end + sum(10 ** found[k] / end for k in (2, 3, 4)) == pytest.approx(1)
+
+
 def test_probabilities_of_a_context_sum_to_one(documents):
     """All continuations of a text's start, unknown words as one, share the probability of one."""
     rows = [(k, t, None) for k, t in enumerate(["a b", "a b", "a c", "b a"])]

@@ -167,7 +167,7 @@ def score(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_i
     """
     counted = materialise(count(df, learn, text, doc_id), "token-counts")
     weights = learn_weights(counted)
-    equal = np.log10(max(weights.tokens + 1, 1)) + np.log10(weights.distinct + 1)
+    every = np.log10(weights.tokens + weights.distinct + 1)  # one more for all unknown words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +175,7 @@ def score(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_i
             for packed in zip(batch.column("single"), batch.column("pair"), strict=True):
                 single, pair = (tally.unpack(p.as_py()).astype(np.int64) for p in packed)
                 known.append(int((single > 0).sum()))
-                base.append(float(np.log10(single + 1).sum() - len(single) * equal))
+                base.append(float(np.log10(single + 1).sum() - len(single) * every))
                 own.append(weights.log10(single, pair))
             columns = [batch.column("doc_id"), batch.column("n_tokens"), pa.array(known, pa.int64()), pa.array([weights.tokens] * len(known), pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(base, pa.float64()), pa.array(own, pa.float64())], names)
