@@ -46,6 +46,48 @@ def _most_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return brought.select(*columns, F.explode("__copies").alias(BATCH))
 
 
+STAGED = "__staged"
+
+
+def _trail_of_keys(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``trail`` for rows with complete keys."""
+    ordered = Window.partitionBy(*keys).orderBy(F.col(LOADED).asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.lag(c).over(ordered)) for c in columns))
+    first = F.lag(F.lit(True)).over(ordered).isNull()
+    marked = rows.withColumn(STAGED, F.col(LOADED).isNotNull() & (first | ~same)).withColumn("__last", F.max(LOADED).over(whole))
+    since = F.max(F.when(F.col(STAGED), F.col(LOADED))).over(whole)
+    kept = F.when(F.col(LOADED) == F.col("__last"), F.col("__since"))
+    return marked.withColumn("__since", since).select(*columns, LOADED, STAGED, kept.cast("string").alias(BATCH))
+
+
+def _trail_of_contents(rows: DataFrame, columns: Sequence[str], once: bool) -> DataFrame:
+    """``trail`` for rows that are told apart by content alone; with ``once``, a content stays once."""
+    before = Window.partitionBy(*columns).orderBy(F.col(LOADED).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    per_load = rows.groupBy(*columns, LOADED).agg(F.count(F.lit(1)).cast("int").alias("__n"))
+    held = F.coalesce(F.max(F.lit(1) if once else F.col("__n")).over(before), F.lit(0)).cast("int")
+    new = per_load.withColumn("__held", held).where(F.col(LOADED).isNotNull() & (F.col("__n") > F.col("__held")))
+    copies = new.withColumn("__copy", F.explode(F.sequence(F.col("__held") + 1, F.col("__n"))))
+    kept = F.when((F.col("__copy") == 1) | F.lit(not once), F.col(LOADED))
+    return copies.select(*columns, LOADED, F.lit(True).alias(STAGED), kept.cast("string").alias(BATCH))
+
+
+def trail(clean: DataFrame, held: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What the loads of ``clean`` do, one after the other, to a table that holds ``held``.
+
+    Returns ``columns`` and the load's number, ``STAGED`` on rows that the table does not hold when their load
+    comes, and a ``batchID`` on the rows that are new or changed in the end: the load that
+    last changed them. No load may hold a key twice.
+    """
+    rows = clean.select(*columns, F.col(BATCH).cast("long").alias(LOADED)).unionByName(
+        held.select(*columns, F.lit(None).cast("long").alias(LOADED))
+    )
+    if not keys:
+        return _trail_of_contents(rows, columns, once=True)
+    loose = _trail_of_contents(rows.where(~complete_key(keys)), columns, once=False)
+    return _trail_of_keys(rows.where(complete_key(keys)), keys, columns).unionByName(loose)
+
+
 def loads_with_repeated_keys(clean: DataFrame, keys: Sequence[str]) -> list[int]:
     """The loads of ``clean`` that hold a key more than once."""
     if not keys:

@@ -19,14 +19,20 @@ replaces its own partition, so a load can be rerun after a stop at any task
 and the zones end as after one uninterrupted run. A task failure is audited
 with its message and stops that load; failed quality rules do not fail the
 load. Silver is current state only: no history, no deletes.
+
+Loads that wait together, as in a backlog, pass each task together: the zones, the counts and
+the audit of every load are those of one load after the other, but the number of Spark jobs
+does not grow with the number of loads. Landing, temp and stage then hold all of them.
 """
 
 from __future__ import annotations
 
 import uuid
+import warnings
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +44,7 @@ from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.dictionary import TableSpec, project_dictionary
 from zoneflow.operators.merge import DuplicateSourceKeyError
 from zoneflow.operators.quality import quality_report, quarantine_rows
-from zoneflow.operators.replay import complete_key
+from zoneflow.operators.replay import LOADED, STAGED, complete_key, loads_with_repeated_keys, trail
 from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import bag_difference_all
 from zoneflow.plans.audit_tables import refresh_audit_tables
@@ -134,7 +140,7 @@ class TablePipeline:
 
     def deduplicate(self, load_id: int, job_id: str, landing_schema: T.StructType) -> int:
         with self.audit.task(job_id, "removeduplicate", load_id) as t:
-            landed = self.zones.read(LANDING, self.place, landing_schema)
+            landed = self.zones.read(LANDING, self.place, landing_schema).where(F.col(LOAD) == load_id)
             seen = Observation()
             kept = self.zones.overwrite(
                 dedup_landing(landed.observe(seen, F.count(F.lit(1)).alias("rows")), self.spec).select(
@@ -149,7 +155,7 @@ class TablePipeline:
 
     def enforce_schema(self, load_id: int, job_id: str, landing_schema: T.StructType) -> int:
         with self.audit.task(job_id, "schemaenforcement", load_id) as t:
-            temp = self.zones.read(TEMP, self.place, landing_schema)
+            temp = self.zones.read(TEMP, self.place, landing_schema).where(F.col(LOAD) == load_id)
             bronze = conform(temp, self.spec, LOAD).select(*self.bronze_schema.fieldNames())
             n = self.zones.replace_batch(bronze, BRONZE, self.place, str(load_id))
             t.done("RowsUpserted", n)
@@ -218,7 +224,7 @@ class TablePipeline:
                 n = silver.restate(self.clean_rows, keys, renewed=[load_id])
                 t.done("RowsUpserted", n)
                 return n
-            stage = self.zones.read(STAGE, self.place, self.stage_schema)
+            stage = self.zones.read_batch(STAGE, self.place, self.stage_schema, str(load_id))
             try:
                 n = self._count_and_check(stage)
             except DuplicateSourceKeyError:
@@ -269,6 +275,106 @@ class TablePipeline:
             )
         return int(row["rows"] or 0)
 
+    # -- the same tasks for several loads together --------------------------------
+
+    def _rows_per_load(self, zone: str, schema: T.StructType, loads: Sequence[int], column: str = BATCH) -> dict[int, int]:
+        """How many rows each load has in a zone: one small row per load."""
+        counted = self._of_loads(self.zones.read(zone, self.place, schema), loads, column).groupBy(column).count()
+        return {int(load): rows for load, rows in counted.collect()}
+
+    @staticmethod
+    def _of_loads(rows: DataFrame, loads: Sequence[int], column: str = BATCH) -> DataFrame:
+        return rows.where(F.col(column).isin([str(load) for load in loads] if column == BATCH else list(loads)))
+
+    def ingest_together(self, source: DataFrame, jobs: dict[int, str]) -> None:
+        """Land the dictionary columns of several loads as delivered, replacing what was landed before."""
+        with self.audit.tasks(jobs, "ingest") as t:
+            columns = project_dictionary(source, self.spec).columns
+            landed = self._of_loads(source, list(jobs), LOAD).select(*columns, F.col(LOAD).cast("long"))
+            self.zones.overwrite(landed, LANDING, self.place)
+            t.done("RowsIngested", self._rows_per_load(LANDING, self.landing_schema(source), list(jobs), LOAD))
+
+    def _check_together(self, jobs: dict[int, str], landing_schema: T.StructType) -> None:
+        """From landing to bronze and the error zone."""
+        loads = list(jobs)
+        batches = [str(load) for load in loads]
+        with self.audit.tasks(jobs, "removeduplicate") as t:
+            landed = self._rows_per_load(LANDING, landing_schema, loads, LOAD)
+            kept = dedup_landing(self.zones.read(LANDING, self.place, landing_schema), self.spec)
+            self.zones.overwrite(kept.select(*landing_schema.fieldNames()), TEMP, self.place)
+            left = self._rows_per_load(TEMP, landing_schema, loads, LOAD)
+            t.done("RowsRejected", {load: rows - left[load] for load, rows in landed.items()})
+        with self.audit.tasks(jobs, "schemaenforcement") as t:
+            bronze = conform(self.zones.read(TEMP, self.place, landing_schema), self.spec, LOAD)
+            self.zones.replace_batches(bronze.select(*self.bronze_schema.fieldNames()), BRONZE, self.place, batches)
+            t.done("RowsUpserted", left)
+        with self.audit.tasks(jobs, "dataqcheck") as t:
+            bronze = self._of_loads(self.zones.read(BRONZE, self.place, self.bronze_schema), loads)
+            flagged = flag_violations(bronze, self.rules, group_by=[BATCH]).persist()
+            try:
+                errors = quarantine_rows(flagged, self.rules, self.bronze_schema.fieldNames())
+                self.zones.replace_batches(errors, ERROR, self.place, batches)
+                self.zones.replace_batches(quality_report(flagged, self.rules, [BATCH]), REPORT, self.place, batches)
+            finally:
+                flagged.unpersist()
+            t.done("RowsRejected", self._rows_per_load(ERROR, self.error_schema, loads))
+
+    def _merge_together(self, jobs: dict[int, str], late: bool) -> None:
+        """From bronze to silver, for loads that hold no key twice; ``late`` ones come after later loads or again."""
+        loads, columns, silver = list(jobs), self.spec.column_names, self.current
+        with self.audit.tasks(jobs, "stagecleanseddata") as t:
+            bronze = self._of_loads(self.zones.read(BRONZE, self.place, self.bronze_schema), loads)
+            clean = bag_difference_all(bronze, [self._of_loads(self.errors(), loads)], [*columns, BATCH])
+            keys = bronze.select(*self.spec.keys).distinct() if self.spec.keys else None
+            steps = trail(clean, silver.rows(keys), self.spec.keys, columns).checkpoint()
+            staged = steps.where(STAGED).select(*columns, F.col(LOADED).cast("string").alias(BATCH))
+            self.zones.overwrite(staged, STAGE, self.place)
+            if self.keep_stage_history:
+                self.zones.replace_batches(staged, STAGE_HISTORY, self.place, [str(load) for load in loads])
+            counts = self._rows_per_load(STAGE, self.stage_schema, loads)
+            t.done("RowsUpserted", counts)
+        with self.audit.tasks(jobs, "loadsilvertable") as t:
+            merged, refused = silver.loads()
+            if late:
+                brought = self._of_loads(silver.rows(), loads)
+                keys = silver.keyed(bronze).select(*silver.keys).union(brought.select(*silver.keys)).distinct()
+                silver.restate(self.clean_rows, keys, renewed=loads)
+                now = self._of_loads(silver.rows(), loads).groupBy(BATCH).count()
+                counts = {int(load): rows for load, rows in now.collect()}
+            else:
+                rows = silver.keyed(steps.where(F.col(BATCH).isNotNull()).select(*columns, BATCH))
+                matched = F.lit(False) if self.keyless else complete_key(self.spec.keys)
+                keys = rows.where(matched).select(*silver.keys)
+                silver.merge(keys, rows, sum(counts.values()), merged | set(loads), refused - set(loads))
+            t.done("RowsUpserted", counts)
+
+    def run_together(self, source: DataFrame, loads: Sequence[int]) -> list[tuple[int, str | None, str | None]]:
+        """Run several loads through the zones, task by task; the result of :meth:`run_all`.
+
+        Whether a load that holds a key twice can be merged depends on the loads
+        before it, so such a load is staged and merged on its own, in its turn.
+        """
+        jobs = {load: self.new_job_id() for load in sorted(loads)}
+        errors = {}
+        try:
+            self.ingest_together(source, jobs)
+            self._check_together(jobs, self.landing_schema(source))
+            clean = self._of_loads(self.clean_rows(), list(jobs))
+            twice = set(loads_with_repeated_keys(clean, self.spec.keys))
+            latest = max(set.union(*self.current.loads()), default=None)
+            for (alone, late), group in groupby(jobs, lambda load: (load if load in twice else None, latest is not None and load <= latest)):
+                if alone is None:
+                    self._merge_together({load: jobs[load] for load in group}, late)
+                    continue
+                for load in group:
+                    try:
+                        self.run_load(source, load, jobs[load], start_at="stagecleanseddata")
+                    except DuplicateSourceKeyError as err:
+                        errors[load] = f"{type(err).__name__}: {err}"
+        finally:
+            self.audit.flush()
+        return [(load, job, errors.get(load)) for load, job in jobs.items()]
+
     # -- runs ---------------------------------------------------------------
 
     def open_source(self, connections: Sequence[dict]) -> DataFrame:
@@ -340,10 +446,18 @@ class TablePipeline:
         unchanged, and the next load still runs. Any other failure is raised:
         later loads must not overtake one that has to be retried. Returns
         ``(load_id, job_id, error)`` per load.
+
+        Several loads run together. If that fails they are run again one by one, so that
+        those before the faulty one still reach silver. Full extracts always run one by one.
         """
         if loads is None:
             loads = source_loads(source)
         results = []
+        if len(loads) > 1 and not self.full_extracts:
+            try:
+                results, loads = self.run_together(source, loads), []
+            except Exception as err:
+                warnings.warn(f"{self.spec.name}: loads are run one by one, as together they failed: {err}", stacklevel=2)
         for load_id in loads:
             job_id = self.new_job_id()
             try:

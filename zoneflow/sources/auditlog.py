@@ -61,6 +61,17 @@ class TaskHandle:
         self.counter, self.rows = counter, int(rows)
 
 
+@dataclass
+class LoadCounts:
+    counter: str | None = None
+    rows: dict[int, int] = field(default_factory=dict)
+
+    def done(self, counter: str, rows: dict[int, int]) -> None:
+        if counter not in COUNTERS:
+            raise ValueError(f"unknown counter {counter}")
+        self.counter, self.rows = counter, rows
+
+
 @dataclass
 class AuditLog:
     """Writes task events for one table of one source system."""
@@ -116,6 +127,28 @@ class AuditLog:
         counts = tuple(handle.rows if c == handle.counter else 0 for c in COUNTERS)
         self._pending.append(self._event(job_id, task_id, kind, COMPLETED, counts, NO_ERROR, load_id))
 
+    @contextmanager
+    def tasks(self, jobs: dict[int, str], kind: str):
+        """Audit the same task of several loads that run together, ``jobs`` by load, as :meth:`task` does for one.
+
+        The body calls ``counts.done(counter, rows)`` with the rows of each load; a load without any may be left out.
+        """
+        ids = {load: self.new_id() for load in jobs}
+        none = (0,) * len(COUNTERS)
+        self._pending += [self._event(job, ids[load], kind, STARTED, none, NO_ERROR, load) for load, job in jobs.items()]
+        self.flush()
+        counts = LoadCounts()
+        try:
+            yield counts
+        except Exception as err:
+            message = f"{type(err).__name__}: {err}"
+            self._pending += [self._event(job, ids[load], kind, FAILED, none, message, load) for load, job in jobs.items()]
+            self.flush()
+            raise
+        for load, job in jobs.items():
+            rows = tuple(counts.rows.get(load, 0) if c == counts.counter else 0 for c in COUNTERS)
+            self._pending.append(self._event(job, ids[load], kind, COMPLETED, rows, NO_ERROR, load))
+
     def events(self) -> DataFrame:
         self.flush()
         return self.zones.read(AUDIT_ZONE, EVENTS_TABLE, EVENT_SCHEMA)

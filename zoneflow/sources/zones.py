@@ -138,11 +138,13 @@ class Zones:
 
     def replace_batches(self, df: DataFrame, zone: str, table: str, batches: Sequence[str]) -> None:
         """Replace many ``batchID`` partitions with ``df``'s rows in one write; those without rows become empty."""
+        there = set(self.folders(zone, table))
+        earlier = [batch for batch in batches if f"{BATCH}={batch}" in there]
         target = df.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         target.partitionBy(BATCH).format(self.fmt).save(self.path(zone, table))
-        filled = {r[0] for r in df.select(BATCH).distinct().collect()}  # one for each load
-        for batch in batches:
-            if batch not in filled and self.exists(zone, f"{table}/{BATCH}={batch}"):
+        filled = {r[0] for r in df.select(BATCH).distinct().collect()} if earlier else set()  # one for each load
+        for batch in earlier:
+            if batch not in filled:
                 self.replace_batch(df.limit(0), zone, table, batch)
 
     def create_if_absent(self, df: DataFrame, zone: str, table: str, partition_by: Sequence[str] = ()) -> bool:
