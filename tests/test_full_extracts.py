@@ -38,3 +38,22 @@ def test_deleted_rows_leave_silver_and_may_return(spark):
         with pytest.raises(ValueError, match="full extracts"):
             refused()
     assert bag(pipe.silver()) == before
+
+
+#: Made-up extracts after those of EXTRACTS: null keys that stay, leave and return, and a key that returns unchanged.
+LATER = [("3", "1", "b", 6), ("x", "1", "a", 6), ("y", "1", "a", 6), ("x", "1", "a", 7), ("4", "1", "a", 7), ("3", "1", "b", 8), ("4", "1", "d", 8),
+         ("x", "1", "b", 9), ("3", "1", "b", 9), ("4", "1", "a", 9)]
+
+
+def test_waiting_extracts_run_together_and_remove_what_each_lacks(spark):
+    pipe = pipeline(spark)
+    pipe.full_extracts = True
+    spark.sparkContext.setJobGroup("extracts", "")
+    outcomes = pipe.run_all(landed(spark, EXTRACTS + LATER), refresh_audit=False)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("extracts"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [load for load, _, error in outcomes if error] == [3]
+    assert bag(pipe.silver().select("k", "v", "batchID")) == bag(spark.createDataFrame([(3, "b", "8"), (4, "a", "7"), (None, "b", "9")], "k int, v string, batchID string"))
+    removed = pipe.audit.events().where(F.col("TaskName").contains("removedeletedrows") & (F.col("TaskStatus") == "Task Completed"))
+    assert {r.load_id: r.RowsRejected for r in removed.collect()} == {1: 0, 2: 2, 4: 0, 5: 2, 6: 0, 7: 1, 8: 2, 9: 0}
+    assert jobs < 20 * len(outcomes)  # one by one, each takes more

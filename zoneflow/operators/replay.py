@@ -88,6 +88,45 @@ def trail(clean: DataFrame, held: DataFrame, keys: Sequence[str], columns: Seque
     return _trail_of_keys(rows.where(complete_key(keys)), keys, columns).unionByName(loose)
 
 
+STAY, UNTIL = "__stay", "__until"
+
+
+def trail_of_extracts(
+    clean: DataFrame, quarantined: DataFrame, held: DataFrame, keys: Sequence[str], columns: Sequence[str], loads: Sequence[int]
+) -> DataFrame:
+    """``trail`` for full extracts: a key that is on no row of a load, quarantined ones included, leaves the table.
+
+    ``loads`` are those that hold any row, in order. A key that leaves and returns has several stays, each
+    with a trail of its own. ``UNTIL`` says how many of the loads had come when a stay ended or, for those that last,
+    all had; rows of the table are in the trail, too, without a load.
+    """
+    order = clean.sparkSession.createDataFrame(list(enumerate(loads, 1)), "__place int, __of long")
+    loaded = F.col(BATCH).cast("long").alias(LOADED)
+    rows = clean.select(*columns, loaded, F.lit(True).alias("__counts")).unionByName(
+        held.select(*columns, F.lit(None).cast("long").alias(LOADED), F.lit(True).alias("__counts"))
+    )
+    present = quarantined.select(*keys, loaded).distinct().withColumn("__counts", F.lit(False))
+    placed = rows.unionByName(present, allowMissingColumns=True).join(F.broadcast(order), F.col(LOADED) == F.col("__of"), "left")
+    placed = placed.withColumn("__place", F.coalesce("__place", F.lit(0)))
+    # places without a gap keep the same distance from their rank
+    stay = F.col("__place") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("__place"))
+    until = F.max("__place").over(Window.partitionBy(*keys, STAY))
+    rows = placed.withColumn(STAY, stay).withColumn(UNTIL, until).where("__counts").select(*columns, STAY, UNTIL, LOADED)
+
+    wide = [*columns, STAY, UNTIL]
+    loose = rows.where(~complete_key(keys))
+    kept = loose.where(F.col(LOADED).isNull()).withColumns({STAGED: F.lit(False), BATCH: F.lit(None).cast("string")})
+    steps = _trail_of_keys(rows.where(complete_key(keys)), [*keys, STAY], wide)
+    return steps.unionByName(_trail_of_contents(loose, wide, once=False)).unionByName(kept)
+
+
+def rows_removed(steps: DataFrame, keys: Sequence[str], loads: Sequence[int]) -> dict[int, int]:
+    """How many rows each of the ``loads`` takes out of the table, by ``trail_of_extracts``: one small row per load."""
+    keyed = F.count_distinct(F.when(complete_key(keys), F.struct(*keys, STAY)))
+    ended = steps.where(F.col(UNTIL) < len(loads)).groupBy(UNTIL).agg((keyed + F.count_if(~complete_key(keys))).alias("rows"))
+    return {loads[row[UNTIL]]: row["rows"] for row in ended.collect()}
+
+
 def loads_with_repeated_keys(clean: DataFrame, keys: Sequence[str]) -> list[int]:
     """The loads of ``clean`` that hold a key more than once."""
     if not keys:

@@ -44,7 +44,16 @@ from zoneflow.operators.conform import BATCH, conform
 from zoneflow.operators.dictionary import TableSpec, project_dictionary
 from zoneflow.operators.merge import DuplicateSourceKeyError
 from zoneflow.operators.quality import quality_report, quarantine_rows
-from zoneflow.operators.replay import LOADED, STAGED, complete_key, loads_with_repeated_keys, trail
+from zoneflow.operators.replay import (
+    LOADED,
+    STAGED,
+    UNTIL,
+    complete_key,
+    loads_with_repeated_keys,
+    rows_removed,
+    trail,
+    trail_of_extracts,
+)
 from zoneflow.operators.rules import Rule, flag_violations
 from zoneflow.operators.setops import bag_difference_all
 from zoneflow.plans.audit_tables import refresh_audit_tables
@@ -324,9 +333,14 @@ class TablePipeline:
         loads, columns, silver = list(jobs), self.spec.column_names, self.current
         with self.audit.tasks(jobs, "stagecleanseddata") as t:
             bronze = self._of_loads(self.zones.read(BRONZE, self.place, self.bronze_schema), loads)
-            clean = bag_difference_all(bronze, [self._of_loads(self.errors(), loads)], [*columns, BATCH])
-            keys = bronze.select(*self.spec.keys).distinct() if self.spec.keys else None
-            steps = trail(clean, silver.rows(keys), self.spec.keys, columns).checkpoint()
+            errors = self._of_loads(self.errors(), loads)
+            clean = bag_difference_all(bronze, [errors], [*columns, BATCH])
+            if self.full_extracts:
+                filled = sorted(self._rows_per_load(BRONZE, self.bronze_schema, loads))  # an empty extract removes nothing
+                steps = trail_of_extracts(clean, errors, silver.rows(), self.spec.keys, columns, filled).checkpoint()
+            else:
+                keys = bronze.select(*self.spec.keys).distinct() if self.spec.keys else None
+                steps = trail(clean, silver.rows(keys), self.spec.keys, columns).checkpoint()
             staged = steps.where(STAGED).select(*columns, F.col(LOADED).cast("string").alias(BATCH))
             self.zones.overwrite(staged, STAGE, self.place)
             if self.keep_stage_history:
@@ -335,7 +349,19 @@ class TablePipeline:
             t.done("RowsUpserted", counts)
         with self.audit.tasks(jobs, "loadsilvertable") as t:
             merged, refused = silver.loads()
-            if late:
+            if self.full_extracts:
+                if late:
+                    raise ValueError(f"loads {loads} are older than silver; full extracts are loaded in order")
+                with self.audit.tasks(jobs, "removedeletedrows") as removal:
+                    removed = rows_removed(steps, self.spec.keys, filled)
+                    lasting = F.col(UNTIL) == len(filled)
+                    rows = steps.where(lasting & F.col(BATCH).isNotNull()).select(*columns, BATCH)
+                    deleted = steps.where(~lasting & F.col(LOADED).isNull()).select(*silver.keys)
+                    keys = rows.where(complete_key(self.spec.keys)).select(*silver.keys).unionByName(deleted)
+                    changes = sum(counts.values()) + sum(removed.values())
+                    silver.merge(keys, rows, changes, merged | set(loads), refused - set(loads))
+                    removal.done("RowsRejected", removed)
+            elif late:
                 brought = self._of_loads(silver.rows(), loads)
                 keys = silver.keyed(bronze).select(*silver.keys).union(brought.select(*silver.keys)).distinct()
                 silver.restate(self.clean_rows, keys, renewed=loads)
@@ -362,7 +388,9 @@ class TablePipeline:
             clean = self._of_loads(self.clean_rows(), list(jobs))
             twice = set(loads_with_repeated_keys(clean, self.spec.keys))
             latest = max(set.union(*self.current.loads()), default=None)
-            for (alone, late), group in groupby(jobs, lambda load: (load if load in twice else None, latest is not None and load <= latest)):
+            # the last full extract may be loaded again on top of itself
+            before = lambda load: latest is not None and (load < latest or load == latest and not self.full_extracts)
+            for (alone, late), group in groupby(jobs, lambda load: (load if load in twice else None, before(load))):
                 if alone is None:
                     self._merge_together({load: jobs[load] for load in group}, late)
                     continue
@@ -448,12 +476,12 @@ class TablePipeline:
         ``(load_id, job_id, error)`` per load.
 
         Several loads run together. If that fails they are run again one by one, so that
-        those before the faulty one still reach silver. Full extracts always run one by one.
+        those before the faulty one still reach silver. Full extracts of tables without key columns always run one by one.
         """
         if loads is None:
             loads = source_loads(source)
         results = []
-        if len(loads) > 1 and not self.full_extracts:
+        if len(loads) > 1 and not (self.full_extracts and self.keyless):
             try:
                 results, loads = self.run_together(source, loads), []
             except Exception as err:
