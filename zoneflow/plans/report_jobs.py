@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.asof import join_as_of
 from zoneflow.operators.conform import BATCH
-from zoneflow.operators.rules import flag_column
+from zoneflow.operators.rules import flag_column, flag_names
 from zoneflow.plans.history import LOAD
 from zoneflow.plans.load_jobs import (
     COLORS,
@@ -19,6 +19,7 @@ from zoneflow.plans.load_jobs import (
     silver_of,
     silver_versions,
 )
+from zoneflow.plans.silver import having_keys
 from zoneflow.sources.catalog import SourceCatalog
 from zoneflow.sources.zones import Zones, scratch_folder
 
@@ -30,13 +31,23 @@ def outdated_silver_rows(spark: SparkSession, root: str) -> DataFrame:
     """
     h = SourceCatalog(spark, root).history(INVOICE_LINES)
     key = h.spec.keys[0]
+    # every load is checked once; the newest versions and silver are both read from the result
+    flagged = h.flagged.select(*h.spec.column_names, LOAD, BATCH, *flag_names(h.rules))
+    checked = Zones(spark, scratch_folder(spark, "checked-lines"))
+    checked.overwrite(flagged, "checked", INVOICE_LINES)
+    h.flagged = checked.read("checked", INVOICE_LINES, flagged.schema)
     failed = F.array_compact(F.array(*(F.when(F.col(flag_column(i)), F.lit(r.rule_id)) for i, r in enumerate(h.rules) if r.row_level)))
     rows = h.flagged.where(F.col(key).isNotNull()).select(key, LOAD, failed.alias("failed"))
     per_load = rows.groupBy(key, LOAD).agg(
         F.bool_and(F.size("failed") > 0).alias("all_failed"), F.array_distinct(F.flatten(F.collect_set("failed"))).alias("failed")
     )
-    newest = per_load.groupBy(key).agg(F.max(F.struct(LOAD, "all_failed", "failed")).alias("newest")).where("newest.all_failed")
-    shown = load_silver(spark, root).select(F.col(key).alias("__key"), F.col(BATCH).cast("long").alias("silver_load"))
+    newest = per_load.groupBy(key).agg(F.max(F.struct(LOAD, "all_failed", "failed")).alias("newest")).where("newest.all_failed").checkpoint()
+    if h.replayable:
+        h.clean = having_keys(h.clean, newest.select(key))  # a key's rows in silver follow from its own versions
+        silver = h.silver()
+    else:
+        silver = load_silver(spark, root)
+    shown = silver.select(F.col(key).alias("__key"), F.col(BATCH).cast("long").alias("silver_load"))
     return newest.join(shown, F.col(key) == F.col("__key"), "left").select(
         key, F.col(f"newest.{LOAD}").alias("newest_load"), "silver_load", F.array_sort("newest.failed").alias("failed_rules")
     )
