@@ -1,9 +1,12 @@
 """Loads that wait together leave what they leave one after the other."""
 
+from dataclasses import replace
+
 import pytest
-from test_silver import COLUMNS, LOADS, SPEC, bag, landed, pipeline
+from test_silver import COLUMNS, IN_SET, LOADS, SPEC, bag, landed, pipeline
 
 from zoneflow.operators.dictionary import ColumnSpec, TableSpec
+from zoneflow.plans.corrections import recheck_quarantine
 from zoneflow.plans.pipeline import BRONZE, REPORT
 
 KEYLESS = TableSpec("log", tuple(ColumnSpec(c.name, c.ordinal, c.source_type, c.spark_type, False) for c in COLUMNS))
@@ -52,3 +55,18 @@ def test_number_of_jobs_does_not_grow_with_the_loads(spark):
         used.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < used[1] < used[0] + 20
+
+
+def test_number_of_jobs_of_a_recheck_does_not_grow_with_the_loads(spark):
+    used = []
+    for loads in (3, 20):
+        # made-up loads, each with a row that the wider suite releases and one that still fails
+        pipe = pipeline(spark)
+        pipe.run_all(landed(spark, [(str(3 * load + k), "1", "ade"[k], load) for load in range(1, loads + 1) for k in range(3)]), refresh_audit=False)
+        pipe.rules = [replace(IN_SET, params={"value_set": ["a", "d"]})]
+        spark.sparkContext.setJobGroup(group := f"recheck-{loads}", "")
+        assert recheck_quarantine(pipe) == loads
+        used.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert (pipe.silver().count(), pipe.errors().count()) == (2 * loads, loads)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < used[1] < used[0] + 10
