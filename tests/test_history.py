@@ -8,8 +8,10 @@ import pytest
 from sample_data import data_dir
 from simulate import normalise, simulate, sort_key
 from zoneflow.operators.conform import conform
+from zoneflow.operators.dictionary import ColumnSpec, TableSpec
+from zoneflow.operators.rules import Rule
 from zoneflow.plans import load_jobs
-from zoneflow.plans.history import dedup_landing
+from zoneflow.plans.history import TableHistory, dedup_landing
 from zoneflow.sources.catalog import SourceCatalog
 
 TABLE = "invoice_line_landing"
@@ -111,3 +113,28 @@ def test_changes_of_the_last_load(spark, sample):
     content = lambda r: tuple(r[c] for c in spec.column_names)
     new, held = (Counter(content(r) for r in rows if (r.load_id == last) is now) for now in (True, False))
     assert Counter(map(tuple, load_jobs.detect_changes(spark, data_dir(sample)).collect())) == new - held
+
+
+LINES = TableSpec("lines", tuple(
+    ColumnSpec(name, i, kind, kind, i == 1) for i, (name, kind) in enumerate([("id", "bigint"), ("item", "int"), ("price", "int"), ("note", "string")], 1)
+))
+RULES = [Rule("id", 1, "check_values_to_not_be_null", "Completeness"), Rule("id", 2, "check_values_to_be_unique", "Uniqueness"),
+         Rule("price", 1, "check_values_to_be_greater_than", "Validity", {"min_value": 0})]
+
+
+def made_up_history(spark):
+    """Lines made up for the tests: repeated ids, ids that are one number in two texts, ids and values that are missing or no number."""
+    rows = [
+        ("1", "5", "2", "b", 1), ("1", "5", "2", "a", 1), ("1", "4", "9", "z", 1), ("1", None, "3", "c", 2), ("2", "7", "1", None, 1), ("2", "7", "1", "x", 2),
+        ("3", "1", "1", "", 1), ("03", "1", "1", "", 1), ("3", "2", "1", "", 2), ("4", "1", "1", "", 1), ("4", "6", "0", "", 2), ("04", "8", "1", "", 2),
+        (None, "1", "1", "", 1), (None, "1", "1", "", 1), ("x", "2", "2", "", 1), ("y", "2", "2", "", 1), ("5", "x", None, None, 2), ("5", "x", None, None, 2),
+    ]
+    return TableHistory(spark.createDataFrame(rows, "id string, item string, price string, note string, load_id long"), LINES, RULES)
+
+
+def test_narrowed_history_has_the_same_values_from_fewer_columns(spark):
+    whole = made_up_history(spark)
+    narrow = whole.narrowed(["item"])
+    assert narrow.landing.columns == ["id", "item", "price", "load_id"]
+    got, want = (Counter(map(tuple, h.silver().select("id", "item").collect())) for h in (narrow, whole))
+    assert got == want == Counter([(1, None), (2, 7), (3, 2), (4, 1), (5, None)])

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from zoneflow.operators.rules import Rule, flag_violations
-from zoneflow.plans import quality_jobs
+from zoneflow.plans import load_jobs, quality_jobs
 from zoneflow.sources.zones import Zones
 
 
@@ -39,3 +39,13 @@ def test_adding_a_row_local_rule_adds_no_scan(spark, small):
     ]
     scans = [_plan(flag_violations(df, suite, ["batchID"])).count("FileScan") for suite in (base, more)]
     assert scans[0] == scans[1]
+
+
+def test_references_are_compared_without_working_out_a_table_again(spark, small):
+    found = load_jobs.orphaned_references(spark, small)
+    plan = _plan(found)
+    assert "Window" not in plan and "Join" not in plan
+    lines, items = (load_jobs.silver_of(spark, small, table) for table in (load_jobs.INVOICE_LINES, load_jobs.STOCK_ITEMS))
+    want = lines.join(items, "StockItemID", "left_anti").where("StockItemID IS NOT NULL").groupBy("StockItemID").count()
+    got = found.where((F.col("table_name") == load_jobs.INVOICE_LINES) & (F.col("column_name") == "StockItemID"))
+    assert {tuple(r) for r in got.select("value", "rows").collect()} == {tuple(r) for r in want.collect()}

Work out each silver table once in orphaned_references

Symptom: orphaned_references moved far more data between tasks than it reads: 532 MB written and 1199 MB read for 97 MB of landed tables.
Evidence: Each reference replayed all loads of both of its tables again, with every landed column, so the deduplicated invoice lines (314 MB) were read three times. Three joins a reference then sorted the values.
Fix: Each table's loads are replayed once, and the columns that take part in references are written and read by all of them. Landed columns that can't affect those values are dropped before rows move. The sides of a reference are counted in one aggregate instead of three joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2335 -> 1493 s, shuffle 5.80 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.20 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 9040 -> 6404 s, shuffle 36.26 -> 20.07 GB, spill 0.05 -> 0.00 GB, read 8.61 -> 7.25 GB, longest task 220 -> 184 s, peak JVM execution memory of a task 1147 -> 805 MB; with hot keys, at 1 GB of input CPU 1928 -> 1541 s, shuffle 5.78 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.16 GB, longest task 32 -> 41 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -11,10 +11,16 @@ def orphaned_values(referring: DataFrame, column: str, target: DataFrame, landed
 
     Returns ``value``, ``rows`` (the referring rows that hold it) and ``landed``:
     whether any row of ``landed``, read by ``typed``, has the value. Nulls refer
-    to nothing. A frequent value is counted before rows move.
+    to nothing. All three sides are counted together, and a frequent value before rows move.
     """
-    value = F.col(column).cast("long").alias("value")
-    held = referring.select(value).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
-    lost = held.join(target.select(value).distinct(), "value", "left_anti")
-    came = landed.select(typed.cast("long").alias("value")).distinct().withColumn("landed", F.lit(True))
-    return lost.join(came, "value", "left").select("value", "rows", F.coalesce("landed", F.lit(False)).alias("landed"))
+    side = lambda df, value, rows, held, landed: df.select(
+        value.cast("long").alias("value"), F.lit(rows).alias("rows"), F.lit(held).alias("held"), F.lit(landed).alias("landed")
+    )
+    sides = (
+        side(referring, F.col(column), 1, False, False)
+        .unionByName(side(target, F.col(column), 0, True, False))
+        .unionByName(side(landed, typed, 0, False, True))
+    )
+    values = sides.where("value IS NOT NULL").groupBy("value")
+    found = values.agg(F.sum("rows").alias("rows"), F.bool_or("held").alias("held"), F.bool_or("landed").alias("landed"))
+    return found.where("rows > 0 AND NOT held").select("value", "rows", "landed")

@@ -25,7 +25,7 @@ the per-load pipeline instead, which handles every case exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -161,6 +161,22 @@ class TableHistory:
         """
         return TableHistory(self.landing.where(F.col(self.load_col) <= F.lit(load_id)), self.spec, self.rules, self.load_col)
 
+    def narrowed(self, columns: Sequence[str]) -> TableHistory:
+        """The history of ``columns``, without landed columns that neither they nor the rules need.
+
+        A load keeps the least of the rows with one key, compared column by column. So columns to the right
+        of the last needed one don't decide which values remain, and need not be moved. Changes in them no
+        longer count: the loads that silver names as the last to change a row are those of ``columns`` alone.
+        """
+        if not self.spec.keys or any(r.own for r in self.rules):  # all columns tell rows apart, or any may be checked
+            return self
+        same = {*self.spec.keys, self.load_col}  # equal on all rows compared
+        needed = {*columns, *(r.column for r in self.rules)} - same
+        last = max((i for i, c in enumerate(self.landing.columns) if c in needed), default=-1)
+        dropped = {c for c in self.landing.columns[last + 1 :] if c not in same}
+        spec = replace(self.spec, columns=tuple(c for c in self.spec.columns if c.name not in dropped))
+        return TableHistory(self.landing.drop(*dropped), spec, self.rules, self.load_col)
+
     def load_outcomes(self) -> DataFrame:
         """Per load: rows landed, duplicates, quarantined, unchanged and staged."""
         landed = self.landing.groupBy(self.load_col).agg(F.count(F.lit(1)).alias("rows_landed"))

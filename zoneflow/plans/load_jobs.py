@@ -203,15 +203,19 @@ def orphaned_references(spark: SparkSession, root: str) -> DataFrame:
     keeps it out of silver; else the source never sent it.
     """
     cat = SourceCatalog(spark, root)
-    silver = {}
+    values, silver = Zones(spark, scratch_folder(spark, "references")), {}
     for table in {t for reference in REFERENCES for t in (reference[0], reference[2])}:
         h = cat.history(table)
-        if h.replayable:
-            silver[table] = h.silver()
-        elif not h.spec.keys:  # each clean content once
-            silver[table] = h.clean.select(*h.spec.column_names).distinct()
-        else:
+        if h.spec.keys and not h.replayable:
             silver[table] = _pipeline_run(spark, root, table).silver()
+            continue
+        columns = sorted({column for referring, column, target in REFERENCES if table in (referring, target)})
+        # a keyless table has each clean content once
+        rows = h.narrowed(columns).silver() if h.replayable else h.clean.select(*h.spec.column_names).distinct()
+        # several references read a table, so its loads are worked out once
+        rows = rows.select(*columns)
+        values.overwrite(rows, "silver", table)
+        silver[table] = values.read("silver", table, rows.schema)
     parts = []
     for table, column, target in REFERENCES:
         typed = text_to_type(F.col(column), cat.spec(target).types[column])
