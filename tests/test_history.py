@@ -127,7 +127,7 @@ def made_up_history(spark):
     rows = [
         ("1", "5", "2", "b", 1), ("1", "5", "2", "a", 1), ("1", "4", "9", "z", 1), ("1", None, "3", "c", 2), ("2", "7", "1", None, 1), ("2", "7", "1", "x", 2),
         ("3", "1", "1", "", 1), ("03", "1", "1", "", 1), ("3", "2", "1", "", 2), ("4", "1", "1", "", 1), ("4", "6", "0", "", 2), ("04", "8", "1", "", 2),
-        (None, "1", "1", "", 1), (None, "1", "1", "", 1), ("x", "2", "2", "", 1), ("y", "2", "2", "", 1), ("5", "x", None, None, 2), ("5", "x", None, None, 2),
+        (None, "1", "1", "", 1), (None, "1", "1", "", 1), ("x", "2", "2", "", 1), ("y", "9", "2", "", 1), ("6", "9", "1", "", 1), ("5", "x", None, None, 2), ("5", "x", None, None, 2),
     ]
     return TableHistory(spark.createDataFrame(rows, "id string, item string, price string, note string, load_id long"), LINES, RULES)
 
@@ -137,4 +137,23 @@ def test_narrowed_history_has_the_same_values_from_fewer_columns(spark):
     narrow = whole.narrowed(["item"])
     assert narrow.landing.columns == ["id", "item", "price", "load_id"]
     got, want = (Counter(map(tuple, h.silver().select("id", "item").collect())) for h in (narrow, whole))
-    assert got == want == Counter([(1, None), (2, 7), (3, 2), (4, 1), (5, None)])
+    assert got == want == Counter([(1, None), (2, 7), (3, 2), (4, 1), (5, None), (6, 9)])
+
+
+def test_key_copies_are_found_where_the_replay_reads_the_rows(spark):
+    h = made_up_history(spark)
+    silver = h.silver()
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    want = h.flagged.where("id IS NOT NULL")
+    assert Counter(map(tuple, h.flagged_by_key.collect())) == Counter(map(tuple, want.collect()))
+    assert {tuple(r) for r in silver.collect()} == {
+        (1, None, 3, "c", "2"), (2, 7, 1, "x", "2"), (3, 2, 1, "", "2"), (4, 1, 1, "", "1"), (5, None, None, "", "2"), (6, 9, 1, "", "1")
+    }
+
+
+def test_rows_without_a_key_count_as_copies_in_other_columns(spark):
+    h = made_up_history(spark)
+    h.rules = [*RULES, Rule("item", 1, "check_values_to_be_unique", "Uniqueness")]
+    # line 6 shares its item with a row whose id is no number
+    assert {r.id for r in h.silver().collect()} == {1, 2, 3, 5}

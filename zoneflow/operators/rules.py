@@ -8,7 +8,8 @@ rule's parameters. Each rule compiles to a Spark ``Column``:
   Nulls are skipped by every rule except ``check_values_to_not_be_null``;
 * ``check_values_to_be_unique`` flags every copy of a value repeated within
   its group (a batch), found with an aggregate and a join rather than a
-  window, so a frequent value or the null group cannot pile up in one task;
+  window, so a frequent value or the null group cannot pile up in one task
+  (a deduplicated key has neither: see :func:`flag_violations`);
 * ``check_values_to_be_of_type`` and ``check_unique_value_count_to_be_between``
   judge the whole column and never flag rows.
 
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,18 +237,21 @@ def flag_column(i: int) -> str:
     return f"__violates_{i}"
 
 
-def flag_violations(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str] = ()) -> DataFrame:
+def flag_violations(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str] = (), key: str | None = None) -> DataFrame:
     """Add one boolean violation column per row-level rule (``__violates_<i>``,
     ``i`` the rule's position in ``rules``); column-level rules get none.
 
     Uniqueness is counted within ``group_by`` (for example each batch).
+
+    That of ``key`` is counted where later windows over the key need its rows, so that they
+    move once. Only for a column with few rows of each value, as after deduplication, and no nulls.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     for r in rules:
         if r.column not in types:
             raise ValueError(f"rule {r.rule_id}: column {r.column!r} is not in the table")
     out = df
-    unique_cols = sorted({r.column for r in rules if r.name == UNIQUE})
+    unique_cols = sorted({r.column for r in rules if r.name == UNIQUE} - {key})
     for c in unique_cols:
         marker = f"__repeated_{c}"
         repeated = (
@@ -264,6 +268,9 @@ def flag_violations(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str
             continue
         if r.own is not None:
             flags[flag_column(i)] = F.coalesce(r.own(r.params), F.lit(False))
+        elif r.name == UNIQUE and r.column == key:
+            same_group = Window.partitionBy(key).orderBy(*group_by).rangeBetween(Window.currentRow, Window.currentRow)
+            flags[flag_column(i)] = F.count(F.lit(1)).over(same_group) > 1
         elif r.name == UNIQUE:
             flags[flag_column(i)] = F.coalesce(F.col(f"__repeated_{r.column}"), F.lit(False))
         else:

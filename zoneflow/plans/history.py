@@ -8,7 +8,8 @@ of one chain of jobs per load:
 1. deduplicate each load on its raw key text (or content) -- one aggregate,
    pre-combined before the shuffle;
 2. type every row as the bronze zone does and flag every rule of the suite
-   per batch -- one projection plus one aggregate-and-join per uniqueness rule;
+   per batch -- one projection plus one aggregate-and-join per uniqueness rule,
+   or, for the key, a window that shares the shuffle of step 3;
 3. replay the merges: when every clean row has a non-null key that occurs
    once in its load (the suite checks the key with not-null and unique rules),
    the silver row held before load ``L`` for key ``k`` is exactly the clean
@@ -70,6 +71,18 @@ class TableHistory:
     def flagged(self) -> DataFrame:
         return flag_violations(self.bronze, self.rules, group_by=[BATCH])
 
+    @cached_property
+    def flagged_by_key(self) -> DataFrame:
+        """``flagged`` as a replay needs it: only rows with a key, each key's together in the order of their loads.
+
+        Rows without a key are never clean then. Where another column has to be unique they may still be
+        copies, so ``flagged`` itself is taken.
+        """
+        if not self.replayable or any(r.name == UNIQUE and r.column not in self.spec.keys for r in self.rules):
+            return self.flagged
+        key = self.spec.keys[0]
+        return flag_violations(self.bronze.where(F.col(key).isNotNull()), self.rules, group_by=[self.load_col], key=key)
+
     @property
     def quarantined(self) -> Column:
         return any_violation(self.rules)
@@ -88,7 +101,7 @@ class TableHistory:
     @cached_property
     def clean(self) -> DataFrame:
         """Bronze rows failing no row-level rule: dictionary columns, load and batch."""
-        return self.flagged.where(~self.quarantined).select(*self.spec.column_names, self.load_col, BATCH)
+        return self.flagged_by_key.where(~self.quarantined).select(*self.spec.column_names, self.load_col, BATCH)
 
     # -- merge replay -----------------------------------------------------
 

@@ -35,7 +35,7 @@ def outdated_silver_rows(spark: SparkSession, root: str) -> DataFrame:
     flagged = h.flagged.select(*h.spec.column_names, LOAD, BATCH, *flag_names(h.rules))
     checked = Zones(spark, scratch_folder(spark, "checked-lines"))
     checked.overwrite(flagged, "checked", INVOICE_LINES)
-    h.flagged = checked.read("checked", INVOICE_LINES, flagged.schema)
+    h.flagged = h.flagged_by_key = checked.read("checked", INVOICE_LINES, flagged.schema)
     failed = F.array_compact(F.array(*(F.when(F.col(flag_column(i)), F.lit(r.rule_id)) for i, r in enumerate(h.rules) if r.row_level)))
     rows = h.flagged.where(F.col(key).isNotNull()).select(key, LOAD, failed.alias("failed"))
     per_load = rows.groupBy(key, LOAD).agg(
