@@ -8,6 +8,7 @@ from zoneflow.operators.asof import join_as_of
 from zoneflow.plans import history
 from zoneflow.plans.load_jobs import INVOICE_LINES, STOCK_ITEMS, load_silver, silver_versions
 from zoneflow.plans.report_jobs import build_sales_facts, outdated_silver_rows
+from zoneflow.sources.zones import Zones
 
 
 def test_rows_get_the_version_of_their_time(spark):
@@ -41,8 +42,9 @@ def test_sales_facts_keep_every_line_and_its_time(spark, small):
 
 
 def test_outdated_lines_are_found_with_one_check_of_the_loads(spark, tmp_path, monkeypatch):
-    """Made-up lines: 1 is out of date, 2 passed again, 3 never reached silver, 4 was always fine."""
-    lines = [("1", "5", 1), ("1", "0", 2), ("2", "0", 1), ("2", "7", 2), ("3", "0", 2), ("4", "1", 1), (None, "0", 2)]
+    """Made-up lines: 1 is out of date, 2 passed again, 3 never reached silver, 4 was always fine, 5 came back in two texts."""
+    lines = [("1", "5", 1), ("1", "0", 2), ("2", "0", 1), ("2", "7", 2), ("3", "0", 2), ("4", "1", 1), ("4", "1", 1), (None, "0", 2), ("x", "0", 2),
+             ("5", "1", 1), ("5", "1", 2), ("05", "1", 2)]
     rules = [("InvoiceLineID", 1, "check_values_to_not_be_null", "{}"), ("InvoiceLineID", 2, "check_values_to_be_unique", "{}"),
              ("Quantity", 1, "check_values_to_be_greater_than", '{"min_value": 0}')]
     tables = {
@@ -57,6 +59,9 @@ def test_outdated_lines_are_found_with_one_check_of_the_loads(spark, tmp_path, m
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     checks, check = [], history.flag_violations
     monkeypatch.setattr(history, "flag_violations", lambda *args, **named: checks.append(1) or check(*args, **named))
+    written, overwrite = [], Zones.overwrite
+    monkeypatch.setattr(Zones, "overwrite", lambda *args: written.append(overwrite(*args)))
     found = {tuple(r) for r in outdated_silver_rows(spark, str(tmp_path)).withColumn("failed_rules", F.array_join("failed_rules", ",")).collect()}
-    assert found == {(1, 2, 1, "Quantity:1"), (3, 2, None, "Quantity:1")}
+    assert found == {(1, 2, 1, "Quantity:1"), (3, 2, None, "Quantity:1"), (5, 2, 1, "InvoiceLineID:2")}
     assert len(checks) == 1
+    assert written == [6]  # all rows of lines 1, 3 and 5, and no others

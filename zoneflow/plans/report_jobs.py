Keep only held-back lines in outdated_silver_rows

Symptom: outdated_silver_rows wrote 709 MB to shuffles and read 1022 MB for 97 MB of landed tables, and wrote and read 99 MB of files on the way.
Evidence: All checked invoice lines were stored, though only those whose newest load brought no clean row can be out of date. Reading them back then moved all clean lines by key (156 MB) to find the few that matter.
Fix: Checked rows already lie together by key, so the newest load of each line and its newest clean one are compared there. Only lines that are held back are stored and looked at further. The report itself is made as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 825 s, shuffle 7.56 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 0.91 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5834 -> 3507 s, shuffle 46.20 -> 31.80 GB, spill 2.07 -> 0.00 GB, read 12.20 -> 5.50 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1287 -> 770 s, shuffle 7.58 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 0.91 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.operators.asof import join_as_of
@@ -31,13 +31,17 @@ def outdated_silver_rows(spark: SparkSession, root: str) -> DataFrame:
     """
     h = SourceCatalog(spark, root).history(INVOICE_LINES)
     key = h.spec.keys[0]
-    # every load is checked once; the newest versions and silver are both read from the result
-    flagged = h.flagged.select(*h.spec.column_names, LOAD, BATCH, *flag_names(h.rules))
+    # every load is checked once, and only lines whose newest load brought no clean row are kept;
+    # their newest versions and silver are both read from the result
+    of_line = Window.partitionBy(key)
+    loads = {"__newest": F.max(LOAD).over(of_line), "__clean": F.max(F.when(~h.quarantined, F.col(LOAD))).over(of_line)}
+    held_back = h.flagged_by_key.where(F.col(key).isNotNull()).withColumns(loads).where("__clean IS NULL OR __clean < __newest")
+    flagged = held_back.select(*h.spec.column_names, LOAD, BATCH, *flag_names(h.rules))
     checked = Zones(spark, scratch_folder(spark, "checked-lines"))
     checked.overwrite(flagged, "checked", INVOICE_LINES)
     h.flagged = h.flagged_by_key = checked.read("checked", INVOICE_LINES, flagged.schema)
     failed = F.array_compact(F.array(*(F.when(F.col(flag_column(i)), F.lit(r.rule_id)) for i, r in enumerate(h.rules) if r.row_level)))
-    rows = h.flagged.where(F.col(key).isNotNull()).select(key, LOAD, failed.alias("failed"))
+    rows = h.flagged.select(key, LOAD, failed.alias("failed"))
     per_load = rows.groupBy(key, LOAD).agg(
         F.bool_and(F.size("failed") > 0).alias("all_failed"), F.array_distinct(F.flatten(F.collect_set("failed"))).alias("failed")
     )
